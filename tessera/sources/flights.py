@@ -39,22 +39,23 @@ FLIGHT_COLUMNS = [
 ]
 
 
-def csv_fields(line: Column) -> Column:
-    """The line's raw CSV fields, quotes still on."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
+# Values are read with Spark's CSV parser; 60 columns leave room beyond the 50 of a record.
+CSV_WIDTH = 60
+CSV_DDL = ", ".join(f"c{i} string" for i in range(CSV_WIDTH))
+CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
-def unquote(field: Column) -> Column:
-    """Strip a field's enclosing quotes and undo doubled quotes; empty becomes null."""
-    inner = F.when(
-        field.startswith('"'),
-        F.regexp_replace(F.regexp_replace(field, '^"|"$', ""), '""', '"'),
-    ).otherwise(field)
-    return F.when(inner != "", inner)
+def field_count(line: Column) -> Column:
+    """Number of CSV fields of the line, quotes respected."""
+    return F.regexp_count(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN))
+
+
+def _blank_to_null(c: Column) -> Column:
+    return F.when(c != "", c)
 
 
 def _field(fields: Column, name: str) -> Column:
-    return unquote(F.get(fields, POSITIONS[name]))
+    return _blank_to_null(fields.getField(f"c{POSITIONS[name]}"))
 
 
 def _flag(text: Column) -> Column:
@@ -62,11 +63,11 @@ def _flag(text: Column) -> Column:
     return F.when(v == 1.0, F.lit(True)).when(v == 0.0, F.lit(False))
 
 
-def line_reason(line: Column, fields: Column) -> Column:
+def line_reason(line: Column, n_fields: Column, fields: Column) -> Column:
     """'empty', 'short' or 'header' for lines that yield no flight, else null."""
     return (
         F.when(line == "", F.lit("empty"))
-        .when(F.size(fields) < MIN_FIELDS, F.lit("short"))
+        .when(n_fields < MIN_FIELDS, F.lit("short"))
         .when(_field(fields, "year").try_cast("int").isNull(), F.lit("header"))
     )
 
@@ -88,28 +89,40 @@ def typed_flight(fields: Column) -> list[Column]:
     ]
 
 
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Each line with its field count and parsed fields (struct ``f``), parsed once.
+
+    The parse runs inside a one-row generator, so filters written later on parsed columns
+    read the materialized values instead of re-parsing the line for every reference."""
+    parsed = F.struct(
+        field_count(F.col("line")).alias("n_fields"),
+        F.from_csv(F.col("line"), CSV_DDL, CSV_OPTIONS).alias("f"),
+    )
+    return lines.select("*", F.inline(F.array(parsed)))
+
+
 def parse_flight_lines(lines: DataFrame) -> DataFrame:
     """Typed flights, one per distinct accepted (line, source_file).
 
-    The copies are merged before parsing, on the raw columns only; filters written on the
-    parsed columns are therefore pushed below the merge and shrink its shuffle."""
-    distinct_lines = lines.select("line", "source_file").distinct()
-    fields = csv_fields(F.col("line"))
-    return distinct_lines.where(line_reason(F.col("line"), fields).isNull()).select(
-        *typed_flight(fields), "source_file"
-    )
+    Copies are merged last, grouping on the parsed columns together with the raw line;
+    filters applied to the result on parsed columns are therefore pushed below the merge
+    and shrink its shuffle to the rows they keep."""
+    split = split_lines(lines.select("line", "source_file"))
+    accepted = split.where(line_reason(F.col("line"), F.col("n_fields"), F.col("f")).isNull())
+    typed = accepted.select(*typed_flight(F.col("f")), "source_file", "line")
+    return typed.distinct().select(*FLIGHT_COLUMNS)
 
 
 def flight_line_rejects(lines: DataFrame) -> DataFrame:
     """Lines refused or merged per (source_file, reason): empty, short, header, and
     'duplicate' for each further copy of an accepted line in the same file."""
     per_line = lines.groupBy("source_file", "line").agg(F.count(F.lit(1)).alias("copies"))
-    fields = csv_fields(F.col("line"))
-    reason = line_reason(F.col("line"), fields)
-    counted = per_line.select(
+    split = split_lines(per_line.withColumnRenamed("copies", "_c"))
+    reason = line_reason(F.col("line"), F.col("n_fields"), F.col("f"))
+    counted = split.select(
         "source_file",
         F.coalesce(reason, F.lit("duplicate")).alias("reason"),
-        F.when(reason.isNull(), F.col("copies") - 1).otherwise(F.col("copies")).alias("n"),
+        F.when(reason.isNull(), F.col("_c") - 1).otherwise(F.col("_c")).alias("n"),
     )
     return (
         counted.groupBy("source_file", "reason")
