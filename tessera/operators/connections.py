@@ -90,8 +90,13 @@ def connection_stats(first: DataFrame, second: DataFrame) -> DataFrame:
     ``second``: flights out of the hub, columns dest, hub, flight_date, dep_time, arr_delay.
     Pairs need ``origin != dest``. Output columns n_pairs, n_with_delay (pairs whose delays
     are both known) and delay_sum (sum of their totals)."""
-    a = _side_sums(first, "origin", "arr_time")
-    b = _side_sums(second, "dest", "dep_time")
+    return stats_from_side_sums(_side_sums(first, "origin", "arr_time"), _side_sums(second, "dest", "dep_time"))
+
+
+def stats_from_side_sums(a: DataFrame, b: DataFrame) -> DataFrame:
+    """``connection_stats`` from pre-aggregated sides: ``a`` rows (origin, hub, flight_date,
+    t = arrival, c, nn, s) and ``b`` rows (dest, hub, flight_date, t = departure, c, nn, s),
+    where c counts flights, nn those with a known delay and s sums the known delays."""
     origins = a.select("hub", "flight_date", "origin").distinct()
     b_per_origin = b.join(origins, ["hub", "flight_date"]).where(F.col("origin") != F.col("dest"))
     union = a.select(
