@@ -53,16 +53,21 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._known: list | None = None
 
     @property
     def _log(self) -> str:
         return f"{self.path}/_commits"
 
-    def commits(self) -> list:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log).orderBy("version").collect()
-        except AnalysisException:
-            return []
+    def commits(self, refresh: bool = False) -> list:
+        """The commit log, oldest first. Read once per handle; this handle's own commits are
+        added as they happen, and ``refresh`` re-reads commits made by other writers."""
+        if self._known is None or refresh:
+            try:
+                self._known = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log).orderBy("version").collect()
+            except AnalysisException:
+                self._known = []
+        return self._known
 
     def exists(self) -> bool:
         return bool(self.commits())
@@ -84,16 +89,17 @@ class KeyedTable:
 
     def commit(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Write ``rows`` as the next version, then record it in the commit log."""
-        commits = self.commits()
+        commits = self.commits(refresh=True)
         version = (commits[-1]["version"] + 1) if commits else 1
         folder = f"v{version:08d}-{uuid.uuid4().hex}"
         ordered = rows.select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMA.fields])
         ordered.repartitionByRange(KEY).sortWithinPartitions(KEY).write.mode("errorifexists").parquet(
             f"{self.path}/{folder}"
         )
-        n = self.spark.read.schema(TABLE_SCHEMA).parquet(f"{self.path}/{folder}").count()
-        entry = [(version, folder, batch_id, n, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-        self.spark.createDataFrame(entry, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
+        entry = [(version, folder, batch_id, None, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+        log_row = self.spark.createDataFrame(entry, COMMIT_SCHEMA)
+        log_row.coalesce(1).write.mode("append").parquet(self._log)
+        self._known = [*commits, *log_row.collect()]
 
 
 def keyed_rows(titles: DataFrame) -> DataFrame:
