@@ -21,7 +21,7 @@ from tessera.operators.words import qualifying_tokens
 from tessera.sources import keyed
 from tessera.sources.flights import line_reason, split_lines, typed_flight
 from tessera.sources.ratings import RATING_KEY, rejection_reason
-from tessera.streaming.io import append_changes, read_latest, run_available, run_file_sink, stream_table
+from tessera.streaming.io import BATCH_COL, append_changes, read_latest, run_available, run_file_sink, stream_table
 
 LATE_AFTER = dt.timedelta(days=30)
 
@@ -149,14 +149,23 @@ def run_daily_ratings_late_cut(spark: SparkSession, source_dir: str, out_dir: st
     run_available(firsts, f"{out_dir}/checkpoints/main", on_batch)
 
 
-def read_daily_ratings_late_cut(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per day: ratings that arrived on time and late (first arrival over 30 days after)."""
-    from tessera.streaming.io import BATCH_COL
-
+def _first_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
     full = T.StructType([*FIRST_SCHEMA.fields, T.StructField(BATCH_COL, T.LongType())])
-    firsts = spark.read.schema(full).parquet(f"{out_dir}/changes").groupBy(*RATING_KEY).agg(
+    return spark.read.schema(full).parquet(f"{out_dir}/changes").groupBy(*RATING_KEY).agg(
         F.min("first_arrived_at").alias("first_arrived_at")
     )
+
+
+def read_late_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Ratings whose first arrival, over everything processed so far, is late. The ``late/``
+    side output records lateness as known at each batch; when files arrive out of order a
+    later batch can bring an earlier copy, and this reader reflects that."""
+    return _first_arrivals(spark, out_dir).where(_late(F.col("first_arrived_at"), F.col("rated_on")))
+
+
+def read_daily_ratings_late_cut(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per day: ratings that arrived on time and late (first arrival over 30 days after)."""
+    firsts = _first_arrivals(spark, out_dir)
     late = _late(F.col("first_arrived_at"), F.col("rated_on"))
     return firsts.groupBy("rated_on").agg(
         F.count(F.when(~late, F.lit(1))).alias("n_on_time"),

@@ -61,11 +61,17 @@ def _restart_run(tmp_path, name, order, run, parts=6):
     os.makedirs(source)
     files = _split(f"{data_root()}/sf0.01", name, staged, parts, order)
     out = str(tmp_path / "out")
-    for f in files[: parts // 2]:
-        shutil.copy(f, source)
+
+    def stage(i: int, f: str) -> None:
+        # The file source takes new files in modification-time order; make that the file order.
+        target = shutil.copy(f, source)
+        os.utime(target, (1_000_000 + i, 1_000_000 + i))
+
+    for i, f in enumerate(files[: parts // 2]):
+        stage(i, f)
     run(source, out, 1)
-    for f in files[parts // 2:]:
-        shutil.copy(f, source)
+    for i, f in enumerate(files[parts // 2:], start=parts // 2):
+        stage(i, f)
     run(source, out, 2)
     return out
 
@@ -97,7 +103,7 @@ def test_late_cut_restart(spark, tmp_path):
     assert_matches_sql(jobs.read_daily_ratings_late_cut(spark, out), duck_for(d), streaming.DAILY_RATINGS_LATE_CUT_SQL)
     late = spark.read.parquet(f"{out}/late").select("movie_id", "user_id", "rating", "rated_on").distinct().count()
     n_late = sum(r.n_late for r in jobs.read_daily_ratings_late_cut(spark, out).collect())
-    assert late == n_late
+    assert late == n_late == jobs.read_late_ratings(spark, out).count()
 
 
 def test_flight_stream_any_order(spark, tmp_path):
