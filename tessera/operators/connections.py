@@ -83,22 +83,28 @@ def _side_sums(df: DataFrame, end_col: str, time_col: str) -> DataFrame:
     )
 
 
-def connection_stats(first: DataFrame, second: DataFrame) -> DataFrame:
+def connection_stats(first: DataFrame, second: DataFrame, single_origin: str | None = None) -> DataFrame:
     """Pair statistics per (origin, dest, hub, flight_date) without listing pairs.
 
     ``first``: flights into the hub, columns origin, hub, flight_date, arr_time, arr_delay.
     ``second``: flights out of the hub, columns dest, hub, flight_date, dep_time, arr_delay.
     Pairs need ``origin != dest``. Output columns n_pairs, n_with_delay (pairs whose delays
-    are both known) and delay_sum (sum of their totals)."""
-    return stats_from_side_sums(_side_sums(first, "origin", "arr_time"), _side_sums(second, "dest", "dep_time"))
+    are both known) and delay_sum (sum of their totals). When every first leg leaves
+    ``single_origin``, the departures need not be matched to the set of origins."""
+    return stats_from_side_sums(
+        _side_sums(first, "origin", "arr_time"), _side_sums(second, "dest", "dep_time"), single_origin
+    )
 
 
-def stats_from_side_sums(a: DataFrame, b: DataFrame) -> DataFrame:
+def stats_from_side_sums(a: DataFrame, b: DataFrame, single_origin: str | None = None) -> DataFrame:
     """``connection_stats`` from pre-aggregated sides: ``a`` rows (origin, hub, flight_date,
     t = arrival, c, nn, s) and ``b`` rows (dest, hub, flight_date, t = departure, c, nn, s),
     where c counts flights, nn those with a known delay and s sums the known delays."""
-    origins = a.select("hub", "flight_date", "origin").distinct()
-    b_per_origin = b.join(origins, ["hub", "flight_date"]).where(F.col("origin") != F.col("dest"))
+    if single_origin is None:
+        origins = a.select("hub", "flight_date", "origin").distinct()
+        b_per_origin = b.join(origins, ["hub", "flight_date"]).where(F.col("origin") != F.col("dest"))
+    else:
+        b_per_origin = b.withColumn("origin", F.lit(single_origin)).where(F.col("origin") != F.col("dest"))
     union = a.select(
         "hub", "flight_date", "origin", F.lit(None).cast("string").alias("dest"), "t",
         F.lit(1).alias("kind"), "c", "nn", "s",
@@ -145,11 +151,12 @@ def summarize(stats: DataFrame, *group_cols) -> DataFrame:
     return out.where(F.col("n_pairs") > 0) if group_cols else out
 
 
-def leg_stats(legs: DataFrame) -> DataFrame:
-    """``connection_stats`` for tagged legs of one origin-destination pair."""
+def leg_stats(legs: DataFrame, origin: str | None = None) -> DataFrame:
+    """``connection_stats`` for tagged legs of one origin-destination pair; pass the origin
+    airport when known so departures skip the match against the set of origins."""
     first = legs.where(F.col("leg") == 1).select("origin", F.col("dest").alias("hub"), "flight_date", "arr_time", "arr_delay")
     second = legs.where(F.col("leg") == 2).select("dest", F.col("origin").alias("hub"), "flight_date", "dep_time", "arr_delay")
-    return connection_stats(first, second)
+    return connection_stats(first, second, origin)
 
 
 def route_stats(window_flights: DataFrame) -> DataFrame:

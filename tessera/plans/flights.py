@@ -43,7 +43,7 @@ def two_leg_connections(spark: SparkSession, tables_dir: str, origin: str = ORIG
 
 
 def _leg_stats(spark, tables_dir, origin, dest, start, end):
-    return ops.leg_stats(flight_legs(spark, tables_dir, origin, dest, start, end))
+    return ops.leg_stats(flight_legs(spark, tables_dir, origin, dest, start, end), origin)
 
 
 def two_leg_avg_delay(spark: SparkSession, tables_dir: str, origin: str = ORIGIN, dest: str = DEST, start: str = START, end: str = END) -> DataFrame:

@@ -187,12 +187,12 @@ RESULT_SCHEMA = T.StructType([
 ])
 
 
-def _summary_from_sides(sides: DataFrame) -> DataFrame:
+def _summary_from_sides(sides: DataFrame, origin: str) -> DataFrame:
     first = sides.where(F.col("side") == 1).select(
         F.col("end").alias("origin"), "hub", "flight_date", "t", "c", "nn", "s")
     second = sides.where(F.col("side") == 2).select(
         F.col("end").alias("dest"), "hub", "flight_date", "t", "c", "nn", "s")
-    stats = connections.stats_from_side_sums(first, second)
+    stats = connections.stats_from_side_sums(first, second, origin)
     return connections.summarize(stats).select("avg_delay", "n_pairs", "n_with_delay")
 
 
@@ -227,14 +227,14 @@ def run_two_leg_delay(spark: SparkSession, source_dir: str, out_dir: str, origin
     def on_batch(df: DataFrame, batch_id: int) -> None:
         append_changes(df, batch_id, f"{out_dir}/changes")
         current = read_latest(spark, f"{out_dir}/changes", ["side", "hub", "flight_date", "end", "t"], SIDE_SCHEMA)
-        append_changes(_summary_from_sides(current), batch_id, f"{out_dir}/results")
+        append_changes(_summary_from_sides(current, origin), batch_id, f"{out_dir}/results")
 
     run_available(sums, f"{out_dir}/checkpoints/main", on_batch)
 
 
-def read_two_leg_delay(spark: SparkSession, out_dir: str) -> DataFrame:
+def read_two_leg_delay(spark: SparkSession, out_dir: str, origin: str = "ORD") -> DataFrame:
     sides = read_latest(spark, f"{out_dir}/changes", ["side", "hub", "flight_date", "end", "t"], SIDE_SCHEMA)
-    return _summary_from_sides(sides)
+    return _summary_from_sides(sides, origin)
 
 
 # --- word counts --------------------------------------------------------------------------

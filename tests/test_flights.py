@@ -78,3 +78,10 @@ def test_no_pairs_gives_null_mean(spark):
     legs = ops.flight_legs(ops.flights_in_window(_fixture(spark), "2001-01", "2001-02"))
     row = ops.summarize(ops.leg_stats(legs)).collect()[0]
     assert (row.avg_delay, row.n_pairs, row.n_with_delay) == (None, 0, 0)
+
+
+def test_single_origin_shortcut_equals_general_match(spark, tables_dir):
+    legs = plans.flight_legs(spark, tables_dir)
+    general = ops.summarize(ops.leg_stats(legs), "hub")
+    single = ops.summarize(ops.leg_stats(legs, "ORD"), "hub")
+    assert_same_rows(rows_of(single), rows_of(general))
