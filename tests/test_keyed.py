@@ -5,12 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.plans import keyed as plans
 from tessera.plans.ratings import MOVIE_YEAR_AVG_SQL
 from tessera.sources import keyed
-from tests.conftest import assert_matches_sql, assert_same_rows, data_root, duck_for, rows_of
+from tests.conftest import assert_matches_sql, data_root, duck_for, rows_of
 
 CASES = [
     ("load_keyed_titles", plans.load_keyed_titles, plans.LOAD_KEYED_TITLES_SQL),
