@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.plans import flights, keyed, kmeans, knn, ratings, words
 from tessera.session import build_session
 from tessera.sources.ratings import write_clean_ratings
-from tessera.sources.tsv import sink_tsv
+from tessera.sources.tsv import sink_by_initial, sink_tsv
 
 TSV_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "movie_year_avg": ratings.movie_year_avg,
@@ -63,15 +63,56 @@ def job_names() -> list[str]:
     return sorted([*TSV_JOBS, "word_count_m_to_q", "clean_ratings"])
 
 
+def run_files(job: str, args: argparse.Namespace, spark: SparkSession | None = None) -> None:
+    """Jobs that start from raw files instead of a tables folder."""
+    spark = spark or build_session(app_name=f"tessera-{job}")
+    if job == "word_count_files":
+        sink_by_initial(words.word_count_from_files(spark, args.input), "word", args.output)
+    elif job == "two_leg_delay_files":
+        df = flights.two_leg_avg_delay_from_files(spark, args.input, args.origin, args.dest, args.start, args.end)
+        sink_tsv(df, args.output, n_files=1)
+    elif job == "movie_year_avg_files":
+        df = ratings.movie_year_avg_from_files(spark, args.ratings, args.titles, args.encoding)
+        _write_tsv(df, args.output)
+    elif job == "knn_classify":
+        _write_tsv(knn.classify_from_files(spark, args.train, args.queries, args.k), args.output)
+    else:
+        raise SystemExit(f"unknown job {job!r}")
+
+
+def _write_tsv(df: DataFrame, output: str) -> None:
+    refused = sink_tsv(df, output)
+    if not refused.isEmpty():
+        refused.write.mode("errorifexists").parquet(f"{output}_refused")
+
+
+FILE_JOBS = ("word_count_files", "two_leg_delay_files", "movie_year_avg_files", "knn_classify")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m tessera", description=__doc__)
     parser.add_argument("job", help="job name, or 'list'")
-    parser.add_argument("--input", help="folder holding the input tables")
+    parser.add_argument("--input", nargs="+", help="tables folder, or raw files for the *_files jobs")
     parser.add_argument("--output", help="output path")
+    parser.add_argument("--origin", default="ORD")
+    parser.add_argument("--dest", default="JFK")
+    parser.add_argument("--start", default="2007-06", help="first month, YYYY-MM")
+    parser.add_argument("--end", default="2008-05", help="last month, YYYY-MM")
+    parser.add_argument("--ratings", nargs="+", help="headerless ratings CSV files")
+    parser.add_argument("--titles", nargs="+", help="raw title files")
+    parser.add_argument("--encoding", default="UTF-8", help="title file encoding")
+    parser.add_argument("--train", nargs="+", help="yearly-means TSV files")
+    parser.add_argument("--queries", nargs="+", help="query TSV files")
+    parser.add_argument("--k", type=int, default=5)
     args = parser.parse_args(argv)
     if args.job == "list":
-        print("\n".join(job_names()))
+        print("\n".join([*job_names(), *FILE_JOBS]))
+        return
+    if not args.output:
+        parser.error("--output is required")
+    if args.job in FILE_JOBS:
+        run_files(args.job, args)
         return
-    if not args.input or not args.output:
-        parser.error("--input and --output are required")
-    run(args.job, args.input, args.output)
+    if not args.input:
+        parser.error("--input is required")
+    run(args.job, args.input[0], args.output)

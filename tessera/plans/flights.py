@@ -173,3 +173,14 @@ SELECT a.origin, b.dest, count(*) AS n_pairs, count(a.arr_delay + b.arr_delay) A
 FROM f a JOIN f b ON a.dest = b.origin AND a.flight_date = b.flight_date
  AND a.arr_time < b.dep_time AND a.origin <> b.dest
 GROUP BY a.origin, b.dest"""
+
+
+def two_leg_avg_delay_from_files(spark: SparkSession, paths, origin: str = ORIGIN, dest: str = DEST,
+                                 start: str = START, end: str = END) -> DataFrame:
+    """The one-stop mean delay computed straight from raw on-time CSV files."""
+    from tessera.sources.files import scan_flight_files
+    from tessera.sources.flights import parse_flight_lines as parse
+
+    window = ops.flights_in_window(parse(scan_flight_files(spark, paths)), start, end)
+    stats = ops.leg_stats(ops.flight_legs(window, origin, dest), origin)
+    return ops.summarize(stats).select("avg_delay", "n_pairs", "n_with_delay")

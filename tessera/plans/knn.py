@@ -189,3 +189,27 @@ j AS (SELECT CASE WHEN q.rating < 2.2 THEN 'Bad' WHEN q.rating < 3.2 THEN 'Avera
 SELECT true_label, count(*) AS n_queries, count(*) FILTER (WHERE predicted = true_label) AS n_correct,
        count(*) FILTER (WHERE predicted = true_label) / count(*) AS accuracy
 FROM j GROUP BY true_label"""
+
+
+def classify_from_files(spark: SparkSession, train_paths, query_paths, k: int = K) -> DataFrame:
+    """Classification from a yearly-means TSV (movie_id, title, rating_year, avg_rating, as the
+    yearly-means job writes it) and a query TSV (query_id, title, year, rating): one row per
+    distinct query (title, year)."""
+    from pyspark.sql import types as T
+
+    from tessera.operators.ratings import yearly_avg_rating_class as label_rows
+    from tessera.plans.ratings import YEARLY_AVG_SCHEMA
+    from tessera.sources.tsv import scan_tsv
+
+    yearly = scan_tsv(spark, train_paths, YEARLY_AVG_SCHEMA)
+    train = label_rows(yearly).select(
+        "movie_id", "rating_year", "title", "label", F.col("title_length").alias("fx"), F.col("rating_year").alias("fy")
+    )
+    query_schema = T.StructType([
+        T.StructField("query_id", T.LongType()), T.StructField("title", T.StringType()),
+        T.StructField("year", T.IntegerType()), T.StructField("rating", T.DoubleType()),
+    ])
+    queries = scan_tsv(spark, query_paths, query_schema).where(F.col("title").isNotNull() & F.col("year").isNotNull())
+    cells = queries.select(utf16_length("title").alias("qx"), F.col("year").alias("qy"), "title", "year")
+    votes = ops.majority_vote(ops.nearest_neighbours(train, cells.select("qx", "qy").distinct(), k, tie=TIE), ["qx", "qy"])
+    return cells.select("title", "year", "qx", "qy").distinct().join(votes, ["qx", "qy"]).select("title", "year", "label", "votes")

@@ -293,3 +293,24 @@ SELECT movie_id, rating_year, title, avg_rating,
          AS title_length,
        CASE WHEN avg_rating < 2.2 THEN 'Bad' WHEN avg_rating < 3.2 THEN 'Average' ELSE 'Good' END AS label
 FROM y"""
+
+
+RATING_FILE_SCHEMA = T.StructType([
+    T.StructField("movie_id", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("rating", T.IntegerType()),
+    T.StructField("rated_on", T.DateType()),
+])
+
+
+def movie_year_avg_from_files(spark: SparkSession, ratings_paths, titles_paths, encoding: str = "UTF-8",
+                              strategy: str = "auto") -> DataFrame:
+    """Yearly means from a headerless ratings CSV (movie, user, stars, day) and a raw title
+    file. Files carry no arrival time, so merged copies keep a null first arrival."""
+    from pyspark.sql import functions as F
+
+    from tessera.sources.files import scan_csv, scan_title_file
+
+    raw = scan_csv(spark, ratings_paths, RATING_FILE_SCHEMA).withColumn("arrived_at", F.lit(None).cast("timestamp"))
+    titles = _parse_titles(scan_title_file(spark, titles_paths, encoding))
+    return ops.movie_year_avg(_clean(raw), titles, strategy)

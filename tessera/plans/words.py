@@ -77,3 +77,10 @@ SELECT * FROM r WHERE rank <= 10"""
 APPROX_TOP_WORDS_SQL = f"""
 WITH {TOKENS_CTE}, c AS (SELECT token AS word, count(*) AS approx_n FROM q GROUP BY token)
 SELECT word, approx_n FROM c WHERE approx_n >= 0.001 * (SELECT sum(approx_n) FROM c)"""
+
+
+def word_count_from_files(spark: SparkSession, paths) -> DataFrame:
+    """m-to-q word counts over raw text files, every line counted."""
+    from tessera.sources.files import scan_lines
+
+    return ops.word_count(scan_lines(spark, paths))
