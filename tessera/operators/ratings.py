@@ -157,10 +157,13 @@ def shared_titles(titles: DataFrame) -> DataFrame:
 
 
 def user_rated_movies(valid: DataFrame) -> DataFrame:
-    """Per user, the distinct movies rated, ascending, and their number."""
-    pairs = valid.select("user_id", "movie_id").distinct()
-    return pairs.groupBy("user_id").agg(
-        F.array_sort(F.collect_list("movie_id")).alias("movie_ids")
+    """Per user, the distinct movies rated, ascending, and their number.
+
+    The set is built partially in every task, so a very active user's rows are reduced to
+    its distinct movies before the shuffle; a list never exceeds the number of movies.
+    Redelivered copies name the same movie, so raw valid rows give the same answer."""
+    return valid.groupBy("user_id").agg(
+        F.array_sort(F.collect_set("movie_id")).alias("movie_ids")
     ).select("user_id", F.size("movie_ids").cast("long").alias("n_movies"), "movie_ids")
 
 

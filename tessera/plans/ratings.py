@@ -101,7 +101,7 @@ def shared_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_rated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user, the sorted distinct movies rated."""
-    return ops.user_rated_movies(load_valid_ratings(spark, tables_dir))
+    return ops.user_rated_movies(valid_rows(read_table(spark, tables_dir, "movie_ratings")))
 
 
 def movie_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
