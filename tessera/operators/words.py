@@ -51,7 +51,8 @@ def top_words_per_initial(counts: DataFrame, k: int = 10) -> DataFrame:
 def frequent_words(lines: DataFrame, support: float = 0.001, col: str = "value", initials: str = DEFAULT_INITIALS) -> DataFrame:
     """Words whose count reaches ``support`` times the number of qualifying tokens.
 
-    The total is a scalar subquery over the same counts, so no row leaves the cluster."""
+    The total is a scalar subquery over the same counts; Spark reuses the counting shuffle
+    for it, so the text is tokenized and shuffled once and no row leaves the cluster."""
     counts = qualifying_tokens(lines, col, initials).groupBy("word").agg(F.count(F.lit(1)).alias("approx_n"))
     total = counts.select(F.sum("approx_n")).scalar()
     return counts.where(F.col("approx_n") >= F.lit(support) * total)
