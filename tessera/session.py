@@ -11,12 +11,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC session time, adaptive execution with skew splitting.
+# Settings every job relies on: UTC session time, adaptive execution with skew splitting, and
+# stream state kept in RocksDB (off-heap, spills to local disk) since the redelivery merge of
+# the rating streams keeps one key per distinct rating.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
