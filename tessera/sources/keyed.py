@@ -59,28 +59,35 @@ class KeyedTable:
     def _log(self) -> str:
         return f"{self.path}/_commits"
 
-    def commits(self, refresh: bool = False) -> list:
-        """The commit log, oldest first. Read once per handle; this handle's own commits are
-        added as they happen, and ``refresh`` re-reads commits made by other writers."""
+    def _log_frame(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log)
+        except AnalysisException:
+            return None
+
+    def latest(self, refresh: bool = False):
+        """The newest commit (version and folder), or None for a table not yet created.
+        Only that one row is brought to the driver, however long the log grows."""
         if self._known is None or refresh:
-            try:
-                self._known = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log).orderBy("version").collect()
-            except AnalysisException:
-                self._known = []
-        return self._known
+            log = self._log_frame()
+            rows = log.orderBy(F.col("version").desc()).limit(1).collect() if log is not None else []
+            self._known = rows
+        return self._known[0] if self._known else None
 
     def exists(self) -> bool:
-        return bool(self.commits())
+        return self.latest() is not None
 
-    def applied_batches(self) -> set[int]:
-        return {c["batch_id"] for c in self.commits() if c["batch_id"] is not None}
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a stream batch with this id has already been committed."""
+        log = self._log_frame()
+        return log is not None and not log.where(F.col("batch_id") == batch_id).limit(1).isEmpty()
 
     def read(self) -> DataFrame:
         """The newest committed version."""
-        commits = self.commits()
-        if not commits:
+        last = self.latest()
+        if last is None:
             raise FileNotFoundError(f"no keyed table at {self.path}")
-        return self.spark.read.schema(TABLE_SCHEMA).parquet(f"{self.path}/{commits[-1]['folder']}")
+        return self.spark.read.schema(TABLE_SCHEMA).parquet(f"{self.path}/{last['folder']}")
 
     def prefix_scan(self, prefix: str) -> DataFrame:
         """Current rows whose row key starts with ``prefix`` (case-sensitive); the predicate
@@ -89,8 +96,8 @@ class KeyedTable:
 
     def commit(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Write ``rows`` as the next version, then record it in the commit log."""
-        commits = self.commits(refresh=True)
-        version = (commits[-1]["version"] + 1) if commits else 1
+        last = self.latest(refresh=True)
+        version = (last["version"] + 1) if last is not None else 1
         folder = f"v{version:08d}-{uuid.uuid4().hex}"
         ordered = rows.select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMA.fields])
         ordered.repartitionByRange(KEY).sortWithinPartitions(KEY).write.mode("errorifexists").parquet(
@@ -99,7 +106,7 @@ class KeyedTable:
         entry = [(version, folder, batch_id, None, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
         log_row = self.spark.createDataFrame(entry, COMMIT_SCHEMA)
         log_row.coalesce(1).write.mode("append").parquet(self._log)
-        self._known = [*commits, *log_row.collect()]
+        self._known = log_row.collect()
 
 
 def keyed_rows(titles: DataFrame) -> DataFrame:
@@ -149,7 +156,7 @@ def upsert_changes(table: KeyedTable, changes: DataFrame, batch_id: int | None =
     """Apply a batch of changes as one new version. A batch id already in the commit log is
     skipped, so replaying a batch after a restart applies it once. Returns whether a new
     version was written."""
-    if batch_id is not None and batch_id in table.applied_batches():
+    if batch_id is not None and table.has_batch(batch_id):
         return False
     table.commit(merge_changes(table.read(), changes), batch_id)
     return True
