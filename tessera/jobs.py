@@ -42,8 +42,16 @@ COLUMN_ORDER = {
 }
 
 
-def run(job: str, input_dir: str, output: str, spark: SparkSession | None = None) -> None:
+def run(job: str, input_dir: str, output: str, spark: SparkSession | None = None,
+        min_count: int | None = None, min_avg: float | None = None) -> None:
     spark = spark or build_session(app_name=f"tessera-{job}")
+    if job in ("movie_quadrants", "user_quadrants") and (min_count is not None or min_avg is not None):
+        fn = ratings.movie_quadrants if job == "movie_quadrants" else ratings.user_quadrants
+        defaults = (6000, 3.5) if job == "movie_quadrants" else (1130, 3.5)
+        df = fn(spark, input_dir, min_count if min_count is not None else defaults[0],
+                min_avg if min_avg is not None else defaults[1])
+        _write_tsv(df.select(*COLUMN_ORDER[job]), output)
+        return
     if job == "word_count_m_to_q":
         words.write_word_count_m_to_q(spark, input_dir, output)
     elif job == "clean_ratings":
@@ -104,6 +112,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--train", nargs="+", help="yearly-means TSV files")
     parser.add_argument("--queries", nargs="+", help="query TSV files")
     parser.add_argument("--k", type=int, default=5)
+    parser.add_argument("--min-count", type=int, help="quadrant count threshold")
+    parser.add_argument("--min-avg", type=float, help="quadrant mean threshold")
     args = parser.parse_args(argv)
     if args.job == "list":
         print("\n".join([*job_names(), *FILE_JOBS]))
@@ -115,4 +125,4 @@ def main(argv: list[str] | None = None) -> None:
         return
     if not args.input:
         parser.error("--input is required")
-    run(args.job, args.input[0], args.output)
+    run(args.job, args.input[0], args.output, min_count=args.min_count, min_avg=args.min_avg)

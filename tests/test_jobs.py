@@ -86,3 +86,13 @@ def test_yearly_means_from_raw_files(spark, tables_dir, tmp_path):
     (tmp_path / "titles.txt").write_bytes(("\n".join(lines) + "\n").encode("utf-8"))
     got = ratings.movie_year_avg_from_files(spark, str(tmp_path / "ratings.csv"), str(tmp_path / "titles.txt"))
     assert_same_rows(rows_of(got), rows_of(ratings.movie_year_avg(spark, tables_dir)))
+
+
+def test_quadrant_job_thresholds(spark, tables_dir, tmp_path):
+    out = str(tmp_path / "uq")
+    run("user_quadrants", tables_dir, out, spark, min_count=40, min_avg=3.0)
+    schema = T.StructType([T.StructField("quadrant", T.IntegerType()), T.StructField("user_id", T.LongType())])
+    got = rows_of(scan_tsv(spark, out, schema))
+    expected = rows_of(ratings.user_quadrants(spark, tables_dir, 40, 3.0).select("quadrant", "user_id"))
+    assert_same_rows(got, expected)
+    assert len({r[0] for r in got}) == 4
