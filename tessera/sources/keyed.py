@@ -1,6 +1,7 @@
 """A keyed title table with atomic, versioned updates on plain Parquet.
 
-Rows are keyed by ``row_key`` ('movie' followed by the movie id in decimal). Each change to
+Rows are keyed by ``row_key`` ('movie' followed by the movie id in decimal). One writer changes
+a table at a time (a batch job or one stream); readers may run alongside. Each change to
 the table writes a complete new version to its own folder, stored ordered by row key (range
 partitioned, sorted within files, so a key-prefix scan skips row groups), and only then
 appends one row to the table's commit log. Readers take the newest committed version, so
@@ -96,7 +97,7 @@ class KeyedTable:
 
     def commit(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Write ``rows`` as the next version, then record it in the commit log."""
-        last = self.latest(refresh=True)
+        last = self.latest()
         version = (last["version"] + 1) if last is not None else 1
         folder = f"v{version:08d}-{uuid.uuid4().hex}"
         ordered = rows.select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMA.fields])
