@@ -39,16 +39,17 @@ def flown(df: DataFrame) -> DataFrame:
     return df.where((F.col("cancelled") == F.lit(False)) & (F.col("diverted") == F.lit(False)))
 
 
-def flight_legs(window_flights: DataFrame, origin: str = "ORD", dest: str = "JFK") -> DataFrame:
+def flight_legs(window_flights: DataFrame, origin: str = "ORD", dest: str = "JFK", keep=()) -> DataFrame:
     """Flown flights tagged leg 1 (out of ``origin`` to anywhere but ``dest``) or leg 2
-    (into ``dest`` from anywhere but ``origin``); all others are left out."""
+    (into ``dest`` from anywhere but ``origin``); all others are left out. ``keep`` names
+    extra columns to carry along."""
     leg = (
         F.when((F.col("origin") == origin) & (F.col("dest") != dest), F.lit(1))
         .when((F.col("dest") == dest) & (F.col("origin") != origin), F.lit(2))
     )
     return (
         flown(window_flights)
-        .select("flight_date", "origin", "dest", "dep_time", "arr_time", "arr_delay", leg.alias("leg"))
+        .select("flight_date", "origin", "dest", "dep_time", "arr_time", "arr_delay", *keep, leg.alias("leg"))
         .where(F.col("leg").isNotNull())
     )
 

@@ -205,11 +205,8 @@ def run_two_leg_delay(spark: SparkSession, source_dir: str, out_dir: str, origin
     split = split_lines(lines.select("line", "source_file"))
     accepted = split.where(line_reason(F.col("line"), F.col("n_fields"), F.col("f")).isNull())
     flights = accepted.select(*typed_flight(F.col("f")), "source_file", "line")
-    legs = connections.flown(connections.flights_in_window(flights, start, end)).select(
-        "flight_date", "origin", "dest", "dep_time", "arr_time", "arr_delay", "line", "source_file",
-        F.when((F.col("origin") == origin) & (F.col("dest") != dest), F.lit(1))
-        .when((F.col("dest") == dest) & (F.col("origin") != origin), F.lit(2)).alias("leg"),
-    ).where(F.col("leg").isNotNull())
+    legs = connections.flight_legs(connections.flights_in_window(flights, start, end), origin, dest,
+                                   keep=("line", "source_file"))
     unique = legs.dropDuplicates(["line", "source_file"])
     side = unique.select(
         "leg",
