@@ -2,8 +2,9 @@
 and stops; calling it again with the same output folder continues from its checkpoints. Each
 ``read_*`` function returns the current result from the job's output folder.
 
-Output folder layout: ``checkpoints/`` (stream progress), ``changes/`` (changed rows per
-batch), plus job-specific side outputs such as ``quarantine/`` or ``late/``.
+Output folder layout: ``checkpoints/`` (stream progress), ``changes/`` (changed rows, one
+folder per batch), ``changes_snapshots/`` (periodic compactions of ``changes/``), plus
+job-specific side outputs such as ``quarantine/`` or ``late/``.
 """
 
 from __future__ import annotations
@@ -21,7 +22,17 @@ from tessera.operators.words import qualifying_tokens
 from tessera.sources import keyed
 from tessera.sources.flights import line_reason, split_lines, typed_flight
 from tessera.sources.ratings import RATING_KEY, rejection_reason
-from tessera.streaming.io import BATCH_COL, append_changes, read_latest, run_available, run_file_sink, stream_table
+from tessera.streaming.io import (
+    BATCH_COL,
+    append_and_maybe_compact,
+    append_changes,
+    read_latest,
+    run_available,
+    run_file_sink,
+    stream_table,
+)
+
+COMPACT_EVERY = 50
 
 LATE_AFTER = dt.timedelta(days=30)
 
@@ -42,7 +53,8 @@ YEARLY_SCHEMA = T.StructType([
 ])
 
 
-def run_movie_year_avg(spark: SparkSession, source_dir: str, titles: DataFrame, out_dir: str, max_files: int | None = None) -> None:
+def run_movie_year_avg(spark: SparkSession, source_dir: str, titles: DataFrame, out_dir: str, max_files: int | None = None,
+                       compact_every: int | None = COMPACT_EVERY) -> None:
     """Keep yearly means per titled movie current as rating files arrive."""
     valid = _ratings_stream(spark, source_dir, out_dir, max_files)
     sums = valid.dropDuplicates(RATING_KEY).groupBy("movie_id", F.year("rated_on").alias("rating_year")).agg(
@@ -54,7 +66,7 @@ def run_movie_year_avg(spark: SparkSession, source_dir: str, titles: DataFrame,
         changed = lookup_join(df, t, "movie_id", "inner").select(
             "movie_id", "title", "rating_year", (F.col("s").cast("double") / F.col("n")).alias("avg_rating")
         )
-        append_changes(changed, batch_id, f"{out_dir}/changes")
+        append_and_maybe_compact(changed, batch_id, f"{out_dir}/changes", ["movie_id", "rating_year"], YEARLY_SCHEMA, compact_every)
 
     run_available(sums, f"{out_dir}/checkpoints/main", on_batch)
 
@@ -71,7 +83,8 @@ USER_SCHEMA = T.StructType([
 ])
 
 
-def run_user_profile(spark: SparkSession, source_dir: str, out_dir: str, max_files: int | None = None) -> None:
+def run_user_profile(spark: SparkSession, source_dir: str, out_dir: str, max_files: int | None = None,
+                     compact_every: int | None = COMPACT_EVERY) -> None:
     """Keep per-user rating count and mean current as rating files arrive."""
     valid = _ratings_stream(spark, source_dir, out_dir, max_files)
     sums = valid.dropDuplicates(RATING_KEY).groupBy("user_id").agg(
@@ -80,7 +93,7 @@ def run_user_profile(spark: SparkSession, source_dir: str, out_dir: str, max_fil
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         changed = df.select("user_id", "n_ratings", (F.col("s").cast("double") / F.col("n_ratings")).alias("avg_rating"))
-        append_changes(changed, batch_id, f"{out_dir}/changes")
+        append_and_maybe_compact(changed, batch_id, f"{out_dir}/changes", ["user_id"], USER_SCHEMA, compact_every)
 
     run_available(sums, f"{out_dir}/checkpoints/main", on_batch)
 
@@ -99,7 +112,8 @@ PROFILE_SCHEMA = T.StructType([
 ])
 
 
-def run_movie_profile(spark: SparkSession, source_dir: str, titles: DataFrame, out_dir: str, max_files: int | None = None) -> None:
+def run_movie_profile(spark: SparkSession, source_dir: str, titles: DataFrame, out_dir: str, max_files: int | None = None,
+                      compact_every: int | None = COMPACT_EVERY) -> None:
     """Keep the per-movie profile current as rating files arrive."""
     valid = _ratings_stream(spark, source_dir, out_dir, max_files)
     stats = valid.dropDuplicates(RATING_KEY).groupBy("movie_id").agg(
@@ -113,7 +127,7 @@ def run_movie_profile(spark: SparkSession, source_dir: str, titles: DataFrame, o
             "movie_id", "first_rated", "last_rated", "release_year", "n_ratings",
             (F.col("s").cast("double") / F.col("n_ratings")).alias("avg_rating"), "title",
         )
-        append_changes(changed, batch_id, f"{out_dir}/changes")
+        append_and_maybe_compact(changed, batch_id, f"{out_dir}/changes", ["movie_id"], PROFILE_SCHEMA, compact_every)
 
     run_available(stats, f"{out_dir}/checkpoints/main", on_batch)
 
@@ -181,6 +195,7 @@ SIDE_SCHEMA = T.StructType([
     T.StructField("t", T.IntegerType()), T.StructField("c", T.LongType()),
     T.StructField("nn", T.LongType()), T.StructField("s", T.DoubleType()),
 ])
+SIDE_KEYS = ["side", "hub", "flight_date", "end", "t"]
 RESULT_SCHEMA = T.StructType([
     T.StructField("avg_delay", T.DoubleType()), T.StructField("n_pairs", T.LongType()),
     T.StructField("n_with_delay", T.LongType()),
@@ -197,7 +212,8 @@ def _summary_from_sides(sides: DataFrame, origin: str) -> DataFrame:
 
 
 def run_two_leg_delay(spark: SparkSession, source_dir: str, out_dir: str, origin: str = "ORD", dest: str = "JFK",
-                      start: str = "2007-06", end: str = "2008-05", max_files: int | None = None) -> None:
+                      start: str = "2007-06", end: str = "2008-05", max_files: int | None = None,
+                      compact_every: int | None = COMPACT_EVERY) -> None:
     """Keep the one-stop mean delay current as flight files arrive, in any order. Repeated
     lines count once; legs of one connection may arrive in different batches. After each
     batch the updated one-row result is appended to ``results/``."""
@@ -222,15 +238,15 @@ def run_two_leg_delay(spark: SparkSession, source_dir: str, out_dir: str, origin
     )
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        append_changes(df, batch_id, f"{out_dir}/changes")
-        current = read_latest(spark, f"{out_dir}/changes", ["side", "hub", "flight_date", "end", "t"], SIDE_SCHEMA)
+        append_and_maybe_compact(df, batch_id, f"{out_dir}/changes", SIDE_KEYS, SIDE_SCHEMA, compact_every)
+        current = read_latest(spark, f"{out_dir}/changes", SIDE_KEYS, SIDE_SCHEMA)
         append_changes(_summary_from_sides(current, origin), batch_id, f"{out_dir}/results")
 
     run_available(sums, f"{out_dir}/checkpoints/main", on_batch)
 
 
 def read_two_leg_delay(spark: SparkSession, out_dir: str, origin: str = "ORD") -> DataFrame:
-    sides = read_latest(spark, f"{out_dir}/changes", ["side", "hub", "flight_date", "end", "t"], SIDE_SCHEMA)
+    sides = read_latest(spark, f"{out_dir}/changes", SIDE_KEYS, SIDE_SCHEMA)
     return _summary_from_sides(sides, origin)
 
 
@@ -241,14 +257,16 @@ WORD_SCHEMA = T.StructType([
 ])
 
 
-def run_word_count(spark: SparkSession, source_dir: str, out_dir: str, max_files: int | None = None) -> None:
+def run_word_count(spark: SparkSession, source_dir: str, out_dir: str, max_files: int | None = None,
+                   compact_every: int | None = COMPACT_EVERY) -> None:
     """Keep the m-to-q word counts current as text files arrive; a line, identified by
     (doc_name, line_no), counts once even if its file is delivered again."""
     lines = stream_table(spark, source_dir, "corpus_lines", max_files).dropDuplicates(["doc_name", "line_no"])
     counts = qualifying_tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        append_changes(df.select("word", "n", initial_bucket("word").alias("bucket")), batch_id, f"{out_dir}/changes")
+        counts = df.select("word", "n", initial_bucket("word").alias("bucket"))
+        append_and_maybe_compact(counts, batch_id, f"{out_dir}/changes", ["word"], WORD_SCHEMA, compact_every)
 
     run_available(counts, f"{out_dir}/checkpoints/main", on_batch)
 

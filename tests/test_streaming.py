@@ -128,3 +128,18 @@ def test_title_change_stream_any_order(spark, tmp_path):
     _restart_run(tmp_path, "title_changes", None,
                  lambda src, out, m: jobs.run_upsert_title_changes(spark, src, table, ck, max_files=m))
     assert_same_rows(rows_of(table.read()), rows_of(keyed.upsert_keyed_titles(spark, d)))
+
+
+def test_compacted_change_tables_read_the_same(spark, tmp_path):
+    d = f"{data_root()}/sf0.01"
+    out = _restart_run(tmp_path, "corpus_lines", None,
+                       lambda src, out, m: jobs.run_word_count(spark, src, out, max_files=m, compact_every=2))
+    assert os.path.isdir(f"{out}/changes_snapshots")
+    assert_same_rows(rows_of(jobs.read_word_count(spark, out)), rows_of(words.word_count_m_to_q(spark, d)))
+
+
+def test_compacted_user_profile_restart(spark, tmp_path):
+    d = f"{data_root()}/sf0.01"
+    out = _restart_run(tmp_path, "movie_ratings", "arrived_at",
+                       lambda src, out, m: jobs.run_user_profile(spark, src, out, max_files=m, compact_every=2))
+    assert_same_rows(rows_of(jobs.read_user_profile(spark, out)), rows_of(ratings.user_profile(spark, d)))
