@@ -82,6 +82,8 @@ def run_files(job: str, args: argparse.Namespace, spark: SparkSession | None = N
     elif job == "movie_year_avg_files":
         df = ratings.movie_year_avg_from_files(spark, args.ratings, args.titles, args.encoding)
         _write_tsv(df, args.output)
+    elif job == "kmeans_files":
+        _write_tsv(kmeans.kmeans_from_files(spark, args.input, args.seeds, args.rounds), args.output)
     elif job == "knn_classify":
         _write_tsv(knn.classify_from_files(spark, args.train, args.queries, args.k), args.output)
     else:
@@ -94,7 +96,7 @@ def _write_tsv(df: DataFrame, output: str) -> None:
         refused.write.mode("errorifexists").parquet(f"{output}_refused")
 
 
-FILE_JOBS = ("word_count_files", "two_leg_delay_files", "movie_year_avg_files", "knn_classify")
+FILE_JOBS = ("word_count_files", "two_leg_delay_files", "movie_year_avg_files", "knn_classify", "kmeans_files")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -112,6 +114,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--train", nargs="+", help="yearly-means TSV files")
     parser.add_argument("--queries", nargs="+", help="query TSV files")
     parser.add_argument("--k", type=int, default=5)
+    parser.add_argument("--seeds", nargs="+", help="seed centroid file")
+    parser.add_argument("--rounds", type=int, help="fixed k-means rounds (default: until converged)")
     parser.add_argument("--min-count", type=int, help="quadrant count threshold")
     parser.add_argument("--min-avg", type=float, help="quadrant mean threshold")
     args = parser.parse_args(argv)

@@ -65,3 +65,30 @@ def scan_flight_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
     ``source_file`` is the file's name."""
     lines = spark.read.text(_paths(paths)).select("value", "_metadata.file_name")
     return lines.select(F.col("value").alias("line"), F.col("file_name").alias("source_file"))
+
+
+def scan_seed_file(spark: SparkSession, paths: str | Sequence[str]) -> dict[int, list[tuple[int, float, float]]]:
+    """Seed centroids from a small text file, numbered in file order.
+
+    Either one ``x,y`` per line (one seed set, config 0, clusters 0, 1, ...) or one seed set
+    per line with its ``x,y`` pairs joined by ``;`` (config = line number from 0). Blank
+    lines are skipped. The file is a handful of lines by nature, so it is read to the driver."""
+    lines = [r.value.strip() for r in spark.read.text(_paths(paths)).collect()]
+    lines = [x for x in lines if x]
+    if any(";" in x for x in lines):
+        sets = {}
+        for cfg, line in enumerate(lines):
+            pairs = [p.split(",") for p in line.split(";") if p.strip()]
+            sets[cfg] = [(c, float(x), float(y)) for c, (x, y) in enumerate(pairs)]
+        return sets
+    return {0: [(c, float(x), float(y)) for c, (x, y) in enumerate(line.split(",") for line in lines)]}
+
+
+def scan_points_tsv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Points (x, y) from the last two tab-separated fields of each line, whatever its width;
+    lines whose last two fields are not numbers are left out."""
+    from tessera.sources.tsv import scan_tsv
+
+    schema = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
+    pts = scan_tsv(spark, paths, schema, from_end=True)
+    return pts.where(F.col("x").isNotNull() & F.col("y").isNotNull())
