@@ -96,35 +96,38 @@ def majority_vote(neighbours: DataFrame, keys: Sequence[str], label: str = "labe
 def vote_first_k_sorted(candidates: DataFrame, keys: Sequence[str], order: Sequence[str], k: int,
                         tie_order: Sequence[str] = DEFAULT_TIE_ORDER) -> DataFrame:
     """Secondary-sort vote: each key's candidates are delivered together in ``order`` and
-    only the first k of them vote. Streams the sorted partitions, one Arrow batch at a time,
-    carrying the current key across batch boundaries."""
+    only the first k of them vote. Each sorted partition is processed one Arrow batch at a
+    time with vectorised pandas steps; the rows of the batch's last key are carried into the
+    next batch, since a key may straddle a batch boundary."""
     keys, order = list(keys), list(order)
     sorted_df = sort_within_groups(candidates.select(*keys, *order, "label"), keys, order)
     prio = {lab: len(tie_order) - i for i, lab in enumerate(tie_order)}
     key_types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in sorted_df.schema.fields if f.name in keys)
     schema = f"{key_types}, label string, votes bigint"
 
-    def finish(key, labels):
-        counts = pd.Series(labels).value_counts()
-        best = max(counts.index, key=lambda lab: (counts[lab], prio.get(lab, 0), [-ord(c) for c in lab]))
-        return (*key, best, int(counts[best]))
+    def vote(pdf: pd.DataFrame) -> pd.DataFrame:
+        counts = pdf.groupby([*keys, "label"], sort=False).size().reset_index(name="votes")
+        counts["_p"] = counts["label"].map(prio).fillna(0)
+        best = counts.sort_values([*keys, "votes", "_p", "label"], ascending=[True] * len(keys) + [False, False, True])
+        return best.drop_duplicates(keys, keep="first")[[*keys, "label", "votes"]].astype({"votes": "int64"})
 
     def run(batches):
-        current, labels = None, []
+        carry = None
         for pdf in batches:
-            out = []
-            for row in pdf.itertuples(index=False):
-                d = row._asdict()
-                key = tuple(d[c] for c in keys)
-                if key != current:
-                    if current is not None:
-                        out.append(finish(current, labels))
-                    current, labels = key, []
-                if len(labels) < k:
-                    labels.append(d["label"])
-            if out:
-                yield pd.DataFrame(out, columns=[*keys, "label", "votes"])
-        if current is not None:
-            yield pd.DataFrame([finish(current, labels)], columns=[*keys, "label", "votes"])
+            pdf = pdf[[*keys, "label"]]
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = pdf.iloc[-1]
+            is_last = pd.Series(True, index=pdf.index)
+            for c in keys:
+                is_last &= pdf[c] == last[c]
+            done, carry = pdf[~is_last], pdf[is_last].head(k)
+            done = done[done.groupby(keys, sort=False).cumcount() < k]
+            if not done.empty:
+                yield vote(done)
+        if carry is not None and not carry.empty:
+            yield vote(carry)
 
     return sorted_df.mapInPandas(run, schema)

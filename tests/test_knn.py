@@ -74,3 +74,15 @@ def test_approx_mostly_agrees(spark):
     approx = {(r.title, r.year): r.label for r in plans.approx_knn_rating_class(spark, d).collect()}
     agree = sum(1 for key, lab in approx.items() if exact.get(key) == lab)
     assert approx and agree / len(approx) >= 0.6
+
+
+def test_secondary_sort_across_small_batches(spark):
+    d = f"{data_root()}/sf0.01"
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    try:
+        # Tiny Arrow batches make many queries' candidates straddle batch boundaries.
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+        got = rows_of(plans.knn_secondary_sort(spark, d))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert_same_rows(got, rows_of(plans.knn_rating_class(spark, d)))
