@@ -56,3 +56,31 @@ def test_tsv_round_trip_is_exact(spark, tmp_path_factory, rows):
     writable = [r for r in data if not any(c in r[1] for c in "\t\r\n")]
     assert sorted(tuple(r) for r in scan_tsv(spark, out, schema).collect()) == sorted(writable)
     assert refused.count() == len(data) - len(writable)
+
+
+def _expected_titles(lines):
+    """The title-line rule stated directly: split at the first two commas only."""
+    out = {}
+    for line in set(lines):
+        if line == "" or line.count(",") < 2:
+            continue
+        ident, year, title = line.split(",", 2)
+        if not (ident.isascii() and ident.isdigit()):
+            continue
+        y = int(year) if year.isascii() and year.isdigit() and int(year) < 2**31 else None
+        out.setdefault(int(ident), []).append((line, y, title))
+    return {k: min(v)[1:] for k, v in out.items()}
+
+
+# Invented title lines mixing digits, commas, quotes, NULL years and astral characters.
+title_line = st.text(alphabet=st.sampled_from(["0", "1", "2", "3", ",", "N", "U", "L", " ", "a", "b", '"', ";", "é", "\U0001F682"]), max_size=14)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(title_line, min_size=1, max_size=25))
+def test_title_parsing_matches_rule(spark, lines):
+    from tessera.sources.titles import parse_title_lines
+
+    got = {r.movie_id: (r.release_year, r.title)
+           for r in parse_title_lines(spark.createDataFrame([(x,) for x in lines], "line string")).collect()}
+    assert got == _expected_titles(lines)
