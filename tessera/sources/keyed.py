@@ -10,8 +10,12 @@ rerun simply commits a fresh version. Batches applied by a stream record their b
 the log, so a replayed batch is recognised and skipped.
 
 Layout under the table path:
-    _commits/            commit log: version, folder, batch_id, n_rows, committed_at
-    v<version>-<uuid>/   one complete snapshot per version
+    _commits/            commit log: version, folder, batch_id, n_rows, committed_at, kind
+    v<version>-<uuid>/   a complete snapshot, or (kind 'delta') one batch's latest changes
+
+A stream may commit deltas instead of snapshots; readers merge the newest snapshot with the
+deltas after it by the same latest-change-wins rule, and deltas are periodically folded into a
+new snapshot.
 """
 
 from __future__ import annotations
@@ -41,8 +45,11 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("n_rows", T.LongType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("kind", T.StringType()),
 ])
 
+SNAPSHOT, DELTA = "snapshot", "delta"
+
 
 def row_key(movie_id: Column) -> Column:
     return F.concat(F.lit(KEY_PREFIX), movie_id.cast("string"))
@@ -75,6 +82,18 @@ class KeyedTable:
             self._known = rows
         return self._known[0] if self._known else None
 
+    def _current_commits(self) -> list:
+        """The newest snapshot commit and the delta commits after it (at most the compaction
+        interval), oldest first."""
+        log = self._log_frame()
+        if log is None:
+            return []
+        kind = F.coalesce(F.col("kind"), F.lit(SNAPSHOT))
+        snap = log.where(kind == SNAPSHOT).agg(F.max("version")).collect()[0][0]
+        if snap is None:
+            return []
+        return log.where(F.col("version") >= snap).orderBy("version").collect()
+
     def exists(self) -> bool:
         return self.latest() is not None
 
@@ -84,19 +103,29 @@ class KeyedTable:
         return log is not None and not log.where(F.col("batch_id") == batch_id).limit(1).isEmpty()
 
     def read(self) -> DataFrame:
-        """The newest committed version."""
-        last = self.latest()
-        if last is None:
+        """The current table: the newest snapshot merged with the change deltas committed
+        after it (the latest changed_at per key wins, so their order does not matter)."""
+        commits = self._current_commits()
+        if not commits:
             raise FileNotFoundError(f"no keyed table at {self.path}")
-        return self.spark.read.schema(TABLE_SCHEMA).parquet(f"{self.path}/{last['folder']}")
+        base = self.spark.read.schema(TABLE_SCHEMA).parquet(f"{self.path}/{commits[0]['folder']}")
+        deltas = [c["folder"] for c in commits[1:]]
+        if not deltas:
+            return base
+        changes = self.spark.read.schema(TABLE_SCHEMA).parquet(*[f"{self.path}/{d}" for d in deltas])
+        return merge_changes(base, changes.drop(KEY))
+
+    def deltas_since_snapshot(self) -> int:
+        return max(len(self._current_commits()) - 1, 0)
 
     def prefix_scan(self, prefix: str) -> DataFrame:
         """Current rows whose row key starts with ``prefix`` (case-sensitive); the predicate
         reaches the Parquet reader as a pushed ``StringStartsWith`` filter."""
         return self.read().where(F.col(KEY).startswith(prefix))
 
-    def commit(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Write ``rows`` as the next version, then record it in the commit log."""
+    def commit(self, rows: DataFrame, batch_id: int | None = None, kind: str = SNAPSHOT) -> None:
+        """Write ``rows`` as the next version (a full snapshot, or a delta of changed rows),
+        then record it in the commit log."""
         last = self.latest()
         version = (last["version"] + 1) if last is not None else 1
         folder = f"v{version:08d}-{uuid.uuid4().hex}"
@@ -104,7 +133,7 @@ class KeyedTable:
         ordered.repartitionByRange(KEY).sortWithinPartitions(KEY).write.mode("errorifexists").parquet(
             f"{self.path}/{folder}"
         )
-        entry = [(version, folder, batch_id, None, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+        entry = [(version, folder, batch_id, None, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), kind)]
         log_row = self.spark.createDataFrame(entry, COMMIT_SCHEMA)
         log_row.coalesce(1).write.mode("append").parquet(self._log)
         self._known = log_row.collect()
@@ -153,11 +182,19 @@ def merge_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
     return tagged.groupBy(KEY).agg(winner.alias("w")).select(KEY, "w.*")
 
 
-def upsert_changes(table: KeyedTable, changes: DataFrame, batch_id: int | None = None) -> bool:
-    """Apply a batch of changes as one new version. A batch id already in the commit log is
-    skipped, so replaying a batch after a restart applies it once. Returns whether a new
-    version was written."""
+def upsert_changes(table: KeyedTable, changes: DataFrame, batch_id: int | None = None,
+                   as_delta: bool = False, compact_every: int = 20) -> bool:
+    """Apply a batch of changes atomically. By default the batch writes a new full snapshot;
+    with ``as_delta`` it writes only its latest change per movie, and every ``compact_every``
+    deltas are folded into a fresh snapshot, so a stream of small batches costs O(batch)
+    rather than O(table) each. A batch id already in the commit log is skipped, so replaying a
+    batch after a restart applies it once. Returns whether anything was written."""
     if batch_id is not None and table.has_batch(batch_id):
         return False
-    table.commit(merge_changes(table.read(), changes), batch_id)
+    if not as_delta:
+        table.commit(merge_changes(table.read(), changes), batch_id)
+        return True
+    table.commit(latest_changes(changes), batch_id, kind=DELTA)
+    if table.deltas_since_snapshot() >= compact_every:
+        table.commit(table.read())
     return True

@@ -279,12 +279,13 @@ def read_word_count(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_upsert_title_changes(spark: SparkSession, source_dir: str, table: keyed.KeyedTable, checkpoint: str,
-                             max_files: int | None = None) -> None:
-    """Apply title changes to the keyed table as they arrive, one new table version per
-    batch; a batch already recorded in the table's commit log is not applied again."""
+                             max_files: int | None = None, compact_every: int = 20) -> None:
+    """Apply title changes to the keyed table as they arrive: each batch commits its latest
+    change per movie as one atomic delta, folded into a new snapshot every ``compact_every``
+    deltas; a batch already recorded in the table's commit log is not applied again."""
     changes = stream_table(spark, source_dir, "title_changes", max_files)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        keyed.upsert_changes(table, df, batch_id)
+        keyed.upsert_changes(table, df, batch_id, as_delta=True, compact_every=compact_every)
 
     run_available(changes, checkpoint, on_batch, output_mode="append")

@@ -77,3 +77,27 @@ def test_versions_are_sorted_and_prefix_is_pushed(spark, tmp_path):
     assert keys == sorted(keys)
     plan = table.prefix_scan("movie1")._jdf.queryExecution().executedPlan().toString()
     assert "StringStartsWith(row_key,movie1)" in plan
+
+
+def test_deltas_merge_like_snapshots(spark, tmp_path):
+    # Invented titles and three change batches, applied as deltas with compaction after two.
+    base = _titles(spark, [(1, 1999, "A"), (2, 2000, "B"), (3, 2001, "C")])
+    t = dt.datetime(2006, 1, 2)
+    batches = [
+        _changes(spark, [(2, 2002, "B2", t), (9, None, "Nine", t)]),
+        _changes(spark, [(2, 1990, "Old B", t - dt.timedelta(days=5)), (3, 2003, "C2", t)]),
+        _changes(spark, [(1, 1998, "A2", t + dt.timedelta(days=1)), (9, 2005, "Nine2", t + dt.timedelta(days=2))]),
+    ]
+    delta_table = keyed.KeyedTable(spark, str(tmp_path / "d"))
+    snap_table = keyed.KeyedTable(spark, str(tmp_path / "s"))
+    keyed.load_titles(delta_table, base)
+    keyed.load_titles(snap_table, base)
+    for i, b in enumerate(batches):
+        keyed.upsert_changes(delta_table, b, batch_id=i, as_delta=True, compact_every=2)
+        keyed.upsert_changes(snap_table, b, batch_id=i)
+    assert not keyed.upsert_changes(delta_table, batches[0], batch_id=0, as_delta=True)
+    assert sorted(rows_of(delta_table.read())) == sorted(rows_of(snap_table.read()))
+    assert delta_table.deltas_since_snapshot() == 1
+    assert sorted(r.row_key for r in delta_table.prefix_scan("movie9").collect()) == ["movie9"]
+    got = {r.row_key: r.title for r in delta_table.read().collect()}
+    assert got == {"movie1": "A2", "movie2": "B2", "movie3": "C2", "movie9": "Nine2"}
