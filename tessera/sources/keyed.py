@@ -62,6 +62,7 @@ class KeyedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self._known: list | None = None
+        self._current: list | None = None
 
     @property
     def _log(self) -> str:
@@ -84,7 +85,9 @@ class KeyedTable:
 
     def _current_commits(self) -> list:
         """The newest snapshot commit and the delta commits after it (at most the compaction
-        interval), oldest first."""
+        interval), oldest first. Kept per handle and refreshed by its own commits."""
+        if self._current is not None:
+            return self._current
         log = self._log_frame()
         if log is None:
             return []
@@ -92,7 +95,8 @@ class KeyedTable:
         snap = log.where(kind == SNAPSHOT).agg(F.max("version")).collect()[0][0]
         if snap is None:
             return []
-        return log.where(F.col("version") >= snap).orderBy("version").collect()
+        self._current = log.where(F.col("version") >= snap).orderBy("version").collect()
+        return self._current
 
     def exists(self) -> bool:
         return self.latest() is not None
@@ -137,6 +141,7 @@ class KeyedTable:
         log_row = self.spark.createDataFrame(entry, COMMIT_SCHEMA)
         log_row.coalesce(1).write.mode("append").parquet(self._log)
         self._known = log_row.collect()
+        self._current = None
 
 
 def keyed_rows(titles: DataFrame) -> DataFrame:
