@@ -52,3 +52,13 @@ def test_broadcast_strategy_broadcasts_titles(spark, tables_dir):
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
     text = plan_text(ratings.movie_year_avg_shuffle(spark, tables_dir))
     assert "SortMergeJoin" in text
+
+
+def test_kmeans_round_joins_broadcast_centroids(spark, tables_dir):
+    from tessera.operators import kmeans as km
+    from tessera.plans import kmeans as plans
+
+    points = plans.load_points(spark, tables_dir)
+    text = plan_text(km.cluster_sums(points, plans.load_seed_sets(spark, tables_dir)))
+    assert "BroadcastHashJoin" in text
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
