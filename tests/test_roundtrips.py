@@ -84,3 +84,21 @@ def test_title_parsing_matches_rule(spark, lines):
     got = {r.movie_id: (r.release_year, r.title)
            for r in parse_title_lines(spark.createDataFrame([(x,) for x in lines], "line string")).collect()}
     assert got == _expected_titles(lines)
+
+
+# Invented text over letters, punctuation and every separator-like character, including the
+# vertical tab and no-break space that must stay inside tokens.
+text_line = st.text(alphabet=st.sampled_from(["m", "M", "n", "o", "p", "Q", "x", ",", "(", " ", "\t", "\n", "\r", "\f", "\x0b", "\xa0"]), max_size=20)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(text_line, min_size=1, max_size=20))
+def test_word_count_matches_split_rule(spark, values):
+    import re
+    from collections import Counter
+
+    from tessera.operators.words import word_count
+
+    expected = Counter(t for v in values for t in re.split(r"[ \t\n\r\f]+", v) if t and t[0] in "mnopqMNOPQ")
+    got = {r.word: r.n for r in word_count(spark.createDataFrame([(v,) for v in values], "value string")).collect()}
+    assert got == dict(expected)
