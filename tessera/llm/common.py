@@ -38,6 +38,16 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+#: Tables with at most so many rows of a few numbers each are sent to every task.
+SMALL = 500_000
+
+
+def small(rows: DataFrame, most: int = SMALL) -> DataFrame:
+    """``rows`` to be broadcast if there are at most ``most`` of them, for rows of a few numbers;
+    larger tables are left to a shuffled join."""
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
 def in_fold(doc_id: Column, folds: int) -> Column:
     """True for the documents whose id falls in fold 0: the ones held out from learning."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == 0, F.lit(False))

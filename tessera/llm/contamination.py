@@ -12,24 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import lower_ascii, read_columns, stored
+from tessera.llm.common import SMALL, lower_ascii, read_columns, small, stored
 
 WINDOW = 10
 BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Tables with at most so many rows of a few numbers each are sent to every task.
-SMALL = 500_000
-
 
 def words_of(text: Column) -> Column:
     """Words of ASCII letters, digits and any other characters; A to Z in lower case."""
     return F.array_remove(F.split(lower_ascii(F.coalesce(text, F.lit(""))), BREAKS), "")
 
 
-def small(rows: DataFrame) -> DataFrame:
-    """``rows`` to be broadcast if there are at most SMALL of them; only for rows of numbers."""
-    return F.broadcast(rows) if rows.count() <= SMALL else rows
-
-
 def window_length(words: str) -> Column:
     return F.least(F.size(words), F.lit(WINDOW))
 
@@ -58,7 +50,7 @@ def rarest_terms(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     places = items.select("item", "words", F.posexplode("words").alias("offset", "word")).select(
         "item", (F.size("words") - window_length("words")).alias("last"), window_length("words").alias("length"), "offset", F.xxhash64("word").alias("term"))
-    terms = small(stored(places.select("term").distinct(), "terms"))
+    terms = small(stored(places.select("term").distinct(), "terms"), SMALL)
     counts = term_positions(docs).join(terms, "term").groupBy("term").agg(F.count("*").alias("n"))
     ranked = places.join(counts, "term", "left").withColumn("rank", F.struct(F.coalesce("n", F.lit(0)).alias("n"), "offset"))
     windows = ranked.select("item", "rank", F.explode(F.sequence(
@@ -73,7 +65,7 @@ def build_index(docs: DataFrame, items: DataFrame, rarest: DataFrame) -> DataFra
     the word position at which the item would begin in the document."""
     chosen = rarest.select("item", F.explode(F.array("first", "second")).alias("offset")).distinct()
     terms = items.select("item", F.posexplode("words").alias("offset", "word")).select("item", "offset", F.xxhash64("word").alias("term"))
-    wanted = small(stored(terms.join(chosen, ["item", "offset"]), "wanted-terms"))
+    wanted = small(stored(terms.join(chosen, ["item", "offset"]), "wanted-terms"), SMALL)
     return stored(term_positions(docs).join(wanted, "term").select(
         "item", "offset", "key", (F.col("position") - F.col("offset")).alias("start")), "postings")
 

@@ -6,7 +6,8 @@ differ in at most d blocks, and for a Jaccard similarity of 0.75 d is at most a
 set. So among any d + 1 non-empty blocks of one set at least one is equal in the other, and
 texts are joined on so many of their blocks, within bands of set sizes. Blocks that few texts
 have come first, by a common order, which keeps passages found everywhere out of the join.
-Candidate pairs are then verified on the full sets: no link is missed and none is made up.
+Candidate pairs are dropped if parity sketches of 1024 bits, and then of 8192 bits, differ in more
+bits than similar sets can, and what is left is verified on the full sets: no link is missed and none is made up.
 
 Equal sets are one node. Groups of many similar texts are not compared pair by pair: each round
 compares the members of a block with one pivot, and what is already connected is left out.
@@ -20,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read_columns, stored
+from tessera.llm.common import read_columns, small, stored
 from tessera.llm.components import components
 
 WORDS = 5
@@ -28,6 +29,10 @@ WORDS = 5
 BANDS = ((64, 1 << 20), (1024, 1024), (1 << 14, 1 << 14), (1 << 19, 1 << 19), (1 << 62, 1 << 24))
 #: Counters by which blocks are ordered from rare to common.
 COUNTERS = 1 << 15
+#: 64-bit words of the short sketch that each text carries.
+SHORT = [f"s{k}" for k in range(16)]
+#: 64-bit words of the longer sketch that candidates are compared by before their sets.
+LONG = 128
 MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
@@ -73,6 +78,12 @@ def blocks(own: np.ndarray, count: int) -> np.ndarray:
     return mixed(np.bitwise_xor.reduceat(mixed(own[order]), first) ^ mixed(place[first] * np.uint64(31) + np.uint64(count)))
 
 
+def parities(own: np.ndarray, words: int) -> np.ndarray:
+    """One bit for each residue of the hashes: is the number of shingles with it odd?"""
+    odd = np.bincount((own % np.uint64(64 * words)).astype(np.int64), minlength=64 * words) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def serving(n: int) -> list[int]:
     """The sketches a set of n shingles takes part in: its own band's, and the next one's if a
     similar set may be that large."""
@@ -80,22 +91,26 @@ def serving(n: int) -> list[int]:
     return [BANDS[k][1]] + ([BANDS[k + 1][1]] if 4 * n >= 3 * BANDS[k][0] else [])
 
 
+DESCRIBED = ["doc_id", "n_shingles", "key", *SHORT, "counts"]
+
+
 def describe(batches):
     """Per document its set's size and key; at the end of a task, its counts of blocks."""
     hashes, counts = WordHashes(), np.zeros(COUNTERS, np.int64)
     for batch in batches:
-        sizes, keys = [], []
+        sizes, keys, bits = [], [], []
         for at in range(0, len(batch), 500):
             for text in batch["text"].slice(at, 500).to_pylist():
                 own = shingles(text, hashes)
                 sizes.append(len(own))
                 keys.append(set_key(own))
+                bits.append(parities(own, len(SHORT)))
                 if len(own):
                     counts += np.bincount((blocks(own, serving(len(own))[0]) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        bits = np.array(bits, np.int64).reshape(-1, len(SHORT))
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-                                          pa.nulls(len(batch), pa.list_(pa.int64()))], ["doc_id", "n_shingles", "key", "counts"])
-    yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()),
-                                      pa.array([counts], pa.list_(pa.int64()))], ["doc_id", "n_shingles", "key", "counts"])
+                                          *(pa.array(b.copy()) for b in bits.T), pa.nulls(len(batch), pa.list_(pa.int64()))], DESCRIBED)
+    yield pa.RecordBatch.from_arrays([*[pa.nulls(1, pa.int64())] * (len(DESCRIBED) - 1), pa.array([counts], pa.list_(pa.int64()))], DESCRIBED)
 
 
 def rarest_blocks(counts):
@@ -125,7 +140,8 @@ def sets_of(batches):
         for at in range(0, len(batch), 200):
             own = [shingles(t, hashes) for t in batch["text"].slice(at, 200).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array([set_key(x) for x in own], pa.int64()),
-                                              pa.array([x.view(np.int64) for x in own], pa.list_(pa.int64()))], ["key", "shingles"])
+                                              pa.array([parities(x, LONG) for x in own], pa.list_(pa.int64())),
+                                              pa.array([x.view(np.int64) for x in own], pa.list_(pa.int64()))], ["key", "bits", "shingles"])
 
 
 #: Open pairs are compared at once when there are at most so many for each member of a block, or
@@ -133,7 +149,7 @@ def sets_of(batches):
 PAIRS_PER_MEMBER = 4
 
 
-def similar_links(docs: DataFrame, described: DataFrame) -> DataFrame:
+def similar_links(docs: DataFrame, described: DataFrame, classes: DataFrame) -> DataFrame:
     """Edges (a, b) between set keys that connect all texts with a similarity of 0.75 or more.
 
     Not every link is listed, but each linked pair is connected through listed ones.
@@ -147,17 +163,25 @@ def similar_links(docs: DataFrame, described: DataFrame) -> DataFrame:
                .withColumns({"low": F.min("key").over(group), "high": F.max("key").over(group)}).where("low <> high"))
     members = stored(members.select("block", "key", "n").distinct(), "blocks")
 
-    nodes = stored(members.select("key").distinct(), "nodes")
-    first = described.join(nodes, "key", "left_semi").groupBy("key").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
-    texts = docs.select("doc_id", "text").join(first.withColumnRenamed("doc_id", "wanted"), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
-    sets = stored(texts.select("text").mapInArrow(sets_of, "key long, shingles array<long>")
-                  .where("key is not null").dropDuplicates(["key"]), "sets")
-
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        sides = [classes.select(F.col("key").alias(k), F.col("doc_id").alias(f"id_{k}"), F.struct("n_shingles", *SHORT).alias(f"own_{k}")) for k in "ab"]
+        bits = sum(F.bit_count(F.col(f"own_a.{c}").bitwiseXOR(F.col(f"own_b.{c}"))) for c in SHORT)
+        pairs = pairs.join(sides[0], "a").join(sides[1], "b")
+        pairs = stored(pairs.where(7 * bits <= F.col("own_a.n_shingles") + F.col("own_b.n_shingles")).select(
+            "a", "b", "id_a", "id_b", (F.col("own_a.n_shingles") + F.col("own_b.n_shingles")).alias("sizes")), "pairs")
+        wanted = stored(pairs.select(F.explode(F.array("id_a", "id_b")).alias("wanted")).distinct(), "wanted")
+        texts = docs.select("doc_id", "text").join(small(wanted), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
+        sets = stored(texts.select("text").mapInArrow(sets_of, "key long, bits array<long>, shingles array<long>")
+                      .where("key is not null"), "sets")
+        both = pairs.join(sets.select(F.col("key").alias("a"), F.col("bits").alias("x")), "a").join(
+            sets.select(F.col("key").alias("b"), F.col("bits").alias("y")), "b")
+        differ = F.aggregate(F.zip_with("x", "y", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, k: n + k)
+        pairs = stored(both.where(7 * differ <= F.col("sizes")).select("a", "b").distinct(), "close-pairs")
+        sets = sets.select("key", "shingles")
         both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
         shared = F.size(F.array_intersect("x", "y"))
-        return both.where(100 * shared >= 75 * (F.size("x") + F.size("y") - shared)).select("a", "b")
+        return both.where(100 * shared >= 75 * (F.size("x") + F.size("y") - shared)).select("a", "b").distinct()
 
     near = "4 * least(p.n, m.n) >= 3 * greatest(p.n, m.n)"
     links, part = None, members.withColumn("part", F.col("key"))
@@ -198,10 +222,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     equal texts are linked; a missing doc_id is never the smallest unless all are missing.
     """
     docs = docs.select("doc_id", "text")
-    described = stored(docs.mapInArrow(describe, "doc_id long, n_shingles long, key long, counts array<long>"), "documents")
-    labels = components(similar_links(docs, described))
-    rows = described.where("n_shingles is not null").drop("counts")
-    first = rows.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    described = stored(docs.mapInArrow(describe, ", ".join(f"{c} long" for c in DESCRIBED[:-1]) + ", counts array<long>"), "documents")
+    rows = described.where("n_shingles is not null").select("doc_id", "n_shingles", "key")
+    first = stored(described.where("key is not null").groupBy("key").agg(
+        F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n_shingles", *SHORT))), "sets-by-key")
+    labels = components(similar_links(docs, described, first))
     first = stored(first.join(labels, first["key"] == labels["node"], "left").select("key", "doc_id", F.coalesce("component", "key").alias("component")), "classes")
     least = stored(first.groupBy("component").agg(F.min("doc_id").alias("component_id")), "least")
     classes = stored(first.join(least, "component").select("key", "component_id"), "components")
