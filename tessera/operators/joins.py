@@ -3,8 +3,8 @@
 ``auto``      leave the choice to adaptive execution, which broadcasts the lookup side only
               when its measured size is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``
               and otherwise shuffles both sides, splitting skewed partitions.
-``broadcast`` copy the lookup side to every task, after checking its row count against
-              ``max_broadcast_rows``; above that bound it falls back to a shuffle join.
+``broadcast`` copy the lookup side to every task, after checking its rows and the length of its
+              texts against ``max_rows`` and ``max_bytes``; above either it shuffles instead.
 ``shuffle``   hash-partition both sides on the key (sort-merge join).
 """
 
@@ -17,12 +17,18 @@ from pyspark.sql import functions as F
 
 STRATEGIES = ("auto", "broadcast", "shuffle")
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
-
-
-def checked_broadcast(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame | None:
-    """``small`` marked for broadcast when it has at most ``max_rows`` rows, else None."""
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else None
+MAX_BROADCAST_BYTES = 256 << 20
+
+
+def checked_broadcast(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                      max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame | None:
+    """``small`` marked for broadcast when it has at most ``max_rows`` rows and its columns, texts
+    included, take at most ``max_bytes``; else None. Both are summed where the rows are."""
+    size = F.lit(16)
+    for name, kind in small.dtypes:
+        size = size + (F.coalesce(F.octet_length(name), F.lit(0)) if kind == "string" else F.lit(8))
+    n, total = small.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    return F.broadcast(small) if n <= max_rows and total <= max_bytes else None
 
 
 def lookup_join(

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tessera.operators import connections as ops
 from tessera.operators.ratings import approx_quantiles
 from tessera.sources.flights import flight_line_rejects as _rejects
-from tessera.sources.flights import load_flights
+from tessera.sources.flights import load_flights, short_flight_lines
+from tessera.session import write_aside
 from tessera.sources.tables import read_table
 
 ORIGIN, DEST = "ORD", "JFK"
@@ -27,6 +28,12 @@ def flight_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _rejects(read_table(spark, tables_dir, "flight_lines"))
 
 
+def flight_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Malformed flight lines with their source file, to be repaired and loaded again; they are
+    written as a table, which is returned."""
+    return write_aside(short_flight_lines(read_table(spark, tables_dir, "flight_lines")), "flight-line-quarantine")
+
+
 def flights_in_window(spark: SparkSession, tables_dir: str, start: str = START, end: str = END) -> DataFrame:
     """Parsed flights dated within an inclusive range of calendar months."""
     return ops.flights_in_window(load_flights(spark, tables_dir), start, end)

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators import ratings as ops
-from tessera.session import fresh_dir
+from tessera.session import fresh_dir, write_aside
 from tessera.sources.ratings import clean_ratings as _clean
 from tessera.sources.ratings import load_valid_ratings
 from tessera.sources.ratings import rating_rejects as _rejects
 from tessera.sources.ratings import valid_rows
 from tessera.sources.tables import read_table
-from tessera.sources.titles import load_titles
+from tessera.sources.titles import load_titles, rejected_title_lines
 from tessera.sources.titles import parse_title_lines as _parse_titles
 from tessera.sources.tsv import scan_tsv, sink_tsv
 
@@ -32,6 +33,19 @@ def parse_title_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _parse_titles(read_table(spark, tables_dir, "title_lines"))
 
 
+def title_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected lines of the title file, as read, and how often each occurs; they are written as
+    a table, which is returned."""
+    rejected = rejected_title_lines(read_table(spark, tables_dir, "title_lines"))
+    return write_aside(rejected.groupBy("line").count().withColumnRenamed("count", "n_lines"), "title-line-quarantine")
+
+
+def rating_histogram_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many valid ratings of one to five stars each movie has."""
+    stars = [F.count_if(F.col("rating") == k).alias(f"stars_{k}") for k in range(1, 6)]
+    return load_valid_ratings(spark, tables_dir).groupBy("movie_id").agg(*stars)
+
+
 def movie_year_avg(spark: SparkSession, tables_dir: str, strategy: str = "auto") -> DataFrame:
     """Mean rating per titled movie and rating year (the flagship job)."""
     return ops.movie_year_avg(load_valid_ratings(spark, tables_dir), load_titles(spark, tables_dir), strategy)

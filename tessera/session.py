@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time, adaptive execution with skew splitting, and
 # stream state kept in RocksDB (off-heap, spills to local disk) since the redelivery merge of
@@ -49,3 +49,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for one run of a job."""
     return f"{checkpoint_root(spark)}/tessera/{name}-{uuid.uuid4().hex}"
+
+
+def write_aside(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` as a Parquet table under the shared folder and return that table."""
+    path = fresh_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

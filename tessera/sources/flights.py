@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tessera.sources.tables import read_table
 
 # One CSV field per match, each preceded by a comma (one is put before the line): quoted
-# with doubled quotes, quoted and unterminated up to the end of the line, or plain.
-FIELD_PATTERN = ',("(?:[^"]|"")*"|"(?:[^"]|"")*$|[^,]*)'
+# with doubled quotes and unterminated only at the end of the line, or plain. The possessive
+# repetitions need no stack, however long a field is.
+FIELD_PATTERN = ',(?:"(?:[^"]|"")*+(?:"|$)|[^,]*+)'
 MIN_FIELDS = 44
 
 POSITIONS = {
@@ -113,6 +114,13 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
     return typed.distinct().select(*FLIGHT_COLUMNS)
 
 
+def short_flight_lines(lines: DataFrame) -> DataFrame:
+    """The lines with too few fields, as read, and how often each occurs in its source file."""
+    counted = lines.groupBy("source_file", "line").agg(F.count(F.lit(1)).alias("n_lines"))
+    reason = line_reason(F.col("line"), F.col("n_fields"), F.col("f"))
+    return split_lines(counted).where(reason == "short").select("source_file", "line", "n_lines")
+
+
 def flight_line_rejects(lines: DataFrame) -> DataFrame:
     """Lines refused or merged per (source_file, reason): empty, short, header, and
     'duplicate' for each further copy of an accepted line in the same file."""

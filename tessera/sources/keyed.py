@@ -6,11 +6,11 @@ the table writes a complete new version to its own folder, stored ordered by row
 partitioned, sorted within files, so a key-prefix scan skips row groups), and only then
 appends one row to the table's commit log. Readers take the newest committed version, so
 they never see a half-written one; an interrupted write leaves an unreferenced folder and a
-rerun simply commits a fresh version. Batches applied by a stream record their batch id in
-the log, so a replayed batch is recognised and skipped.
+rerun simply commits a fresh version. Batches applied by a stream record the stream's name and
+their batch id in the log, so a replayed batch is recognised and skipped.
 
 Layout under the table path:
-    _commits/            commit log: version, folder, batch_id, n_rows, committed_at, kind
+    _commits/            commit log: version, folder, batch_id, n_rows, committed_at, kind, stream
     v<version>-<uuid>/   a complete snapshot, or (kind 'delta') one batch's latest changes
 
 A stream may commit deltas instead of snapshots; readers merge the newest snapshot with the
@@ -46,6 +46,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("n_rows", T.LongType()),
     T.StructField("committed_at", T.TimestampType()),
     T.StructField("kind", T.StringType()),
+    T.StructField("stream", T.StringType()),
 ])
 
 SNAPSHOT, DELTA = "snapshot", "delta"
@@ -101,10 +102,11 @@ class KeyedTable:
     def exists(self) -> bool:
         return self.latest() is not None
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a stream batch with this id has already been committed."""
+    def has_batch(self, batch_id: int, stream: str | None = None) -> bool:
+        """Whether this batch of the stream has already been committed."""
         log = self._log_frame()
-        return log is not None and not log.where(F.col("batch_id") == batch_id).limit(1).isEmpty()
+        return log is not None and not log.where(
+            (F.col("batch_id") == batch_id) & F.col("stream").eqNullSafe(F.lit(stream))).limit(1).isEmpty()
 
     def read(self) -> DataFrame:
         """The current table: the newest snapshot merged with the change deltas committed
@@ -127,7 +129,8 @@ class KeyedTable:
         reaches the Parquet reader as a pushed ``StringStartsWith`` filter."""
         return self.read().where(F.col(KEY).startswith(prefix))
 
-    def commit(self, rows: DataFrame, batch_id: int | None = None, kind: str = SNAPSHOT) -> None:
+    def commit(self, rows: DataFrame, batch_id: int | None = None, kind: str = SNAPSHOT,
+               stream: str | None = None) -> None:
         """Write ``rows`` as the next version (a full snapshot, or a delta of changed rows),
         then record it in the commit log."""
         last = self.latest()
@@ -137,7 +140,7 @@ class KeyedTable:
         ordered.repartitionByRange(KEY).sortWithinPartitions(KEY).write.mode("errorifexists").parquet(
             f"{self.path}/{folder}"
         )
-        entry = [(version, folder, batch_id, None, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), kind)]
+        entry = [(version, folder, batch_id, None, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), kind, stream)]
         log_row = self.spark.createDataFrame(entry, COMMIT_SCHEMA)
         log_row.coalesce(1).write.mode("append").parquet(self._log)
         self._known = log_row.collect()
@@ -171,10 +174,17 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     )
 
 
+def replace_changed(current: DataFrame, changes: DataFrame) -> DataFrame:
+    """The table after a batch of ``changes``: the latest change per movie replaces the stored
+    row, whatever change that came from, and movies not yet in the table are added."""
+    latest = latest_changes(changes)
+    return current.join(latest.select(KEY), KEY, "left_anti").unionByName(latest)
+
+
 def merge_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """The table after applying ``changes``: for every key the row with the latest
-    changed_at wins (rows never changed count as oldest; on a tie the stored row stays),
-    and movies not yet in the table are added."""
+    """The table after streamed ``changes``, which may arrive in any order: for every key the row
+    with the latest changed_at wins (rows never changed count as oldest; on a tie the stored
+    row stays), and movies not yet in the table are added."""
     tagged = current.select(*TABLE_SCHEMA.names, F.lit(0).alias("_src")).unionByName(
         latest_changes(changes).select(*TABLE_SCHEMA.names, F.lit(1).alias("_src"))
     )
@@ -188,18 +198,22 @@ def merge_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def upsert_changes(table: KeyedTable, changes: DataFrame, batch_id: int | None = None,
-                   as_delta: bool = False, compact_every: int = 20) -> bool:
-    """Apply a batch of changes atomically. By default the batch writes a new full snapshot;
-    with ``as_delta`` it writes only its latest change per movie, and every ``compact_every``
-    deltas are folded into a fresh snapshot, so a stream of small batches costs O(batch)
-    rather than O(table) each. A batch id already in the commit log is skipped, so replaying a
-    batch after a restart applies it once. Returns whether anything was written."""
-    if batch_id is not None and table.has_batch(batch_id):
+                   as_delta: bool = False, compact_every: int = 20, stream: str | None = None) -> bool:
+    """Apply a batch of changes atomically. A batch job's changes win over those of earlier
+    batches; a ``stream``'s may arrive in any order, so there the latest changed_at wins.
+
+    By default the batch writes a new full snapshot. With ``as_delta``, for streams, it writes
+    only its latest change per movie, and every ``compact_every`` deltas are folded into a fresh
+    snapshot, so a small batch costs O(batch) rather than O(table). A batch id of the same
+    stream already in the commit log is skipped, so replaying a batch after a restart applies it
+    once. Returns whether anything was written."""
+    if batch_id is not None and table.has_batch(batch_id, stream):
         return False
     if not as_delta:
-        table.commit(merge_changes(table.read(), changes), batch_id)
+        merge = replace_changed if stream is None else merge_changes
+        table.commit(merge(table.read(), changes), batch_id, stream=stream)
         return True
-    table.commit(latest_changes(changes), batch_id, kind=DELTA)
+    table.commit(latest_changes(changes), batch_id, kind=DELTA, stream=stream)
     if table.deltas_since_snapshot() >= compact_every:
         table.commit(table.read())
     return True

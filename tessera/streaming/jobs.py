@@ -145,7 +145,9 @@ FIRST_SCHEMA = T.StructType([
 
 
 def _late(first_arrived: F.Column, day: F.Column) -> F.Column:
-    return first_arrived > (day.cast("timestamp") + F.expr(f"INTERVAL {LATE_AFTER.days} DAYS"))
+    """Did the rating arrive more than LATE_AFTER past 00:00 UTC of its day, in any session zone?"""
+    midnight = F.unix_date(day).cast("long") * 86_400_000_000
+    return F.unix_micros(first_arrived) > midnight + LATE_AFTER.days * 86_400_000_000
 
 
 def run_daily_ratings_late_cut(spark: SparkSession, source_dir: str, out_dir: str, max_files: int | None = None) -> None:
@@ -282,10 +284,11 @@ def run_upsert_title_changes(spark: SparkSession, source_dir: str, table: keyed.
                              max_files: int | None = None, compact_every: int = 20) -> None:
     """Apply title changes to the keyed table as they arrive: each batch commits its latest
     change per movie as one atomic delta, folded into a new snapshot every ``compact_every``
-    deltas; a batch already recorded in the table's commit log is not applied again."""
+    deltas; a batch of this stream already recorded in the table's commit log is not applied
+    again. The checkpoint names the stream: another one counts its batches separately."""
     changes = stream_table(spark, source_dir, "title_changes", max_files)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        keyed.upsert_changes(table, df, batch_id, as_delta=True, compact_every=compact_every)
+        keyed.upsert_changes(table, df, batch_id, as_delta=True, compact_every=compact_every, stream=checkpoint)
 
     run_available(changes, checkpoint, on_batch, output_mode="append")

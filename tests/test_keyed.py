@@ -57,7 +57,20 @@ def test_fixture_upsert_and_prefix(spark, tmp_path):
     assert sorted(rows_of(table.read())) == before
     stale = _changes(spark, [(2, 1900, "Stale", t1 - dt.timedelta(days=30))])
     keyed.upsert_changes(table, stale)
-    assert {r.row_key: r.title for r in table.read().collect()}["movie2"] == "New Lights"
+    # A later batch wins, whatever the times of its changes.
+    assert {r.row_key: r.title for r in table.read().collect()}["movie2"] == "Stale"
+
+
+def test_streams_count_their_batches_separately(spark, tmp_path):
+    # Invented titles and changes.
+    table = keyed.KeyedTable(spark, str(tmp_path / "t"))
+    keyed.load_titles(table, _titles(spark, [(1, 1999, "A"), (2, 2000, "B")]))
+    t1, t2 = dt.datetime(2006, 1, 2), dt.datetime(2006, 1, 3)
+    one, two = _changes(spark, [(1, 1, "from one", t2)]), _changes(spark, [(1, 2, "older", t1), (2, 2, "from two", t1)])
+    assert keyed.upsert_changes(table, one, 0, as_delta=True, stream="one")
+    assert keyed.upsert_changes(table, two, 0, as_delta=True, stream="two")
+    assert not keyed.upsert_changes(table, two, 0, as_delta=True, stream="two")
+    assert {r.row_key: r.title for r in table.read().collect()} == {"movie1": "from one", "movie2": "from two"}
 
 
 def test_reload_is_stable_and_keeps_other_rows(spark, tmp_path):
@@ -93,9 +106,9 @@ def test_deltas_merge_like_snapshots(spark, tmp_path):
     keyed.load_titles(delta_table, base)
     keyed.load_titles(snap_table, base)
     for i, b in enumerate(batches):
-        keyed.upsert_changes(delta_table, b, batch_id=i, as_delta=True, compact_every=2)
-        keyed.upsert_changes(snap_table, b, batch_id=i)
-    assert not keyed.upsert_changes(delta_table, batches[0], batch_id=0, as_delta=True)
+        keyed.upsert_changes(delta_table, b, batch_id=i, as_delta=True, compact_every=2, stream="s")
+        keyed.upsert_changes(snap_table, b, batch_id=i, stream="s")
+    assert not keyed.upsert_changes(delta_table, batches[0], batch_id=0, as_delta=True, stream="s")
     assert sorted(rows_of(delta_table.read())) == sorted(rows_of(snap_table.read()))
     assert delta_table.deltas_since_snapshot() == 1
     assert sorted(r.row_key for r in delta_table.prefix_scan("movie9").collect()) == ["movie9"]
