@@ -4,9 +4,11 @@ Two suffixes matter only if their first 200 bytes are equal, so they are sorted
 successive digits, most significant first, and a suffix that is alone in its group is dropped
 from the later passes. The first digit is a 48-byte string that each 200-byte window chooses from
 its own content (the one with the least hash), so that neighbouring windows share one and few
-have to be sent. The second is the whole stretch covered by windows that share it; equal ones
-are repeated as a whole. Only where one first digit meets different stretches, at the ends of
-copied passages, are single windows grouped by all their 200 bytes.
+have to be sent; with it goes the whole stretch of bytes under the windows that share it, and
+equal stretches are repeated as a whole. Where one digit meets different stretches, they are cut
+into blocks of 16 windows, and the next digit is the bytes that all windows of a block have in
+common. Only where that digit too meets different blocks, right beside the ends of copied
+passages, are single windows grouped by all their 200 bytes.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from tessera.llm.similar import mixed
 
 LENGTH = 200
 DIGIT = 48
+BLOCK = 16
 #: Longer texts are read in steps of this many windows.
 STEP = 1 << 20
 BASE = np.uint64(0x5851F42D4C957F2D)
@@ -48,8 +51,8 @@ def hashes(total: np.ndarray, start: np.ndarray | slice, end: np.ndarray | slice
 
 
 def stretches(text: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of windows that choose the same digit: its hash, the hash of the whole stretch, and
-    the first and last start of a window."""
+    """Runs of windows that choose the same digit: its hash, the hash of the whole stretch,
+    the first and last start of a window, and the digit's place."""
     total = sums(text)
     n, choices = len(text) - LENGTH + 1, LENGTH - DIGIT + 1
     digit = hashes(total, slice(None, -DIGIT), slice(DIGIT, None))
@@ -67,7 +70,7 @@ def stretches(text: np.ndarray) -> tuple[np.ndarray, ...]:
     last = np.append(first[1:], n) - 1
     at = place[first]
     whole = mixed(hashes(total, first, last + LENGTH) + ((at - first) * 4096 + last - first).astype(np.uint64))
-    return digit[at].view(np.int64), whole.view(np.int64), first, last
+    return digit[at].view(np.int64), whole.view(np.int64), first, last, at
 
 
 def bytes_of(text: str | None) -> np.ndarray:
@@ -81,7 +84,7 @@ def find_stretches(batches):
             for key, text in zip(some["key"].to_pylist(), some["text"].to_pylist()):
                 data = bytes_of(text)
                 for start in range(0, len(data) - LENGTH + 1, STEP):
-                    digit, whole, first, last = stretches(data[start: start + STEP + LENGTH - 1])
+                    digit, whole, first, last, _ = stretches(data[start: start + STEP + LENGTH - 1])
                     found.append((digit, whole, first + start, last + start))
                     keys.append(np.full(len(digit), key, np.int64))
             if found:
@@ -90,51 +93,77 @@ def find_stretches(batches):
                                                  ["digit", "whole", "key", "windows"])
 
 
-def single_windows(batches):
-    """Hashes of all the windows in the listed stretches of each text."""
-    for batch in batches:
-        for key, text, listed in zip(batch["key"].to_pylist(), batch["text"], batch["stretches"].to_pylist()):
-            data = bytes_of(text.as_py())
-            for packed in listed:
-                first, last = packed >> 31, packed & (1 << 31) - 1
-                total = sums(data[first: last + LENGTH])
-                own = hashes(total, slice(None, -LENGTH), slice(LENGTH, None)).view(np.int64)
-                starts = np.arange(first, last + 1)
-                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(np.full(len(own), key, np.int64)), pa.array(starts << 31 | starts)],
-                                                 ["window", "key", "windows"])
-
-
-def joined_batches(run, size: int = 200_000):
-    """Let a task send few large batches instead of many small ones."""
-    def all_of(batches):
-        held, rows = [], 0
-        for batch in run(batches):
-            held.append(batch)
-            rows += len(batch)
-            if rows >= size:
-                yield from pa.Table.from_batches(held).combine_chunks().to_batches()
-                held, rows = [], 0
-        if held:
-            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
-    return all_of
+def blocks(text: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The windows of one stretch in blocks, counted from the digit's place: the hash of what a
+    block's windows have in common, the hash of the block, its first and last window."""
+    total, found = sums(text), []
+    for first, last, at in zip(*(x.tolist() for x in stretches(text)[2:])):
+        k = np.arange((at - last) // BLOCK, (at - first) // BLOCK + 1)
+        high = at - BLOCK * k  # the last window that a whole block would have
+        low = high - BLOCK + 1
+        a, b = np.maximum(low, first), np.minimum(high, last)
+        core = mixed(hashes(total, high, low + LENGTH) + k.astype(np.uint64))
+        block = mixed(hashes(total, a, b + LENGTH) + (k * 4096 + (a - low) * 64 + b - a).astype(np.uint64))
+        found.append((core.view(np.int64), block.view(np.int64), a, b))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def windows(text: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The hash of each window, twice, and its start, twice."""
+    total = sums(text)
+    own = hashes(total, slice(None, -LENGTH), slice(LENGTH, None)).view(np.int64)
+    starts = np.arange(len(own))
+    return own, own, starts, starts
+
+
+def within(cut):
+    """Apply ``cut`` to the listed stretches of each text."""
+    def run(batches):
+        for batch in batches:
+            found, keys, size = [], [], 0
+            for k, key in enumerate(batch["key"].to_pylist()):
+                data = bytes_of(batch["text"][k].as_py())
+                for packed in batch["listed"][k].as_py():
+                    first, last = packed >> 31, packed & (1 << 31) - 1
+                    digit, whole, a, b = cut(data[first: last + LENGTH])
+                    found.append((digit, whole, (a + first) << 31 | b + first))
+                    keys.append(np.full(len(digit), key, np.int64))
+                    size += len(digit)
+                if found and (size > 100_000 or k == len(batch) - 1):
+                    digit, whole, packed = map(np.concatenate, zip(*found))
+                    yield pa.RecordBatch.from_arrays([pa.array(digit), pa.array(whole), pa.array(np.concatenate(keys)), pa.array(packed)],
+                                                     ["digit", "whole", "key", "windows"])
+                    found, keys, size = [], [], 0
+    return run
+
+
+FOUND = "digit long, whole long, key long, windows long"
+
+
+def sort_pass(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Group rows by digit and drop those that are alone.
+
+    Returns the runs of windows (key, windows) that are repeated as a whole, and one run of each
+    kind that shares its digit with other kinds, for the next pass.
+    """
+    found = stored(found, "digits")
+    digits = stored(found.groupBy("digit").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
+                    .where("n > 1").select("digit", (F.col("low") != F.col("high")).alias("mixed")), "shared-digits")
+    shared = stored(found.join(digits, "digit").select("whole", "key", "windows", "mixed"), "shared")
+    kinds = stored(shared.where("mixed").groupBy("whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "windows")).alias("one")), "kinds")
+    whole = shared.where("mixed").join(kinds.where("n > 1").select("whole"), "whole")
+    return shared.where("not mixed").select("key", "windows").union(whole.select("key", "windows")), kinds.select("one.*")
 
 
 def repeated_windows(texts: DataFrame) -> DataFrame:
     """Starts of all windows that occur more than once, as (key, windows): first and last start
     packed into one number. ``texts`` has a key that tells different rows apart, and a text."""
-    found = stored(texts.mapInArrow(find_stretches, "digit long, whole long, key long, windows long"), "stretches")
-    digits = stored(found.groupBy("digit").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
-                    .where("n > 1").select("digit", (F.col("low") != F.col("high")).alias("mixed")), "digits")
-    shared = stored(found.join(digits, "digit"), "shared")
-    same = shared.where("not mixed").select("key", "windows")
-    # Of equal stretches one stands for all; a repeated one is covered as a whole.
-    kinds = stored(shared.where("mixed").groupBy("whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "windows")).alias("one")), "kinds")
-    whole = shared.where("mixed").join(kinds.where("n > 1").select("whole"), "whole").select("key", "windows")
-    listed = kinds.groupBy("one.key").agg(F.collect_list("one.windows").alias("stretches"))
-    windows = stored(texts.join(listed, "key").dropDuplicates(["key"])
-                     .mapInArrow(joined_batches(single_windows), "window long, key long, windows long"), "windows")
-    twice = stored(windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window"), "twice")
-    return same.union(whole).union(windows.join(twice, "window").select("key", "windows"))
+    repeated, rest = sort_pass(texts.mapInArrow(find_stretches, FOUND))
+    for cut in (blocks, windows):
+        listed = rest.groupBy("key").agg(F.collect_list("windows").alias("listed"))
+        more, rest = sort_pass(texts.join(listed, "key").dropDuplicates(["key"]).mapInArrow(within(cut), FOUND))
+        repeated = repeated.union(more)
+    return repeated
 
 
 def cut_out(texts: pa.Array, windows: pa.Array) -> pa.Array:

@@ -43,5 +43,5 @@ def test_equal_rows_and_no_rows(spark):
 
 def test_runs_cover_every_window():
     data = bytes_of("".join(random.Random(3).choices("ab ", k=5000)))
-    _, _, first, last = stretches(data)
+    _, _, first, last, _ = stretches(data)
     assert first[0] == 0 and last[-1] == 4800 and (first[1:] == last[:-1] + 1).all() and len(first) < 200
