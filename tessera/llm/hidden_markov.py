@@ -89,7 +89,7 @@ def build_lexicon(counts: DataFrame, texts: int, symbols: int, frequent: int) ->
                    int(kinds[:, 1].sum()) + (texts > 0), texts)
 
 
-ENCODED = "row long, n_tokens long, n_frequent long, symbols array<int>, named_log double, class_log double, class_total double, rare array<struct<word: binary, n: int>>"
+ENCODED = "row long, n_tokens long, n_frequent long, symbols array<int>, named_log double, class_log double, class_total double, rare array<struct<word: binary, n: int>>, training boolean"
 
 
 def encode(lexicon: Lexicon):
@@ -116,8 +116,8 @@ def encode(lexicon: Lexicon):
                 columns[3] = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(columns[3])))
                 kinds = [pa.int64(), pa.int64(), pa.int64(), None, pa.float64(), pa.float64(), pa.float64(),
                          pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int32())]))]
-                yield pa.RecordBatch.from_arrays([c if k is None else pa.array(c, k) for c, k in zip(columns, kinds)],
-                                                 [x.split()[0] for x in ENCODED.split(", ")[:7]] + ["rare"])
+                yield pa.RecordBatch.from_arrays([*(c if k is None else pa.array(c, k) for c, k in zip(columns, kinds)), some["training"]],
+                                                 [x.split()[0] for x in ENCODED.split(", ")[:7]] + ["rare", "training"])
     return run
 
 
@@ -259,8 +259,8 @@ def score_texts(docs: DataFrame, training: str, text: str = "text") -> DataFrame
                     .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     lexicon = build_lexicon(counts, learned.count(), SYMBOLS, FREQUENT)
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
-    encoded = stored(rows.select("row", F.col("_text").alias("text")).mapInArrow(encode(shared), ENCODED), "symbols")
-    model = train(encoded.join(learned.select("row"), "row", "left_semi"), SYMBOLS + CLASSES + 1)
+    encoded = stored(rows.select("row", F.col("_text").alias("text"), F.col("_training").alias("training")).mapInArrow(encode(shared), ENCODED), "symbols")
+    model = train(encoded.where("training"), SYMBOLS + CLASSES + 1)
     shared_model = docs.sparkSession.sparkContext.broadcast(model)
 
     def likelihood(column: pa.Array) -> pa.Array:
