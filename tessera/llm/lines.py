@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import read_columns, stored
-from tessera.llm.similar import mixed
+from tessera.llm.hashing import mixed
 
 NOISE = 25
 GUARANTEE = 50

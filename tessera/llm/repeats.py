@@ -19,30 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import read_columns, stored
-from tessera.llm.similar import mixed
+from tessera.llm.hashing import STEP, mixed, powers, sums
 
 LENGTH = 200
 DIGIT = 48
 BLOCK = 16
-#: Longer texts are read in steps of this many windows.
-STEP = 1 << 20
-BASE = np.uint64(0x5851F42D4C957F2D)
-_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
-_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
-
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of BASE and of its inverse modulo 2**64, at least n of each."""
-    size = 1 << max(12, n.bit_length())
-    if size not in _POWERS:
-        inverse = np.uint64(pow(int(BASE), -1, 1 << 64))
-        _POWERS[size] = tuple(np.cumprod(np.concatenate([[np.uint64(1)], np.full(size - 1, b)])) for b in (BASE, inverse))
-    return _POWERS[size]
-
-
-def sums(text: np.ndarray) -> np.ndarray:
-    """Running sums from which the hash of any substring follows."""
-    return np.concatenate([[np.uint64(0)], np.cumsum(_VALUES[text] * powers(len(text))[0][: len(text)])])
 
 
 def hashes(total: np.ndarray, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:

@@ -7,7 +7,7 @@ set. So among any d + 1 non-empty blocks of one set at least one is equal in the
 texts are joined on so many of their blocks, within bands of set sizes. Blocks that few texts
 have come first, by a common order, which keeps passages found everywhere out of the join.
 Candidate pairs are dropped if parity sketches of 1024 bits, and then of 8192 bits, differ in more
-bits than similar sets can, and what is left is verified on the full sets: no link is missed and none is made up.
+bits than similar sets can, and what is left is verified on the whole texts: no link is missed and none is made up.
 
 Equal sets are one node. Groups of many similar texts are not compared pair by pair: each round
 compares the members of a block with one pivot, and what is already connected is left out.
@@ -17,78 +17,101 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.common import read_columns, small, stored
 from tessera.llm.components import components
+from tessera.llm.hashing import MIX, mixed, word_hashes
 
 WORDS = 5
-#: Blocks of a sketch, by the set sizes it serves: sizes below the first bound, and so on.
-BANDS = ((64, 1 << 20), (1024, 1024), (1 << 14, 1 << 14), (1 << 19, 1 << 19), (1 << 62, 1 << 24))
-#: Counters by which blocks are ordered from rare to common.
-COUNTERS = 1 << 15
+#: Binary digits of the number of blocks, by the set sizes it serves: sizes below the first bound, and so on.
+BANDS = ((64, 20), (1024, 10), (1 << 14, 14), (1 << 19, 19), (1 << 60, 24))
+#: Blocks are counted in 2**COUNTED counters, by which they are ordered from rare to common.
+COUNTED = 15
 #: 64-bit words of the short sketch that each text carries.
 SHORT = [f"s{k}" for k in range(16)]
-#: 64-bit words of the longer sketch that candidates are compared by before their sets.
+#: 64-bit words of the longer sketch that candidates are compared by before their texts.
 LONG = 128
-MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
-
-
-def mixed(x: np.ndarray) -> np.ndarray:
-    """Spread the bits of 64-bit integers."""
-    x = (x ^ (x >> np.uint64(30))) * MIX[0]
-    x = (x ^ (x >> np.uint64(27))) * MIX[1]
-    return x ^ (x >> np.uint64(31))
-
-
-class WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 2_000_000:
-            self.clear()
-        self[word] = h = xxhash.xxh3_64_intdigest(word)
-        return h
-
-
-def shingles(text: str | None, hashes: WordHashes) -> np.ndarray:
-    """Sorted distinct hashes of a text's shingles; A to Z count as lower case."""
-    words = text.encode("utf-8", "replace").lower().split() if text else []
-    if not words:
-        return np.empty(0, np.uint64)
-    h = np.array([hashes[w] for w in words], np.uint64)
-    n = max(1, len(h) - WORDS + 1)
-    total = np.full(n, min(len(h), WORDS), np.uint64)
-    for k in range(min(WORDS, len(h))):
-        total = mixed(total * MIX[0] + h[k: k + n])
-    return np.unique(total)
-
-
-def set_key(own: np.ndarray) -> int | None:
-    """A number that names the set; null for the empty set."""
-    return int(mixed(np.add.reduce(mixed(own + np.uint64(1))) + np.uint64(len(own))).view(np.int64)) if len(own) else None
-
-
-def blocks(own: np.ndarray, count: int) -> np.ndarray:
-    """Values of the sketch's non-empty blocks, each made to tell its place and the band."""
-    place = own % np.uint64(count)
-    order = np.argsort(place, kind="stable")
-    place = place[order]
-    first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
-    return mixed(np.bitwise_xor.reduceat(mixed(own[order]), first) ^ mixed(place[first] * np.uint64(31) + np.uint64(count)))
-
-
-def parities(own: np.ndarray, words: int) -> np.ndarray:
-    """One bit for each residue of the hashes: is the number of shingles with it odd?"""
-    odd = np.bincount((own % np.uint64(64 * words)).astype(np.int64), minlength=64 * words) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
-
-
-def serving(n: int) -> list[int]:
-    """The sketches a set of n shingles takes part in: its own band's, and the next one's if a
-    similar set may be that large."""
-    k = next(k for k, (bound, _) in enumerate(BANDS) if n < bound)
-    return [BANDS[k][1]] + ([BANDS[k + 1][1]] if 4 * n >= 3 * BANDS[k][0] else [])
+#: Texts and bytes handled at once; a longer text is handled alone.
+SLICE = 256
+SLICE_BYTES = 1 << 21
+
+
+def shingle_sets(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct hashes of each text's shingles, in a row, and where each set begins."""
+    words, at = word_hashes(texts)
+    count, place = np.diff(at), np.arange(len(words))
+    end = np.repeat(at[1:], count)
+    total = words
+    for k in range(1, WORDS):
+        after = np.concatenate([words[k:], np.zeros(min(k, len(words)), np.uint64)])
+        after[place + k >= end] = 0
+        total = total * MIX[0] + after
+    own = mixed(total)[(place + WORDS <= end) | (place == np.repeat(at[:-1], count))]
+    at = np.concatenate([[0], np.cumsum(np.where(count > 0, np.maximum(count - WORDS + 1, 1), 0))])
+    for a, b in zip(at[:-1].tolist(), at[1:].tolist()):
+        own[a:b].sort()
+    new = np.ones(len(own) + 1, bool)
+    new[1:-1] = own[1:] != own[:-1]
+    new[at] = True
+    return own[new[:-1]], np.concatenate([[0], np.cumsum(new[:-1])])[at]
+
+
+def set_keys(own: np.ndarray, at: np.ndarray) -> pa.Array:
+    """Numbers that name the sets; null for the empty set."""
+    size = np.diff(at)
+    total = np.concatenate([[np.uint64(0)], np.cumsum(mixed(own + np.uint64(1)))])
+    return pa.array(mixed(total[at[1:]] - total[at[:-1]] + size.astype(np.uint64)).view(np.int64), mask=size == 0)
+
+
+def blocks(own: np.ndarray, at: np.ndarray, digits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Values of the non-empty blocks of each set's sketch, each made to tell its place and the
+    band, and the numbers of the sets. ``digits`` has the band of each set, or 0 to leave it out."""
+    owner = np.repeat(np.arange(len(digits)), np.diff(at))
+    use = digits[owner] > 0
+    own, owner = own[use], owner[use]
+    if not len(own):
+        return own, owner
+    band = digits[owner].astype(np.uint64)
+    place = own >> (np.uint64(64) - band)  # the hashes are sorted, so blocks are runs
+    first = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (owner[1:] != owner[:-1])]))
+    return mixed(np.bitwise_xor.reduceat(mixed(own), first) ^ mixed(place[first] * np.uint64(31) + band[first])), owner[first]
+
+
+def parities(own: np.ndarray, at: np.ndarray, words: int) -> np.ndarray:
+    """A row of bits for each set, one for each residue of the hashes: is the number of shingles
+    with it odd?"""
+    bits, sets = 64 * words, len(at) - 1
+    place = np.repeat(np.arange(sets) * bits, np.diff(at)) + (own % np.uint64(bits)).astype(np.int64)
+    odd = np.bincount(place, minlength=bits * sets) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(sets, words)
+
+
+def serving(size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bands of sets of these sizes: their own, and the next if a similar set may be that
+    large (else 0). Sets of one or two shingles are only similar to equal ones and have none."""
+    bounds, digits = np.array(BANDS).T
+    k = np.searchsorted(bounds, size, side="right")
+    own = np.where(size > 2, digits[k], 0)
+    return own, np.where((own > 0) & (4 * size >= 3 * bounds[k]), np.append(digits, 0)[k + 1], 0)
+
+
+def steps(texts: pa.StringArray):
+    """Start and length of runs of texts that are handled at once."""
+    size, at = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64), 0
+    while at < len(texts):
+        most = (size[at - 1] if at else 0) + SLICE_BYTES
+        to = max(at + 1, min(at + SLICE, int(np.searchsorted(size, most, side="right"))))
+        yield at, to - at
+        at = to
+
+
+def slices(batches):
+    for batch in batches:
+        for at, n in steps(batch["text"]):
+            yield batch.slice(at, n)
 
 
 DESCRIBED = ["doc_id", "n_shingles", "key", *SHORT, "counts"]
@@ -96,52 +119,56 @@ DESCRIBED = ["doc_id", "n_shingles", "key", *SHORT, "counts"]
 
 def describe(batches):
     """Per document its set's size and key; at the end of a task, its counts of blocks."""
-    hashes, counts = WordHashes(), np.zeros(COUNTERS, np.int64)
-    for batch in batches:
-        sizes, keys, bits = [], [], []
-        for at in range(0, len(batch), 500):
-            for text in batch["text"].slice(at, 500).to_pylist():
-                own = shingles(text, hashes)
-                sizes.append(len(own))
-                keys.append(set_key(own))
-                bits.append(parities(own, len(SHORT)))
-                if len(own):
-                    counts += np.bincount((blocks(own, serving(len(own))[0]) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        bits = np.array(bits, np.int64).reshape(-1, len(SHORT))
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-                                          *(pa.array(b.copy()) for b in bits.T), pa.nulls(len(batch), pa.list_(pa.int64()))], DESCRIBED)
+    counts = np.zeros(1 << COUNTED, np.int64)
+    for some in slices(batches):
+        own, at = shingle_sets(some["text"])
+        found, _ = blocks(own, at, serving(np.diff(at))[0])
+        counts += np.bincount((found % np.uint64(len(counts))).astype(np.int64), minlength=len(counts))
+        yield pa.RecordBatch.from_arrays([some["doc_id"], pa.array(np.diff(at)), set_keys(own, at), *(
+            pa.array(b.copy()) for b in parities(own, at, len(SHORT)).T), pa.nulls(len(some), pa.list_(pa.int64()))], DESCRIBED)
     yield pa.RecordBatch.from_arrays([*[pa.nulls(1, pa.int64())] * (len(DESCRIBED) - 1), pa.array([counts], pa.list_(pa.int64()))], DESCRIBED)
 
 
-def rarest_blocks(counts):
-    """Per document the blocks it is joined on: one more than two similar sets can differ in."""
+def rarest_blocks(ranks):
+    """Per document the blocks it is joined on: one more than two similar sets can differ in.
+
+    ``ranks`` has the place of each counter in the order from rare to common.
+    """
     def run(batches):
-        hashes, common = WordHashes(), counts.value
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                found, keys, sizes = [np.empty(0, np.uint64)], [], []
-                for text in batch["text"].slice(at, 500).to_pylist():
-                    own = shingles(text, hashes)
-                    for count in serving(len(own)) if len(own) > 2 else []:  # smaller sets only equal themselves
-                        values = blocks(own, count)
-                        rank = np.lexsort((values, common[(values % np.uint64(COUNTERS)).astype(np.int64)]))
-                        found.append(values[rank[: len(own) // 3 + 1]])
-                        keys.append(np.full(len(found[-1]), set_key(own), np.int64))
-                        sizes.append(np.full(len(found[-1]), len(own), np.int32))
-                if keys:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(keys)),
-                                                      pa.array(np.concatenate(sizes))], ["block", "key", "n"])
+        for some in slices(batches):
+            own, at = shingle_sets(some["text"])
+            size, keys = np.diff(at), set_keys(own, at).fill_null(0).to_numpy()
+            for digits in serving(size):
+                values, owner = blocks(own, at, digits)
+                rank = ranks.value[(values % np.uint64(1 << COUNTED)).astype(np.int64)]
+                order = np.argsort(owner.astype(np.uint64) << np.uint64(55) | rank << np.uint64(40) | values >> np.uint64(24))
+                begin = np.searchsorted(owner, owner)
+                chosen = np.arange(len(owner)) - begin <= size[owner] // 3
+                values, owner = values[order][chosen], owner[chosen]
+                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(keys[owner]), pa.array(size[owner].astype(np.int32))],
+                                                 ["block", "key", "n"])
     return run
 
 
-def sets_of(batches):
-    hashes = WordHashes()
-    for batch in batches:
-        for at in range(0, len(batch), 200):
-            own = [shingles(t, hashes) for t in batch["text"].slice(at, 200).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array([set_key(x) for x in own], pa.int64()),
-                                              pa.array([parities(x, LONG) for x in own], pa.list_(pa.int64())),
-                                              pa.array([x.view(np.int64) for x in own], pa.list_(pa.int64()))], ["key", "bits", "shingles"])
+def long_sketches(batches):
+    for some in slices(batches):
+        own, at = shingle_sets(some["text"])
+        bits = parities(own, at, LONG).ravel()
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * LONG), pa.array(bits))
+        yield pa.RecordBatch.from_arrays([set_keys(own, at), lists, some["text"]], ["key", "bits", "text"])
+
+
+def alike(x: pa.Array, y: pa.Array) -> pa.Array:
+    """For each pair of texts: is the similarity of their shingle sets 0.75 or more?"""
+    out = np.zeros(len(x), bool)
+    for low, n in steps(x):
+        (a, at), (b, bt) = shingle_sets(x.slice(low, n)), shingle_sets(y.slice(low, n))
+        for k in range(len(at) - 1):
+            one, other = a[at[k]: at[k + 1]], b[bt[k]: bt[k + 1]]
+            both = np.sort(np.concatenate([one, other]))
+            shared = int((both[1:] == both[:-1]).sum())
+            out[low + k] = shared > 0 and 100 * shared >= 75 * (len(both) - shared)
+    return pa.array(out)
 
 
 #: Open pairs are compared at once when there are at most so many for each member of a block, or
@@ -155,11 +182,12 @@ def similar_links(docs: DataFrame, described: DataFrame, classes: DataFrame) ->
     Not every link is listed, but each linked pair is connected through listed ones.
     """
     spark = docs.sparkSession
-    table = np.zeros(COUNTERS, np.int64)
+    table = np.zeros(1 << COUNTED, np.int64)
     for at, n in (described.where("counts is not null").select(F.posexplode("counts")).groupBy("pos").agg(F.sum("col")).collect()):
         table[at] = n
+    ranks = np.argsort(np.argsort(table, kind="stable")).astype(np.uint64)
     group = Window.partitionBy("block")
-    members = (docs.select("text").mapInArrow(rarest_blocks(spark.sparkContext.broadcast(table)), "block long, key long, n int")
+    members = (docs.select("text").mapInArrow(rarest_blocks(spark.sparkContext.broadcast(ranks)), "block long, key long, n int")
                .withColumns({"low": F.min("key").over(group), "high": F.max("key").over(group)}).where("low <> high"))
     members = stored(members.select("block", "key", "n").distinct(), "blocks")
 
@@ -172,16 +200,15 @@ def similar_links(docs: DataFrame, described: DataFrame, classes: DataFrame) ->
             "a", "b", "id_a", "id_b", (F.col("own_a.n_shingles") + F.col("own_b.n_shingles")).alias("sizes")), "pairs")
         wanted = stored(pairs.select(F.explode(F.array("id_a", "id_b")).alias("wanted")).distinct(), "wanted")
         texts = docs.select("doc_id", "text").join(small(wanted), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
-        sets = stored(texts.select("text").mapInArrow(sets_of, "key long, bits array<long>, shingles array<long>")
-                      .where("key is not null"), "sets")
-        both = pairs.join(sets.select(F.col("key").alias("a"), F.col("bits").alias("x")), "a").join(
-            sets.select(F.col("key").alias("b"), F.col("bits").alias("y")), "b")
+        texts = stored(texts.select("text").mapInArrow(long_sketches, "key long, bits array<long>, text string")
+                       .where("key is not null").dropDuplicates(["key"]), "sketches")
+        both = pairs.join(texts.select(F.col("key").alias("a"), F.col("bits").alias("x")), "a").join(
+            texts.select(F.col("key").alias("b"), F.col("bits").alias("y")), "b")
         differ = F.aggregate(F.zip_with("x", "y", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, k: n + k)
         pairs = stored(both.where(7 * differ <= F.col("sizes")).select("a", "b").distinct(), "close-pairs")
-        sets = sets.select("key", "shingles")
-        both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-        shared = F.size(F.array_intersect("x", "y"))
-        return both.where(100 * shared >= 75 * (F.size("x") + F.size("y") - shared)).select("a", "b").distinct()
+        both = pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("x")), "a").join(
+            texts.select(F.col("key").alias("b"), F.col("text").alias("y")), "b")
+        return both.where(F.arrow_udf(alike, "boolean")("x", "y")).select("a", "b")
 
     near = "4 * least(p.n, m.n) >= 3 * greatest(p.n, m.n)"
     links, part = None, members.withColumn("part", F.col("key"))
