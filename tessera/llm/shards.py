@@ -35,28 +35,29 @@ def layout(shards: int, per_rack: int = 4, racks: int = 2) -> list[Shard]:
     return [Shard(k // (per_rack * racks), k // per_rack, k) for k in range(shards)]
 
 
-def draw(key: Column, level: str, node: int, weight: float) -> Column:
+def draw(key: Column, level: str, node: Column, weight: Column) -> Column:
     """An exponential waiting time with rate ``weight``, fixed by the key and the node's name."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(level), F.lit(node)), 11) + 0.5) / float(1 << 53)
+    uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(level), node), 11) + 0.5) / float(1 << 53)
     return -F.log(uniform) / weight
 
 
 def place(docs: DataFrame, shards: list[Shard], key: str, into: str = "shard") -> DataFrame:
     """Add the shard number that each row's ``key`` descends to. Null keys share one shard."""
-    level_of = {"region": lambda s: (None, s.region), "rack": lambda s: (s.region, s.rack), "shard": lambda s: (s.rack, s.shard)}
-    at = None
+    parent_of = {"region": lambda s: 0, "rack": lambda s: s.region, "shard": lambda s: s.rack}
+    at = F.lit(0)
     for level in LEVELS:
-        weights: dict = defaultdict(float)
+        children: dict = defaultdict(lambda: defaultdict(float))
         for s in shards:
-            weights[level_of[level](s)] += s.weight
-        draws = []
-        for (parent, node), weight in sorted(weights.items(), key=repr):
-            if weight > 0:
-                choice = F.struct(draw(F.col(key), level, node, weight).alias("draw"), F.lit(node).alias("node"))
-                draws.append(choice if at is None else F.when(F.col(at) == parent, choice))
-        docs = docs.withColumn(f"_{level}", (F.least(*draws) if len(draws) > 1 else draws[0])["node"])
-        at = f"_{level}"
-    return docs.withColumn(into, F.col("_shard")).drop(*(f"_{x}" for x in LEVELS))
+            if s.weight > 0:
+                children[parent_of[level](s)][getattr(s, level)] += s.weight
+        # A constant table, so the plan stays small however many shards there are.
+        table = F.create_map(*(x for parent, nodes in children.items() for x in (F.lit(parent), F.array(*(
+            F.struct(F.lit(node).alias("node"), F.lit(weight).alias("weight")) for node, weight in nodes.items())))))
+        draws = F.transform(table[at], lambda c: F.struct(
+            draw(F.col(key), level, c["node"], c["weight"]).alias("draw"), c["node"].alias("node")))
+        docs = docs.withColumn(f"_{level}", F.array_min(draws)["node"])
+        at = F.col(f"_{level}")
+    return docs.withColumn(into, at).drop(*(f"_{x}" for x in LEVELS))
 
 
 def number_within(docs: DataFrame, shard: str, key: str, order: list[str], into: str = "slot") -> DataFrame:
