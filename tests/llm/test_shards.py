@@ -51,3 +51,9 @@ def test_odd_rows_and_pieces(spark, tmp_path, monkeypatch):
     assert {(r.size, r.text_crc32) for r in rows if r.doc_id == 1} == {(10, zlib.crc32("é".encode())), (9, zlib.crc32(b"t"))}
     assert {r.size for r in rows if r.doc_id is None} == {8}
     assert number_within(place(docs.limit(0).drop("shard"), [Shard(0, 0, 0)], "doc_id"), "shard", "doc_id", ["doc_id"]).count() == 0
+
+
+def test_many_shards_keep_the_plan_small(spark):
+    placed = place(spark.range(20_000), layout(400), "id")
+    sizes = [r["count"] for r in placed.groupBy("shard").count().collect()]
+    assert len(sizes) == 400 and max(sizes) < 110
