@@ -23,6 +23,10 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 ODD_SPACE = regex.compile(r" (?:[\s\x1c-\x1f]|\Z)")
 NEVER = np.int64(1 << 40)
 MAX_CACHED = 1_000_000
+#: Tokens are looked for up to the longest one that begins with the same HEAD bytes.
+HEAD = 3
+#: Words of at most so many bytes are merged side by side.
+SHORT = 64
 
 
 def byte_letters() -> dict[str, int]:
@@ -61,6 +65,7 @@ class Vocabulary:
         self.pair_keys = np.append(keys[order], np.iinfo(np.int64).max)
         self.pair_ranks = np.append(
             np.array([r for r, _ in self.merges.values()], np.int64)[order], NEVER)
+        self.made = np.array([i for _, i in self.merges.values()], np.int64)  # by rank
         # The tokens that lie on a token's right and left edge while it is being merged, from
         # the whole token inwards, and the merge that absorbs each of them.
         self.right_edge = self._edge(made, 2)
@@ -74,7 +79,10 @@ class Vocabulary:
         special = set(self.special.values())
         self.ids = {w: i for i, w in enumerate(self.bytes_of) if w and sound[i] and i not in special}
         self.single = [self.ids[bytes([b])] for b in range(256)]
-        self.longest = max(map(len, self.ids))
+        self.longest = {}  # by the first bytes
+        for word in self.ids:
+            head = word[:HEAD]
+            self.longest[head] = max(len(word), self.longest.get(head, 1))
         self.cache: dict[str, tuple[int, ...]] = {}
         self.split_special = regex.compile(
             "(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")"
@@ -130,9 +138,9 @@ class Vocabulary:
 
     def propose(self, word: bytes) -> list[int]:
         """Greedy longest matches from the left."""
-        out, at, end, ids = [], 0, len(word), self.ids
+        out, at, end, ids, longest = [], 0, len(word), self.ids, self.longest
         while at < end:
-            for to in range(min(end, at + self.longest), at, -1):
+            for to in range(min(end, at + longest.get(word[at: at + HEAD], HEAD - 1)), at, -1):
                 if (i := ids.get(word[at:to])) is not None:
                     out.append(i)
                     at = to
@@ -177,43 +185,81 @@ class Vocabulary:
         inside = np.flatnonzero(owner[1:] == owner[:-1])
         pairs, back = np.unique(flat[inside] * len(self.bytes_of) + flat[inside + 1], return_inverse=True)
         good = self._compatible(*np.divmod(pairs, len(self.bytes_of)))
-        for k in np.unique(owner[inside[~good[back]]]).tolist():
-            guess[k] = self.merge(raw[k])
+        failed = np.unique(owner[inside[~good[back]]]).tolist()
+        short = [k for k in failed if len(raw[k]) <= SHORT]
+        for k, ids in zip(short, self.merge_short([raw[k] for k in short])):
+            guess[k] = ids
+        for k in failed:
+            if len(raw[k]) > SHORT:
+                guess[k] = self.merge(raw[k])
         return guess
 
+    def merge_short(self, words: list[bytes]) -> list[list[int]]:
+        """Exact BPE of many words at once: each step applies the next merge of every word."""
+        out = [None] * len(words)
+        size = np.fromiter(map(len, words), np.int64, len(words))
+        ids = np.array(self.single, np.int64)[np.frombuffer(b"".join(words), np.uint8)]
+        own = np.arange(len(words))
+        ranks = self._rank(ids, np.append(ids[1:], 0))
+        ranks[np.cumsum(size) - 1] = NEVER
+        while len(own):
+            end = np.cumsum(size)
+            start = end - size
+            # The lowest rank of each word, and of equal ones the leftmost.
+            least = np.minimum.reduceat(ranks * SHORT + np.arange(len(ids)) - np.repeat(start, size), start)
+            ready = least >= NEVER * SHORT
+            for k, a, b in zip(own[ready].tolist(), start[ready].tolist(), end[ready].tolist()):
+                out[k] = ids[a:b].tolist()
+            at = (start + least % SHORT)[~ready]
+            ids[at] = self.made[ranks[at]]
+            keep = np.repeat(~ready, size)
+            keep[at + 1] = False
+            at = np.cumsum(keep)[at] - 1
+            ids, ranks, own, size = ids[keep], ranks[keep], own[~ready], size[~ready] - 1
+            end = np.cumsum(size) - 1
+            inner = at < end
+            ranks[at[~inner]] = NEVER
+            at, left = at[inner], at[at > end - size + 1] - 1
+            ranks[at] = self._rank(ids[at], ids[at + 1])
+            ranks[left] = self._rank(ids[left], ids[left + 1])
+        return out
+
     def chunks(self, text: str) -> list[str]:
         """Cut a text so that no word of the split pattern spans two chunks.
 
         A space before a visible character always starts a word, so an ordinary text is cut at
         its spaces; one with other runs of white space is cut by the pattern itself.
         """
-        if ODD_SPACE.search(text):
+        if "\0" in text or ODD_SPACE.search(text):
             return WORD.findall(text)
-        first, *rest = text.split(" ")
-        return ([first] if first else []) + [" " + w for w in rest]
+        return text.replace(" ", "\0 ").split("\0")
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of whole texts; special strings become their own ids."""
+        return [np.frombuffer(ids, np.int32).tolist() for ids in self.packed_ids(texts)]
+
+    def packed_ids(self, texts: list[str]) -> list[bytes]:
+        """Token ids of whole texts, as the bytes of 32-bit integers."""
         cut = []
         for text in texts:
             parts = self.split_special.split(text) if self.split_special else [text]
-            cut.append([c for k, part in enumerate(parts) for c in ([part] if k % 2 else self.chunks(part))])
+            cut.append(self.chunks(text) if len(parts) == 1 else
+                       [c for k, part in enumerate(parts) for c in ([part] if k % 2 else self.chunks(part))])
         if len(self.cache) > MAX_CACHED:
             self.cache.clear()
         cache = self.cache
-        cache.update((w, (i,)) for w, i in self.special.items())
-        new = list({c for doc in cut for c in doc if c not in cache})
+        cache.update((w, np.int32(i).tobytes()) for w, i in self.special.items())
+        new = list(set().union(*cut).difference(cache))
         words = [WORD.findall(c) for c in new]
         distinct = list(dict.fromkeys(chain.from_iterable(words)))
-        ids = dict(zip(distinct, self.encode_words(distinct)))
+        ids = {w: np.array(own, np.int32).tobytes() for w, own in zip(distinct, self.encode_words(distinct))}
         for c, own in zip(new, words):
-            cache[c] = tuple(chain.from_iterable(ids[w] for w in own))
-        return [list(chain.from_iterable([cache[c] for c in doc])) for doc in cut]
+            cache[c] = b"".join([ids[w] for w in own])
+        return [b"".join(map(cache.__getitem__, doc)) for doc in cut]
 
     def decode(self, ids: list[int]) -> str:
         """The text of a list of token ids; bytes that are not UTF-8 become U+FFFD."""
-        table = self.bytes_of
-        return b"".join([table[i] for i in ids]).decode("utf-8", "replace")
+        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
     def __getstate__(self):
         return self.__dict__ | {"cache": {}}
@@ -230,16 +276,17 @@ def codec(spark: SparkSession, path: str):
     def encode(texts: pa.Array) -> pa.Array:
         done, vocabulary = [], shared.value
         for at in range(0, len(texts), 512):
-            ids = vocabulary.encode([t or "" for t in texts[at: at + 512].to_pylist()])
-            ends = np.cumsum([0, *map(len, ids)])
-            flat = np.fromiter(chain.from_iterable(ids), np.int32, int(ends[-1]))
-            done.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)))
+            ids = vocabulary.packed_ids([t or "" for t in texts[at: at + 512].to_pylist()])
+            ends = np.cumsum([0, *map(len, ids)]) // 4
+            done.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32))))
         return pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
 
     def decode(ids: pa.Array) -> pa.Array:
         vocabulary = shared.value
-        return pa.array([None if x is None else vocabulary.decode(x) for at in range(0, len(ids), 512)
-                         for x in ids[at: at + 512].to_pylist()], pa.string())
+        flat = ids.values.to_numpy(zero_copy_only=False)
+        ends = ids.offsets.to_numpy()
+        return pa.array([vocabulary.decode(flat[a:b].tolist()) if there else None
+                         for a, b, there in zip(ends[:-1], ends[1:], ids.is_valid().to_pylist())], pa.string())
 
     return F.arrow_udf(encode, "array<int>"), F.arrow_udf(decode, "string")
 
