@@ -22,7 +22,10 @@ from tessera.llm.common import read_columns
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 ODD_SPACE = regex.compile(r" (?:[\s\x1c-\x1f]|\Z)")
 NEVER = np.int64(1 << 40)
-MAX_CACHED = 1_000_000
+#: Words whose ids a task remembers; more are forgotten and encoded again.
+MAX_CACHED = 100_000
+#: Texts handled at once.
+SLICE = 128
 #: Tokens are looked for up to the longest one that begins with the same HEAD bytes.
 HEAD = 3
 #: Words of at most so many bytes are merged side by side.
@@ -275,8 +278,8 @@ def codec(spark: SparkSession, path: str):
 
     def encode(texts: pa.Array) -> pa.Array:
         done, vocabulary = [], shared.value
-        for at in range(0, len(texts), 512):
-            ids = vocabulary.packed_ids([t or "" for t in texts[at: at + 512].to_pylist()])
+        for at in range(0, len(texts), SLICE):
+            ids = vocabulary.packed_ids([t or "" for t in texts[at: at + SLICE].to_pylist()])
             ends = np.cumsum([0, *map(len, ids)]) // 4
             done.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32))))
         return pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
@@ -285,8 +288,10 @@ def codec(spark: SparkSession, path: str):
         vocabulary = shared.value
         flat = ids.values.to_numpy(zero_copy_only=False)
         ends = ids.offsets.to_numpy()
-        return pa.array([vocabulary.decode(flat[a:b].tolist()) if there else None
-                         for a, b, there in zip(ends[:-1], ends[1:], ids.is_valid().to_pylist())], pa.string())
+        rows = list(zip(ends[:-1], ends[1:], ids.is_valid().to_pylist()))
+        done = [pa.array([vocabulary.decode(flat[a:b].tolist()) if there else None for a, b, there in rows[at: at + SLICE]], pa.string())
+                for at in range(0, len(rows), SLICE)]
+        return pa.concat_arrays(done) if done else pa.array([], pa.string())
 
     return F.arrow_udf(encode, "array<int>"), F.arrow_udf(decode, "string")
 
