@@ -10,7 +10,8 @@ Candidate pairs are dropped if parity sketches of 1024 bits, and then of 8192 bi
 bits than similar sets can, and what is left is verified on the whole texts: no link is missed and none is made up.
 
 Equal sets are one node. Groups of many similar texts are not compared pair by pair: each round
-compares the members of a block with one pivot, and what is already connected is left out.
+compares the members of a block with a few pivots, four times as many as the round before, and
+what is already connected is left out.
 """
 
 from __future__ import annotations
@@ -171,8 +172,10 @@ def alike(x: pa.Array, y: pa.Array) -> pa.Array:
     return pa.array(out)
 
 
-#: Open pairs are compared at once when there are at most so many for each member of a block, or
-#: when the last round of pivots did not halve them.
+#: Each round has so many times the pivots of the one before.
+MORE_PIVOTS = 4
+#: Open pairs are compared at once when there are at most so many for each member of a block and
+#: each pivot of the last round.
 PAIRS_PER_MEMBER = 4
 
 
@@ -211,21 +214,20 @@ def similar_links(docs: DataFrame, described: DataFrame, classes: DataFrame) ->
         return both.where(F.arrow_udf(alike, "boolean")("x", "y")).select("a", "b")
 
     near = "4 * least(p.n, m.n) >= 3 * greatest(p.n, m.n)"
-    links, part = None, members.withColumn("part", F.col("key"))
-    turn, before = 0, float("inf")
+    links, part, texts = None, members.withColumn("part", F.col("key")), None
+    turn, width = 0, 1
     while True:
         parts = part.groupBy("block", "part").agg(F.count("*").alias("own"))
         open_pairs, rows = parts.groupBy("block").agg((F.pow(F.sum("own"), 2) - F.sum(F.pow("own", 2))).alias("pairs"), F.sum("own").alias("rows")
                                                       ).agg(F.sum("pairs") / 2, F.sum("rows")).first()
         if not open_pairs:
             break
-        last = open_pairs <= PAIRS_PER_MEMBER * rows or open_pairs > before / 2
-        turn, before = turn + 1, open_pairs
+        last = open_pairs <= PAIRS_PER_MEMBER * max(1, width // MORE_PIVOTS) * rows
         if last:
             pivots = part
-        else:  # one order for all blocks, so similar blocks choose the same pivot
-            order = F.struct(F.xxhash64("key", F.lit(turn)).alias("order"), "key", "part", "n")
-            pivots = stored(part.groupBy("block").agg(F.min(order).alias("p")).select("block", "p.key", "p.part", "p.n"), "pivots")
+        else:  # one order for all blocks, so similar blocks choose the same pivots
+            order = Window.partitionBy("block").orderBy(F.xxhash64("key", F.lit(turn)), "key")
+            pivots = stored(part.withColumn("place", F.row_number().over(order)).where(F.col("place") <= width).drop("place"), "pivots")
         pairs = part.alias("m").join(pivots.alias("p"), "block").where("m.part <> p.part").where(near)
         if last:
             pairs = pairs.where("m.key < p.key")
@@ -233,9 +235,12 @@ def similar_links(docs: DataFrame, described: DataFrame, classes: DataFrame) ->
         links = found if links is None else links.union(found)
         if last:
             break
+        turn, width = turn + 1, width * MORE_PIVOTS
+        if texts is None:  # a label is looked up once for a text, not for each of its blocks
+            texts = stored(members.groupBy("key").agg(F.first("n").alias("n"), F.collect_list("block").alias("blocks")), "blocks-by-text")
         labels = components(links)
-        part = members.join(labels, members["key"] == labels["node"], "left").select(
-            "block", "key", "n", F.coalesce("component", "key").alias("part"))
+        part = texts.join(labels, texts["key"] == labels["node"], "left").select(
+            F.explode("blocks").alias("block"), "key", "n", F.coalesce("component", "key").alias("part"))
         mixed_blocks = part.groupBy("block").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high").select("block")
         part = stored(part.join(stored(mixed_blocks, "open"), "block"), "parts")
     return links if links is not None else spark.createDataFrame([], "a long, b long")
