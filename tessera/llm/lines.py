@@ -5,6 +5,10 @@ shortest run of GUARANTEE words the gram with the least hash is a fingerprint, s
 run of that many words has a fingerprint in common with its earlier copy, and one line of that
 length is enough. Each fingerprint is compared with its earliest place in the corpus; the match
 is extended line by line both ways, and the later run is deleted.
+
+The earliest place of a fingerprint need not have the whole run. So around fingerprints found more
+than once, the shortest runs of GUARANTEE words are looked up too, each at its own earliest place.
+Every line of a longer repeated run is in one of them that is repeated as well.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import read_columns, stored
-from tessera.llm.hashing import mixed
+from tessera.llm.hashing import mixed, powers
 
 NOISE = 25
 GUARANTEE = 50
@@ -51,19 +55,21 @@ def fingerprints(hashes: np.ndarray, words: np.ndarray, noise: int, guarantee: i
 
 
 def describe(batches):
-    """Per text the hashes of its lines and its fingerprints (gram hash, line)."""
+    """Per text the hashes and lengths of its lines and its fingerprints (gram hash, line)."""
     kind = pa.list_(pa.struct([("gram", pa.int64()), ("line", pa.int32())]))
     for batch in batches:
-        hashes, prints = [], []
+        hashes, sizes, prints = [], [], []
         for text in batch["text"]:
             lines, full = split_lines(text.as_py())
             own = np.array([xxhash.xxh3_64_intdigest(lines[k].encode("utf-8", "replace")) for k in full], np.uint64)
+            words = np.array([len(lines[k].split()) for k in full], np.int64)
             with np.errstate(over="ignore"):
-                grams, at = fingerprints(own, np.array([len(lines[k].split()) for k in full], np.int64), NOISE, GUARANTEE)
+                grams, at = fingerprints(own, words, NOISE, GUARANTEE)
             hashes.append(own.view(np.int64))
+            sizes.append(words)
             prints.append([{"gram": g, "line": k} for g, k in zip(grams.view(np.int64).tolist(), at.tolist())])
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["key"], pa.array(hashes, pa.list_(pa.int64())), pa.array(prints, kind)],
-                                         ["doc_id", "key", "lines", "prints"])
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["key"], pa.array(hashes, pa.list_(pa.int64())),
+                                          pa.array(sizes, pa.list_(pa.int64())), pa.array(prints, kind)], ["doc_id", "key", "lines", "words", "prints"])
 
 
 def extend(own: pa.Array, other: pa.Array, matches: pa.Array) -> pa.Array:
@@ -86,6 +92,33 @@ def extend(own: pa.Array, other: pa.Array, matches: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.int64()))
 
 
+def passages(lines: pa.Array, words: pa.Array, shared: pa.Array, runs: pa.Array) -> pa.Array:
+    """The shortest runs of GUARANTEE words around the ``shared`` lines of each text, as hashes and
+    places; those inside one of the ``runs`` are left out, as an earlier place has them."""
+    hashes, places, at = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [0]
+    for own, size, marked, packed in zip(lines, words, shared, runs):
+        own, n = own.values.to_numpy().view(np.uint64), len(own)
+        total = np.concatenate([[0], np.cumsum(size.values.to_numpy())])
+        ends = np.searchsorted(total, total[:-1] + GUARANTEE)  # the nearest end for each start
+        starts = np.searchsorted(total, total[1:] - GUARANTEE, side="right") - 1  # and the other way round
+        place = np.unique(np.concatenate([(np.arange(n) << 31 | ends)[ends <= n], (starts << 31 | np.arange(1, n + 1))[starts >= 0]]))
+        start, end = place >> 31, place & (1 << 31) - 1
+        marks, reach = np.zeros(n + 1, np.int64), np.zeros(n + 1, np.int64)
+        marks[marked.values.to_numpy() + 1] = 1
+        marks = np.cumsum(marks)
+        done = np.array(packed.as_py() or [], np.int64)
+        np.maximum.at(reach, done >> 31, done & (1 << 31) - 1)
+        use = (marks[end] > marks[start]) & (np.maximum.accumulate(reach)[start] < end)
+        start, end = start[use], end[use]
+        power, inverse = powers(n + 1)
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(own * power[:n])])
+        hashes.append(mixed((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64)).view(np.int64))
+        places.append(place[use])
+        at.append(at[-1] + len(start))
+    found = pa.StructArray.from_arrays([pa.array(np.concatenate(hashes)), pa.array(np.concatenate(places))], ["passage", "run"])
+    return pa.ListArray.from_arrays(pa.array(at, pa.int32()), found)
+
+
 def delete(texts: pa.Array, runs: pa.Array) -> pa.Array:
     rows = []
     for text, packed in zip(texts, runs):
@@ -109,16 +142,24 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     keyed = docs.drop("n_lines", "n_removed").withColumn("_key", F.xxhash64("doc_id", "text"))
     described = stored(keyed.select("doc_id", F.col("_key").alias("key"), "text").mapInArrow(
-        describe, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, key long, lines array<long>, prints array<struct<gram: long, line: int>>"), "lines")
+        describe, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, key long, lines array<long>, words array<long>, prints array<struct<gram: long, line: int>>"), "lines")
     prints = described.select("doc_id", "key", F.explode("prints").alias("p")).select("doc_id", "key", "p.gram", "p.line")
     first = stored(prints.groupBy("gram").agg(F.min(F.struct("doc_id", "key", "line")).alias("first"), F.count("*").alias("n"))
                    .where("n > 1").select("gram", F.col("first.key").alias("other"), F.col("first.line").alias("there")), "first-places")
     matches = stored(prints.join(first, "gram").where("key <> other or line <> there").groupBy("key", "other").agg(
         F.collect_set(F.struct(F.col("line").alias("here"), "there")).alias("matches")), "matches")
-    lines = described.dropDuplicates(["key"]).select("key", "lines")
-    lines = stored(lines, "line-hashes")
-    both = matches.join(lines.toDF("other", "other_lines"), "other").join(lines, "key")
+    lines = stored(described.dropDuplicates(["key"]).select("doc_id", "key", "lines", "words"), "line-hashes")
+    both = matches.join(lines.select(F.col("key").alias("other"), F.col("lines").alias("other_lines")), "other").join(lines, "key")
     runs = both.select("key", F.explode(F.arrow_udf(extend, "array<long>")("lines", "other_lines", "matches")).alias("run"))
+    runs = stored(runs.groupBy("key").agg(F.collect_set("run").alias("runs")), "runs")
+    pairs = matches.select("key", "other", F.explode("matches").alias("m"))
+    shared = pairs.select("key", F.col("m.here").alias("line")).union(pairs.select("other", "m.there")).groupBy("key").agg(F.collect_set("line").alias("shared"))
+    found = lines.join(shared, "key").join(runs, "key", "left").select("doc_id", "key", F.explode(
+        F.arrow_udf(passages, "array<struct<passage: long, run: long>>")("lines", "words", "shared", "runs")).alias("p"))
+    found = stored(found.select("doc_id", "key", "p.*"), "passages")
+    first = found.groupBy("passage").agg(F.min(F.struct("doc_id", "key", "run")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = found.join(first, "passage").where("key <> first.key or run <> first.run").select("key", "run")
+    runs = runs.select("key", F.explode("runs").alias("run")).union(later)
     runs = runs.groupBy("key").agg(F.collect_set("run").alias("_runs")).withColumnRenamed("key", "_key")
     left = keyed.join(runs, "_key", "left").withColumn(
         "_left", F.arrow_udf(delete, "text string, n_lines long, n_removed long")("text", "_runs"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from tessera.llm.lines import GUARANTEE, without_repeated_lines
+from tessera.llm.lines import GUARANTEE, NOISE, without_repeated_lines
 
 
 def test_later_copies_of_long_runs_go(spark):
@@ -36,6 +36,38 @@ def test_later_copies_of_long_runs_go(spark):
     assert all(r.n_lines - r.n_removed == len(want[r.doc_id].split("\n")) for r in rows)
 
 
+def test_runs_around_a_common_line_go_whole(spark):
+    """Made-up runs of which an earlier document has only the middle line."""
+    line = lambda name, n: " ".join(f"{name}-{k}" for k in range(n))
+    docs = []
+    for j in range(12):
+        run = [line(f"a{j}", 20), line(f"b{j}", 30), line(f"c{j}", 20)]
+        docs += [(j, "\n".join([line(f"v{j}", 22), run[1], line(f"w{j}", 22)])), *((100 * k + j, "\n".join([line(f"x{j}{k}", 40), *run, line(f"y{j}{k}", 40)])) for k in (1, 2))]
+    left = {r.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    for j in range(12):
+        assert left[200 + j].split("\n") == [line(f"x{j}2", 40), line(f"y{j}2", 40)]
+        assert line(f"a{j}", 20) in left[100 + j] and line(f"c{j}", 20) in left[100 + j]
+
+
+def test_same_as_comparing_all_runs(spark):
+    """Made-up texts of a few lines in any order: each line of a long run found before goes, and
+    no line goes that is not in a run of NOISE words found before."""
+    rng = random.Random(4)
+    pool = [" ".join(f"p{j}-{k}" for k in range(rng.choice([3, 8, 14, 20, 30, 60]))) for j in range(14)]
+    docs = []
+    for k in range(120):
+        j = rng.randrange(len(pool) - 5)
+        docs.append((k, pool[j: j + rng.randrange(1, 6)] + rng.sample(pool[:j] + pool[j + 5:], 2) + [f"own {k}"]))
+    left = without_repeated_lines(spark.createDataFrame([(k, "\n".join(x)) for k, x in docs], "doc_id long, text string")).collect()
+    left, seen = {r.doc_id: r.text.split("\n") for r in left}, set()
+    for k, x in docs:
+        runs = [(a, b) for a in range(len(x)) for b in range(a + 1, len(x) + 1)]
+        old = [(sum(len(y.split()) for y in x[a:b]), x[a:b]) for a, b in runs if tuple(x[a:b]) in seen]
+        must, may = ({y for n, run in old if n >= least for y in run} for least in (GUARANTEE, NOISE))
+        assert must <= set(x) - set(left[k]) <= may
+        seen |= {tuple(x[a:b]) for a, b in runs}
+
+
 def test_odd_rows(spark):
     long = " ".join(f"x{k}" for k in range(60))
     docs = [(4, f"{long}\n\n{long}\nend", "a"), (3, f"start\n{long}", "b"), (None, None, "c"), (5, "", "d"), (6, long, "e"), (6, long, "e"), (7, "\n \n" + "k " * 50_000, "f")]
