@@ -1,14 +1,14 @@
-"""Removal of long repeated byte strings, by ordering suffixes only as deep as the threshold.
-
-Two suffixes matter only if their first 200 bytes are equal, so they are sorted into groups by
-successive digits, most significant first, and a suffix that is alone in its group is dropped
-from the later passes. The first digit is a 48-byte string that each 200-byte window chooses from
-its own content (the one with the least hash), so that neighbouring windows share one and few
-have to be sent; with it goes the whole stretch of bytes under the windows that share it, and
-equal stretches are repeated as a whole. Where one digit meets different stretches, they are cut
-into blocks of 16 windows, and the next digit is the bytes that all windows of a block have in
-common. Only where that digit too meets different blocks, right beside the ends of copied
-passages, are single windows grouped by all their 200 bytes.
+"""Removal of long repeated byte strings, by grouping all 200-byte windows in up to three passes.
+
+Suffixes are not put in order: two of them matter only if their first 200 bytes, a window, are
+equal, so windows are grouped by hashes, and one that is alone in its group is dropped from the
+later passes. A group's key is called a digit. The first digit is a 48-byte string that each window
+chooses from its own content (the one with the least hash, wherever it stands), so that neighbouring
+windows share one and few have to be sent; with it goes the whole stretch of bytes under the windows
+that share it, and equal stretches are repeated as a whole. Where one digit meets different
+stretches, they are cut into blocks of 16 windows, and the next digit is the bytes that all windows
+of a block have in common. Only where that digit too meets different blocks, right beside the ends
+of copied passages, are single windows grouped by all their 200 bytes.
 """
 
 from __future__ import annotations
