@@ -28,16 +28,36 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str)
     ).select(docs.columns)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a number that tells rows apart whose id or text differs, also where ids are
+    missing or repeated."""
+    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of similar documents keep the one with the smallest id."""
-    others = similar.near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of similar documents keep one row, the one with the smallest id.
+
+    A missing id counts as the largest. Documents without a word are similar to nothing and stay.
+    """
+    rows = with_row_key(docs)
+    groups = similar.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).where("n_shingles > 0")
+    groups = groups.groupBy(F.col("doc_id").alias("_row")).agg(F.first("component_id").alias("component"), F.count("*").alias("n"))
+    groups = stored(groups.join(rows.select("_row", "doc_id").distinct(), "_row"), "groups")
+    kept = groups.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("kept"))
+    others = groups.join(kept, "component").where("_row <> kept._row").select("_row")
+    left = rows.join(others, "_row", "left_anti")
+    repeated = stored(groups.where("n > 1").select("_row"), "repeated-rows")
+    if repeated.isEmpty():
+        return left.select(docs.columns)
+    one = left.join(repeated, "_row", "left_semi").groupBy("_row").agg(F.min(F.struct(*docs.columns)).alias("one")).select("one.*")
+    return left.join(repeated, "_row", "left_anti").select(docs.columns).union(one)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
-    found = contamination.find_passages(docs, read_columns(spark, tables_dir, "benchmark", "item_id", "text"))
-    return docs.join(found.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_key(docs)
+    found = contamination.find_passages(rows.select(F.col("_row").alias("doc_id"), "text"), read_columns(spark, tables_dir, "benchmark", "item_id", "text"))
+    return rows.join(found.where("contaminated").select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

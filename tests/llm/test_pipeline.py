@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, keep_one_of_similar, remove_benchmark_text, run
 
 
 def test_stages_take_effect(spark, tmp_path):
@@ -24,3 +24,14 @@ def test_stages_take_effect(spark, tmp_path):
     assert set(got) == {*range(30), 103, 104, 105, 106}
     assert all(r.decodes for r in got.values()) and got[104].n_tokens < got[103].n_tokens
     assert [name for name, _ in STAGES][0] == "quality classifier"
+
+
+def test_missing_and_repeated_ids(spark, tmp_path):
+    """Made-up rows: copies and benchmark text go by row, whatever their ids are."""
+    a, b, c, d = (" ".join(f"{x}{k}" for k in range(30)) for x in "abcd")
+    docs = lambda *rows: spark.createDataFrame(rows, "doc_id long, text string")
+    left = lambda rows: sorted(map(tuple, rows.collect()), key=str)
+    similar = docs((1, a), (None, a), (2, b), (2, b), (3, c), (3, a), (None, d), (None, d), (4, None), (4, None))
+    assert left(keep_one_of_similar(spark, similar, "")) == sorted([(1, a), (2, b), (3, c), (None, d), (4, None), (4, None)], key=str)
+    spark.createDataFrame([(1, a)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert left(remove_benchmark_text(spark, docs((None, a), (None, b), (5, a), (5, c)), str(tmp_path))) == sorted([(None, b), (5, c)], key=str)
