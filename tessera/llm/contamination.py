@@ -3,8 +3,9 @@
 A benchmark item is searched for by its windows of ten consecutive words. The index stores where
 the training documents have the terms that matter: for each window its two rarest. Their lists of
 positions, each moved back by the term's offset in the item, are intersected; what is left says
-where a document would have to agree with the item, and is checked word by word. Everything is
-made of built-in column functions and joins.
+where a document would have to agree with the item, and is checked word by word. Passages that were
+slightly changed are found by proximity: the two rarest terms stand almost at their places, and then
+all terms of the window have to. Everything is made of built-in column functions and joins.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 from tessera.llm.common import SMALL, lower_ascii, read_columns, small, stored
 
 WINDOW = 10
+#: Words by which the terms of a changed passage may be shifted against each other: two neighbours
+#: that changed places, or two words put in.
+SLOP = 2
 BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 def words_of(text: Column) -> Column:
@@ -78,27 +82,45 @@ def phrase_candidates(index: DataFrame, rarest: DataFrame) -> DataFrame:
     return found.join(pairs, "item").where(both).select("key", "item", "start")
 
 
-def proximity_matches(index: DataFrame, rarest: DataFrame, slop: int) -> DataFrame:
-    """(key, item, window) where a window's two rarest terms stand in a document at most
-    ``slop`` words nearer or farther than in the item."""
+def proximity_candidates(index: DataFrame, rarest: DataFrame, slop: int) -> DataFrame:
+    """(key, item, places) with the places (window, start) where a window's two rarest terms stand
+    in a document at most ``slop`` words nearer or farther than in the item."""
     step = slop + 1
-    one = index.join(rarest, "item")
-    first = one.where("offset = first").select("item", "window", "key", "start", F.floor(F.col("start") / step).alias("near"))
-    second = one.where("offset = second").select("item", "window", "key", F.col("start").alias("other"), F.explode(
+    side = lambda name: index.join(rarest.select("item", "window", F.col(name).alias("offset")), ["item", "offset"])
+    first = side("first").select("item", "window", "key", "start", F.floor(F.col("start") / step).alias("near"))
+    second = side("second").select("item", "window", "key", F.col("start").alias("other"), F.explode(
         F.transform(F.array(F.lit(-1), F.lit(0), F.lit(1)), lambda k: F.floor(F.col("start") / step) + k)).alias("near"))
-    return first.join(second, ["item", "window", "key", "near"]).where(F.abs(F.col("start") - F.col("other")) <= slop).select("key", "item", "window").distinct()
+    both = first.join(second, ["item", "window", "key", "near"]).where(F.abs(F.col("start") - F.col("other")) <= slop)
+    return both.groupBy("key", "item").agg(F.collect_set(F.struct("window", "start")).alias("places"))
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def stands_near(c: Column, slop: int) -> Column:
+    """Do all terms of a window stand in ``words``, shifted by at most ``slop`` against each other,
+    at one of the candidate's places?"""
+    length = F.least(F.size(c["words"]), F.lit(WINDOW))
+
+    def term_near(start: Column, offset: Column) -> Column:
+        at = start + offset
+        around = F.slice(F.col("words"), F.greatest(at, F.lit(0)) + 1, F.greatest(F.lit(slop + 1) + F.least(at, F.lit(0)), F.lit(0)))
+        return F.array_contains(around, F.element_at(c["words"], offset + 1))
+
+    return F.exists(c["places"], lambda p: F.exists(F.sequence(p["start"] - slop, p["start"]), lambda start: F.forall(
+        F.sequence(p["window"], p["window"] + length - 1), lambda offset: term_near(start, offset))))
+
+
+def find_passages(docs: DataFrame, benchmark: DataFrame, slop: int | None = None) -> DataFrame:
     """For each document: doc_id, n_words, n_hit (words inside a benchmark window), items (ids of
     the items with such a window, sorted as strings) and contaminated.
 
     An item with fewer than ten words is one window. Null texts have no words. ``hit_words``
-    lists the positions of the words hit, from 0.
+    lists the positions of the words hit, from 0. With a ``slop``, near_items has the ids of the
+    items with a window whose terms all stand in the document, shifted by at most that many words
+    against each other; these include ``items``.
     """
     docs, items = keyed(docs), searched_items(benchmark)
     rarest = stored(rarest_terms(docs, items), "rarest-terms")
-    candidates = phrase_candidates(build_index(docs, items, rarest), rarest)
+    index = build_index(docs, items, rarest)
+    candidates = phrase_candidates(index, rarest)
     listed = candidates.join(items, "item").groupBy("key").agg(F.collect_list(F.struct("item_id", "words", "start")).alias("candidates"))
 
     def agreeing(c: Column) -> Column:  # starts of the windows in which document and item agree
@@ -108,18 +130,26 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             F.slice(F.col("words"), F.greatest(c["start"] + k, F.lit(0)) + 1, length) == F.slice(c["words"], k + 1, length)))
         return F.struct(c["item_id"].alias("item_id"), F.flatten(F.transform(at, lambda k: F.sequence(c["start"] + k, c["start"] + k + length - 1))).alias("hit"))
 
-    found = docs.join(listed, "key", "left").select("doc_id", "candidates", words_of(F.col("text")).alias("words"))
-    found = found.select("doc_id", F.size("words").cast("long").alias("n_words"), F.when(
+    none, near = F.array().cast("array<string>"), []
+    if slop is not None:
+        places = proximity_candidates(index, rarest, slop).join(items, "item")
+        places = places.groupBy("key").agg(F.collect_list(F.struct("item_id", "words", "places")).alias("places"))
+        listed = listed.join(places, "key", "full")
+        near = [F.coalesce(F.sort_array(F.array_distinct(F.transform(
+            F.filter("places", lambda c: stands_near(c, slop)), lambda c: c["item_id"]))), none).alias("near_items")]
+    found = docs.join(listed, "key", "left").select("doc_id", *listed.drop("key").columns, words_of(F.col("text")).alias("words"))
+    found = found.select("doc_id", *near, F.size("words").cast("long").alias("n_words"), F.when(
         F.col("candidates").isNotNull(), F.filter(F.transform("candidates", agreeing), lambda c: F.size(c["hit"]) > 0)).alias("hits"))
-    none = F.array().cast("array<string>")
+    near = ["near_items"] if near else []
     return found.select(
-        "doc_id", "n_words", F.coalesce(F.array_distinct(F.flatten("hits.hit")), F.array().cast("array<int>")).alias("hit_words"),
+        "doc_id", *near, "n_words", F.coalesce(F.array_distinct(F.flatten("hits.hit")), F.array().cast("array<int>")).alias("hit_words"),
         F.coalesce(F.sort_array(F.array_distinct("hits.item_id")), none).alias("items")).select(
-        "doc_id", "n_words", F.size("hit_words").cast("long").alias("n_hit"), "items", (F.size("hit_words") > 0).alias("contaminated"), "hit_words")
+        "doc_id", "n_words", F.size("hit_words").cast("long").alias("n_hit"), "items", (F.size("hit_words") > 0).alias("contaminated"), "hit_words", *near)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much of every document is text of the benchmark, and of how many of its items."""
-    found = find_passages(read_columns(spark, tables_dir, "documents", "doc_id", "text"), read_columns(spark, tables_dir, "benchmark", "item_id", "text"))
+    """How much of every document is text of the benchmark, of how many of its items, and how many
+    items it has a passage of that may be slightly changed."""
+    found = find_passages(read_columns(spark, tables_dir, "documents", "doc_id", "text"), read_columns(spark, tables_dir, "benchmark", "item_id", "text"), SLOP)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated")
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated", F.size("near_items").cast("long").alias("n_near_items"))
