@@ -179,6 +179,13 @@ MORE_PIVOTS = 4
 PAIRS_PER_MEMBER = 4
 
 
+def shared_blocks(members: DataFrame) -> DataFrame:
+    """The rows (block, key, n) of blocks that more than one key has. Blocks are summed up before
+    they are sent, so one that very many texts have does not pass through a single task."""
+    shared = members.groupBy("block").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high").select("block")
+    return stored(members.join(stored(shared, "shared-blocks"), "block").select("block", "key", "n"), "blocks")
+
+
 def similar_links(docs: DataFrame, described: DataFrame, classes: DataFrame) -> DataFrame:
     """Edges (a, b) between set keys that connect all texts with a similarity of 0.75 or more.
 
@@ -189,10 +196,8 @@ def similar_links(docs: DataFrame, described: DataFrame, classes: DataFrame) ->
     for at, n in (described.where("counts is not null").select(F.posexplode("counts")).groupBy("pos").agg(F.sum("col")).collect()):
         table[at] = n
     ranks = np.argsort(np.argsort(table, kind="stable")).astype(np.uint64)
-    group = Window.partitionBy("block")
-    members = (docs.select("text").mapInArrow(rarest_blocks(spark.sparkContext.broadcast(ranks)), "block long, key long, n int")
-               .withColumns({"low": F.min("key").over(group), "high": F.max("key").over(group)}).where("low <> high"))
-    members = stored(members.select("block", "key", "n").distinct(), "blocks")
+    members = docs.select("text").mapInArrow(rarest_blocks(spark.sparkContext.broadcast(ranks)), "block long, key long, n int")
+    members = shared_blocks(stored(members.distinct(), "all-blocks"))
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -53,6 +53,16 @@ def test_same_groups_as_all_pairs(spark, monkeypatch, eager):
     assert {tuple(r) for r in got} == brute(docs) and len(got) == len(docs)
 
 
+def test_equal_texts_are_merged_before_blocks_are_grouped(spark, monkeypatch):
+    """Made-up copies of one text: each of its blocks comes once, and none is shared."""
+    seen, shared_blocks = [], similar.shared_blocks
+    monkeypatch.setattr(similar, "shared_blocks", lambda members: seen.append((members.count(), members.distinct().count())) or shared_blocks(members))
+    docs = [(k, " ".join(f"w{j}" for j in range(40))) for k in range(50)]
+    got = similar.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string").repartition(5)).collect()
+    assert {r.component_id for r in got} == {0} and len(got) == 50
+    assert seen[0][0] == seen[0][1] > 0
+
+
 def test_components_of_paths_and_stars(spark):
     rng = random.Random(1)
     ids = rng.sample(range(10_000), 120)
