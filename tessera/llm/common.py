@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.session import fresh_dir
@@ -51,3 +51,19 @@ def small(rows: DataFrame, most: int = SMALL) -> DataFrame:
 def in_fold(doc_id: Column, folds: int) -> Column:
     """True for the documents whose id falls in fold 0: the ones held out from learning."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == 0, F.lit(False))
+
+
+def numbered(rows: DataFrame, order: list[Column], into: str) -> DataFrame:
+    """Number all rows from 0 in the given order, in the column ``into``.
+
+    Rows are dealt by ranges of the order and sorted within them; a row's number is its place in
+    its range after the rows of the ranges before. Only the ranges' sizes meet in one task.
+    """
+    place = F.monotonically_increasing_id()  # the range, then 33 bits for the place in it
+    ranged = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(into, place), "ranges")
+    own = F.col(into).bitwiseAND((1 << 33) - 1)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranged.groupBy(F.shiftright(into, 33).alias("_range")).agg(F.count("*").alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return ranged.join(F.broadcast(sizes), F.shiftright(into, 33) == F.col("_range")).withColumn(
+        into, F.col("_before") + own).drop("_range", "_before")
