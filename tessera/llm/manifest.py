@@ -170,7 +170,8 @@ def prove(rows: DataFrame, source: str = "source", order: str = "doc_id") -> Dat
     found = with_proofs(subroots.select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("at"), "node"), above)
     found = stored(found.select(F.col("at").alias("tree"), F.col("node").alias("subroot"), "proof"), "subroots")
     proven = with_proofs(leaves.drop("leaves"), with_above(built, found))
-    return proven.join(found.drop("proof"), "tree").join(F.broadcast(root.select(F.col("node").alias("root"))), F.lit(True)).drop("tree", "at")
+    top = root.first()  # one digest, or none for an empty table
+    return proven.join(found.drop("proof"), "tree").withColumn("root", F.lit(top and top["node"]).cast("string")).drop("tree", "at")
 
 
 def verified_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
