@@ -9,11 +9,13 @@ NumPy; only the words with a failing pair go through the merge loop.
 from __future__ import annotations
 
 import json
+from array import array
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
+from ahocorasick import STORE_INTS, Automaton
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,12 +24,13 @@ from tessera.llm.common import read_columns
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 ODD_SPACE = regex.compile(r" (?:[\s\x1c-\x1f]|\Z)")
 NEVER = np.int64(1 << 40)
-#: Words whose ids a task remembers; more are forgotten and encoded again.
-MAX_CACHED = 100_000
+#: Pieces of text whose ids a task remembers, twice over: when so many are new, those that have not been
+#: seen since the last time are forgotten.
+MAX_CACHED = 300_000
 #: Texts handled at once.
 SLICE = 128
-#: Tokens are looked for up to the longest one that begins with the same HEAD bytes.
-HEAD = 3
+#: Stands between words while tokens are looked for; no byte has this character.
+BETWEEN = chr(256)
 #: Words of at most so many bytes are merged side by side.
 SHORT = 64
 
@@ -82,11 +85,12 @@ class Vocabulary:
         special = set(self.special.values())
         self.ids = {w: i for i, w in enumerate(self.bytes_of) if w and sound[i] and i not in special}
         self.single = [self.ids[bytes([b])] for b in range(256)]
-        self.longest = {}  # by the first bytes
-        for word in self.ids:
-            head = word[:HEAD]
-            self.longest[head] = max(len(word), self.longest.get(head, 1))
-        self.cache: dict[str, tuple[int, ...]] = {}
+        self.finder = Automaton(STORE_INTS)
+        for word, i in self.ids.items():
+            self.finder.add_word(word.decode("latin-1"), i)
+        self.finder.make_automaton()
+        self.cache: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.split_special = regex.compile(
             "(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")"
         ) if self.special else None
@@ -139,16 +143,12 @@ class Vocabulary:
         at = np.searchsorted(self.pair_keys, keys)
         return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], NEVER)
 
-    def propose(self, word: bytes) -> list[int]:
-        """Greedy longest matches from the left."""
-        out, at, end, ids, longest = [], 0, len(word), self.ids, self.longest
-        while at < end:
-            for to in range(min(end, at + longest.get(word[at: at + HEAD], HEAD - 1)), at, -1):
-                if (i := ids.get(word[at:to])) is not None:
-                    out.append(i)
-                    at = to
-                    break
-        return out
+    def propose(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Greedy longest matches from the left in each word, in a row, and the number of each match's word."""
+        text = BETWEEN.join([w.decode("latin-1") for w in words])
+        found = np.fromiter(chain.from_iterable(self.finder.iter_long(text)), np.int64).reshape(-1, 2)
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        return found[:, 1], np.searchsorted(ends, found[:, 0], side="right")
 
     def merge(self, word: bytes) -> list[int]:
         """Exact BPE: apply the earliest merge, leftmost first, until none applies.
@@ -178,24 +178,28 @@ class Vocabulary:
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """Exact token ids of each word."""
+        return [np.frombuffer(ids, np.int32).tolist() for ids in self.packed_words(words)]
+
+    def packed_words(self, words: list[str]) -> list[bytes]:
+        """Exact token ids of each word, as the bytes of 32-bit integers."""
         if not words:
             return []
         raw = [w.encode("utf-8") for w in words]
-        guess = [self.propose(w) for w in raw]
-        sizes = np.fromiter(map(len, guess), np.int64, len(guess))
-        flat = np.fromiter(chain.from_iterable(guess), np.int64, int(sizes.sum()))
-        owner = np.repeat(np.arange(len(guess)), sizes)
+        flat, owner = self.propose(raw)
         inside = np.flatnonzero(owner[1:] == owner[:-1])
         pairs, back = np.unique(flat[inside] * len(self.bytes_of) + flat[inside + 1], return_inverse=True)
         good = self._compatible(*np.divmod(pairs, len(self.bytes_of)))
         failed = np.unique(owner[inside[~good[back]]]).tolist()
+        ids = flat.astype(np.int32).tobytes()
+        ends = np.searchsorted(owner, np.arange(len(words) + 1)) * 4
+        out = [ids[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
         short = [k for k in failed if len(raw[k]) <= SHORT]
-        for k, ids in zip(short, self.merge_short([raw[k] for k in short])):
-            guess[k] = ids
+        for k, own in zip(short, self.merge_short([raw[k] for k in short])):
+            out[k] = array("i", own).tobytes()
         for k in failed:
             if len(raw[k]) > SHORT:
-                guess[k] = self.merge(raw[k])
-        return guess
+                out[k] = array("i", self.merge(raw[k])).tobytes()
+        return out
 
     def merge_short(self, words: list[bytes]) -> list[list[int]]:
         """Exact BPE of many words at once: each step applies the next merge of every word."""
@@ -249,15 +253,18 @@ class Vocabulary:
             cut.append(self.chunks(text) if len(parts) == 1 else
                        [c for k, part in enumerate(parts) for c in ([part] if k % 2 else self.chunks(part))])
         if len(self.cache) > MAX_CACHED:
-            self.cache.clear()
-        cache = self.cache
-        cache.update((w, np.int32(i).tobytes()) for w, i in self.special.items())
-        new = list(set().union(*cut).difference(cache))
-        words = [WORD.findall(c) for c in new]
-        distinct = list(dict.fromkeys(chain.from_iterable(words)))
-        ids = {w: np.array(own, np.int32).tobytes() for w, own in zip(distinct, self.encode_words(distinct))}
-        for c, own in zip(new, words):
-            cache[c] = b"".join([ids[w] for w in own])
+            self.cache, self.older = {}, self.cache
+        cache, older = self.cache, self.older
+        cache.update((w, array("i", [i]).tobytes()) for w, i in self.special.items())
+        new = set().union(*cut).difference(cache)
+        cache.update([(c, older[c]) for c in new if c in older])
+        new = list(new.difference(older))
+        words = [[c] if c.isalpha() or c[:1] == " " and c[1:].isalpha() else WORD.findall(c) for c in new]
+        distinct = list(set(chain.from_iterable(words)).difference(cache))
+        cache.update([(w, older[w]) for w in distinct if w in older])
+        distinct = [w for w in distinct if w not in older]
+        cache.update(zip(distinct, self.packed_words(distinct)))
+        cache.update([(c, b"".join([cache[w] for w in own])) for c, own in zip(new, words) if len(own) != 1])
         return [b"".join(map(cache.__getitem__, doc)) for doc in cut]
 
     def decode(self, ids: list[int]) -> str:
@@ -265,7 +272,7 @@ class Vocabulary:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
     def __getstate__(self):
-        return self.__dict__ | {"cache": {}}
+        return self.__dict__ | {"cache": {}, "older": {}}
 
 
 def codec(spark: SparkSession, path: str):
