@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.ranking import sort_within_groups, top_k_per_key
+from tessera.session import write_aside
 
 DEFAULT_TIE_ORDER = ("Good", "Average", "Bad")
 
@@ -44,7 +45,7 @@ def candidate_rows(train: DataFrame, query_cells: DataFrame, k: int, fx: str = "
 
     ``train`` has integer columns fx, fy plus tie-break columns; ``query_cells`` has
     distinct integer qx, qy."""
-    cells_rows = compress_cells(train, fx, fy, tie, k)
+    cells_rows = write_aside(compress_cells(train, fx, fy, tie, k), "knn-cells")  # three steps below use them
     cells = cells_rows.select(fx, fy).distinct()
     years = cells.select(F.array_sort(F.collect_set(fy))).scalar()
     q = query_cells.select("qx", "qy", F.explode(years).alias(fy))

@@ -14,7 +14,7 @@ from tessera.functions.scalar import rating_class, utf16_length
 from tessera.operators import knn as ops
 from tessera.operators.ranking import top_k_per_key
 from tessera.plans.ratings import MOVIE_YEAR_AVG_SQL, yearly_avg_rating_class
-from tessera.session import fresh_dir
+from tessera.session import fresh_dir, write_aside
 from tessera.sources.tables import read_table
 from tessera.sources.tsv import sink_tsv
 
@@ -99,7 +99,7 @@ def approx_knn_rating_class(spark: SparkSession, tables_dir: str, k: int = K, wi
     """Approximate classification: neighbours are searched only in the query's grid square
     and the eight around it (squares ``width`` title-length units by ``width`` years), by
     equi-joins on the square. Exact whenever the k nearest lie that close; a query with
-    no training row nearby gets no row."""
+    no training row nearby is searched for everywhere."""
     train = training_rows(spark, tables_dir)
     queries = query_rows(spark, tables_dir)
     cells = queries.select("qx", "qy").distinct()
@@ -111,13 +111,15 @@ def approx_knn_rating_class(spark: SparkSession, tables_dir: str, k: int = K, wi
     probes = cells.select("qx", "qy", F.explode(offsets).alias("o")).select(
         "qx", "qy", (sq("qx") + F.col("o.i")).alias("bx"), (sq("qy") + F.col("o.j")).alias("by")
     )
-    compressed = ops.compress_cells(train, "fx", "fy", TIE, k).withColumn("bx", sq("fx")).withColumn("by", sq("fy"))
+    compressed = write_aside(ops.compress_cells(train, "fx", "fy", TIE, k), "knn-cells").withColumn("bx", sq("fx")).withColumn("by", sq("fy"))
     cand = probes.join(compressed, ["bx", "by"])
     dx = (F.col("fx") - F.col("qx")).cast("double")
     dy = (F.col("fy") - F.col("qy")).cast("double")
     scored = cand.withColumn("distance", F.sqrt(dx * dx + dy * dy))
     nn = top_k_per_key(scored, ["qx", "qy"], [F.col("distance").asc(), *[F.col(c).asc() for c in TIE]], k)
-    votes = ops.majority_vote(nn, ["qx", "qy"])
+    far = cells.join(probes.join(compressed.select("bx", "by").distinct(), ["bx", "by"]), ["qx", "qy"], "left_anti")
+    everywhere = ops.nearest_neighbours(compressed.drop("bx", "by"), far, k, tie=TIE)
+    votes = ops.majority_vote(nn.select("qx", "qy", "label").unionByName(everywhere.select("qx", "qy", "label")), ["qx", "qy"])
     distinct_q = queries.select("title", "year", "qx", "qy").distinct()
     return distinct_q.join(votes, ["qx", "qy"]).select("title", "year", "label", "votes")
 
@@ -134,18 +136,19 @@ def write_knn_rating_class_map_side(spark: SparkSession, tables_dir: str, out_pa
 
 
 def knn_rating_class_written(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The classification written as TSV to a fresh shared folder and read back."""
+    """The classification written as TSV to a fresh shared folder and read back, together with the
+    rows that TSV cannot hold."""
     from pyspark.sql import types as T
 
     from tessera.sources.tsv import scan_tsv
 
     path = fresh_dir(spark, "knn_rating_class")
-    write_knn_rating_class(spark, tables_dir, path)
+    refused = sink_tsv(write_aside(knn_rating_class(spark, tables_dir), "knn_votes"), path)
     schema = T.StructType([
         T.StructField("title", T.StringType()), T.StructField("year", T.IntegerType()),
         T.StructField("label", T.StringType()), T.StructField("votes", T.LongType()),
     ])
-    return scan_tsv(spark, path, schema)
+    return scan_tsv(spark, path, schema).unionByName(refused.select(*schema.names))
 
 
 # ---------------------------------------------------------------------------------------

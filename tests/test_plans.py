@@ -62,3 +62,10 @@ def test_kmeans_round_joins_broadcast_centroids(spark, tables_dir):
     text = plan_text(km.cluster_sums(points, plans.load_seed_sets(spark, tables_dir)))
     assert "BroadcastHashJoin" in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+@pytest.mark.parametrize("job", [knn.knn_nearest_neighbours, knn.knn_rating_class, knn.approx_knn_rating_class], ids=lambda f: f.__name__)
+def test_neighbour_search_starts_from_stored_cells(spark, tables_dir, job):
+    """The ratings are read once, where the cells are written; the search itself reads only those."""
+    text = plan_text(job(spark, tables_dir))
+    assert "movie_ratings" not in text and "knn-cells" in text
