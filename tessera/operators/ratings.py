@@ -131,7 +131,7 @@ def quadrant_cross_tab(valid: DataFrame, movie_quads: DataFrame, user_quads: Dat
     )
     with_uq = lookup_join(
         per_user, user_quads.select("user_id", F.col("quadrant").alias("user_quadrant")),
-        "user_id", "inner", strategy,
+        "user_id", "inner", "auto" if strategy == "salted" else strategy,
     )
     return (
         with_uq.groupBy("user_quadrant", "movie_quadrant")

@@ -10,6 +10,7 @@ from tessera.operators import connections as ops
 from tessera.operators.ratings import approx_quantiles
 from tessera.sources.flights import flight_line_rejects as _rejects
 from tessera.sources.flights import load_flights, short_flight_lines
+from tessera.sources.flights import parse_flight_lines as parse_planned
 from tessera.session import write_aside
 from tessera.sources.tables import read_table
 
@@ -80,6 +81,18 @@ def two_leg_delay_by_route(spark: SparkSession, tables_dir: str, start: str = ST
     return ops.summarize(stats, "origin", "dest")
 
 
+def route_connection_delays_by_hub(spark: SparkSession, tables_dir: str, start: str = START, end: str = END) -> DataFrame:
+    """Mean total delay of one-stop connections for every origin, destination and connecting airport."""
+    stats = ops.route_stats(flights_in_window(spark, tables_dir, start, end))
+    return ops.summarize(stats, "origin", "dest", "hub")
+
+
+def missed_connections_by_hub(spark: SparkSession, tables_dir: str, start: str = START, end: str = END) -> DataFrame:
+    """How many planned same-day connections at each airport were made, missed or not flown."""
+    flights = parse_planned(read_table(spark, tables_dir, "flight_lines"), planned=True)
+    return ops.connection_outcomes(ops.flights_in_window(flights, start, end))
+
+
 def approx_connection_delay_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of the connections' total delay."""
     pairs = two_leg_connections(spark, tables_dir).where(F.col("total_delay").isNotNull())
@@ -182,6 +195,28 @@ FROM f a JOIN f b ON a.dest = b.origin AND a.flight_date = b.flight_date
 GROUP BY a.origin, b.dest"""
 
 
+ROUTE_CONNECTION_DELAYS_BY_HUB_SQL = TWO_LEG_DELAY_BY_ROUTE_SQL.replace("SELECT a.origin, b.dest,", "SELECT a.origin, b.dest, a.dest AS hub,").replace(
+    "GROUP BY a.origin, b.dest", "GROUP BY a.origin, b.dest, a.dest")
+
+_PLAN = {name: _uq(f"fl[{pos + 1}]") for name, pos in {"dep": 23, "late_dep": 25, "arr": 34, "late_arr": 36}.items()}
+_CLOCK = "({c} // 100 * 60 + {c} % 100)"
+
+_SCHEDULE = f"""source_file,
+         TRY_CAST({_PLAN['dep']} AS INTEGER) AS dep, TRY_CAST({_PLAN['arr']} AS INTEGER) AS arr,
+         TRY_CAST({_PLAN['late_dep']} AS DOUBLE) AS late_dep, TRY_CAST({_PLAN['late_arr']} AS DOUBLE) AS late_arr
+  FROM split"""
+
+MISSED_CONNECTIONS_BY_HUB_SQL = f"""
+WITH {PARSED_FLIGHTS_CTE.replace("source_file\n  FROM split", _SCHEDULE)}, {WINDOW_CTE},
+f AS (SELECT *, coalesce(cancelled = false AND diverted = false, false) AS ran FROM win WHERE origin <> dest),
+p AS (SELECT a.dest AS hub, CASE WHEN NOT (a.ran AND b.ran) THEN 'not_flown' WHEN a.late_arr IS NULL OR b.late_dep IS NULL THEN 'unknown'
+        WHEN {_CLOCK.format(c='a.arr')} + a.late_arr < {_CLOCK.format(c='b.dep')} + b.late_dep THEN 'made' ELSE 'missed' END AS outcome
+      FROM f a JOIN f b ON a.dest = b.origin AND a.flight_date = b.flight_date AND a.origin <> b.dest AND a.arr < b.dep)
+SELECT hub, count(*) AS n_planned, count(*) FILTER (outcome = 'made') AS n_made, count(*) FILTER (outcome = 'missed') AS n_missed,
+       count(*) FILTER (outcome = 'not_flown') AS n_not_flown, count(*) FILTER (outcome = 'unknown') AS n_unknown
+FROM p GROUP BY hub"""
+
+
 def two_leg_avg_delay_from_files(spark: SparkSession, paths, origin: str = ORIGIN, dest: str = DEST,
                                  start: str = START, end: str = END) -> DataFrame:
     """The one-stop mean delay computed straight from raw on-time CSV files."""

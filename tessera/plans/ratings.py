@@ -64,9 +64,11 @@ def title_year_avg(spark: SparkSession, tables_dir: str, strategy: str = "auto")
     return ops.title_year_avg(load_valid_ratings(spark, tables_dir), load_titles(spark, tables_dir), strategy)
 
 
-def rated_titles_join(spark: SparkSession, tables_dir: str, strategy: str = "auto") -> DataFrame:
-    """Every valid rating of a titled movie with release year and title."""
-    return ops.rated_titles(load_valid_ratings(spark, tables_dir), load_titles(spark, tables_dir), strategy)
+def rated_titles_join(spark: SparkSession, tables_dir: str, strategy: str = "salted") -> DataFrame:
+    """Every valid rating of a titled movie with release year and title. The ratings of very popular
+    movies are spread over several tasks."""
+    valid = write_aside(load_valid_ratings(spark, tables_dir), "valid-ratings")
+    return ops.rated_titles(valid, load_titles(spark, tables_dir), strategy)
 
 
 def movie_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,11 +98,11 @@ def quadrant_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quadrant_cross_tab(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rating count and mean per (user quadrant, movie quadrant)."""
-    valid = load_valid_ratings(spark, tables_dir)
+    valid = write_aside(load_valid_ratings(spark, tables_dir), "valid-ratings")
     titles = load_titles(spark, tables_dir)
     movie_quads = ops.movie_quadrants(ops.movie_profile(valid, titles))
     user_quads = ops.user_quadrants(ops.user_profile(valid))
-    return ops.quadrant_cross_tab(valid, movie_quads, user_quads)
+    return ops.quadrant_cross_tab(valid, movie_quads, user_quads, "salted")
 
 
 def untitled_rated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:

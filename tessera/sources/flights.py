@@ -5,7 +5,8 @@ doubled quote inside it stands for one quote. An unterminated quote runs to the
 line. Header lines (field 0 not an integer), empty lines and lines of fewer than 44 fields
 yield no flight. Fields used, by zero-based position: 0 year, 2 month, 5 flight date,
 11 origin, 17 destination, 24 actual departure (HHmm), 35 actual arrival (HHmm),
-37 arrival delay (minutes), 41 cancelled, 43 diverted.
+37 arrival delay (minutes), 41 cancelled, 43 diverted; for planned connections also 23 and 34 planned
+departure and arrival (HHmm), 25 and 36 their delays (minutes, negative when early).
 """
 
 from __future__ import annotations
@@ -32,13 +33,12 @@ POSITIONS = {
     "arr_delay": 37,
     "cancelled": 41,
     "diverted": 43,
+    "planned_dep": 23,
+    "dep_lateness": 25,
+    "planned_arr": 34,
+    "arr_lateness": 36,
 }
 
-FLIGHT_COLUMNS = [
-    "year", "month", "flight_date", "origin", "dest", "dep_time", "arr_time",
-    "arr_delay", "cancelled", "diverted", "source_file",
-]
-
 
 # Values are read with Spark's CSV parser; 60 columns leave room beyond the 50 of a record.
 CSV_WIDTH = 60
@@ -102,16 +102,23 @@ def split_lines(lines: DataFrame) -> DataFrame:
     return lines.select("*", F.inline(F.array(parsed)))
 
 
-def parse_flight_lines(lines: DataFrame) -> DataFrame:
-    """Typed flights, one per distinct accepted (line, source_file).
+def schedule(fields: Column) -> list[Column]:
+    """Planned clock times and how late the flight was against them."""
+    return [_field(fields, name).try_cast(kind).alias(name) for name, kind in (
+        ("planned_dep", "int"), ("planned_arr", "int"), ("dep_lateness", "double"), ("arr_lateness", "double"))]
+
+
+def parse_flight_lines(lines: DataFrame, planned: bool = False) -> DataFrame:
+    """Typed flights, one per distinct accepted (line, source_file); with ``planned`` also their schedule.
 
     Copies are merged last, grouping on the parsed columns together with the raw line;
     filters applied to the result on parsed columns are therefore pushed below the merge
     and shrink its shuffle to the rows they keep."""
     split = split_lines(lines.select("line", "source_file"))
     accepted = split.where(line_reason(F.col("line"), F.col("n_fields"), F.col("f")).isNull())
-    typed = accepted.select(*typed_flight(F.col("f")), "source_file", "line")
-    return typed.distinct().select(*FLIGHT_COLUMNS)
+    extra = schedule(F.col("f")) if planned else []
+    typed = accepted.select(*typed_flight(F.col("f")), *extra, "source_file", "line")
+    return typed.distinct().drop("line")
 
 
 def short_flight_lines(lines: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@ enumeration."""
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ CASES = [
     ("hub_connection_delays", plans.hub_connection_delays, plans.HUB_CONNECTION_DELAYS_SQL),
     ("monthly_two_leg_delay", plans.monthly_two_leg_delay, plans.MONTHLY_TWO_LEG_DELAY_SQL),
     ("two_leg_delay_by_route", plans.two_leg_delay_by_route, plans.TWO_LEG_DELAY_BY_ROUTE_SQL),
+    ("route_connection_delays_by_hub", plans.route_connection_delays_by_hub, plans.ROUTE_CONNECTION_DELAYS_BY_HUB_SQL),
+    ("missed_connections_by_hub", plans.missed_connections_by_hub, plans.MISSED_CONNECTIONS_BY_HUB_SQL),
 ]
 
 
@@ -85,3 +89,25 @@ def test_single_origin_shortcut_equals_general_match(spark, tables_dir):
     general = ops.summarize(ops.leg_stats(legs), "hub")
     single = ops.summarize(ops.leg_stats(legs, "ORD"), "hub")
     assert_same_rows(rows_of(single), rows_of(general))
+
+
+def test_outcomes_of_random_flights(spark):
+    """Made-up flights of one day among four airports, with equal times, missing values and early flights."""
+    rng = random.Random(6)
+    clock = lambda: rng.choice([None, 2400, 0, *(100 * rng.randrange(24) + rng.randrange(60) for _ in range(20))])
+    late = lambda: rng.choice([None, 0.0, float(rng.randrange(-30, 300))])
+    rows = [(rng.choice(["A", "B", "C", "D", None]), rng.choice("ABCD"), clock(), clock(), late(), late(), rng.random() < 0.1, rng.choice([False] * 9 + [None]))
+            for _ in range(300)]
+    minutes = lambda t: t // 100 * 60 + t % 100
+    want = {}
+    for x, hub, _, arr, _, late_a, *a in rows:
+        for hub_b, y, dep, _, late_b, _, *b in rows:
+            if hub == hub_b and None not in (x, arr, dep) and len({x, hub, y}) == 3 and arr < dep:
+                made = None not in (late_a, late_b) and minutes(arr) + late_a < minutes(dep) + late_b
+                outcome = 3 if a != [False, False] or b != [False, False] else 4 if None in (late_a, late_b) else 1 if made else 2
+                own = want.setdefault(hub, [0] * 5)
+                own[0] += 1
+                own[outcome] += 1
+    flights = spark.createDataFrame(rows, "origin string, dest string, planned_dep int, planned_arr int, dep_lateness double, "
+                                    "arr_lateness double, cancelled boolean, diverted boolean").withColumn("flight_date", F.lit("2008-01-01").cast("date"))
+    assert {r.hub: list(r)[1:] for r in ops.connection_outcomes(flights).collect()} == want

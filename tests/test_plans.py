@@ -19,7 +19,7 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize("job", [
     flights.two_leg_avg_delay, flights.hub_connection_delays, flights.two_leg_delay_by_route,
-    flights.two_leg_connections, knn.knn_nearest_neighbours, knn.knn_rating_class,
+    flights.two_leg_connections, flights.missed_connections_by_hub, knn.knn_nearest_neighbours, knn.knn_rating_class,
     knn.knn_rating_class_map_side, knn.approx_knn_rating_class,
 ], ids=lambda f: f.__name__)
 def test_no_pairwise_product(spark, tables_dir, job):
@@ -69,3 +69,24 @@ def test_neighbour_search_starts_from_stored_cells(spark, tables_dir, job):
     """The ratings are read once, where the cells are written; the search itself reads only those."""
     text = plan_text(job(spark, tables_dir))
     assert "movie_ratings" not in text and "knn-cells" in text
+
+
+def test_hot_movies_are_split(spark, tables_dir, monkeypatch):
+    """The most-rated movie's rows go to many partitions, and the joined rows stay the same."""
+    from pyspark.sql import functions as F
+
+    from tessera.operators import joins
+
+    for job in (ratings.rated_titles_join, ratings.quadrant_cross_tab):
+        assert "_salt" in plan_text(job(spark, tables_dir))
+    monkeypatch.setattr(joins, "HOT_SHARE", 0.02)
+    big = spark.range(3000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 100).otherwise(1).alias("movie_id"), "id")
+    small = spark.range(90).select(F.col("id").alias("movie_id"), F.concat(F.lit("t"), "id").alias("title"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else small partitions are joined again
+    try:
+        joined = joins.salted_join(big, small, "movie_id", "left")
+        parts = joined.where("movie_id = 1").select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert parts >= 4
+    assert sorted(map(str, joined.collect())) == sorted(map(str, big.join(small, "movie_id", "left").collect()))
