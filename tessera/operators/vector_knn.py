@@ -13,9 +13,10 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.scalar import squared_distance
 from tessera.operators.ranking import top_k_per_key
 from tessera.session import write_aside
 
@@ -32,11 +33,6 @@ def distances(columns: Sequence[pa.Array], pivots: np.ndarray):
         yield np.sqrt(sum((points[at: at + STEP, j, None] - pivots[None, :, j]) ** 2 for j in range(points.shape[1])))
 
 
-def euclidean(features: Sequence[str], others: Sequence[str]) -> Column:
-    squares = [(F.col(a) - F.col(b)) * (F.col(a) - F.col(b)) for a, b in zip(features, others)]
-    return F.sqrt(sum(squares[1:], squares[0]))
-
-
 def with_cell(train: DataFrame, features: Sequence[str], pivots: np.ndarray) -> DataFrame:
     """Add each row's nearest pivot, ``_cell``, and its distance to it, ``_reach``."""
     def nearest(*columns: pa.Array) -> pa.Array:
@@ -98,6 +94,6 @@ def nearest_rows(train: DataFrame, queries: DataFrame, query_id: str, features:
     probes = with_probes(asked, names, pivots, closest, radius, k, 10.0 ** -decimals)
     slack = F.lit(1e-9) * F.greatest(F.lit(1.0), F.abs("_high"))
     near = probes.join(placed, "_cell").where((F.col("_reach") >= F.col("_low") - slack) & (F.col("_reach") <= F.col("_high") + slack))
-    scored = near.withColumn("distance", F.round(euclidean(features, names), decimals))
+    scored = near.withColumn("distance", F.round(F.sqrt(squared_distance([F.col(f) for f in features], [F.col(n) for n in names])), decimals))
     ranked = top_k_per_key(scored, ["_query"], [F.asc("distance"), *(F.asc(c) for c in tie)], k)
     return ranked.select(F.col("_query").alias(query_id), *train.columns, "distance", "rank")

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import lookup_join
-from tessera.plans.ratings import TITLES_CTE, VALID_RATINGS_CTE
+from tessera.plans.ratings import TITLES_CTE, VALID_RATINGS_CTE, YEARLY_AVG_SCHEMA
 from tessera.operators.ratings import yearly_sums
-from tessera.session import fresh_dir
+from tessera.session import fresh_dir, write_aside
 from tessera.sources import keyed
 from tessera.sources.ratings import load_valid_ratings
 from tessera.sources.tables import read_table
 from tessera.sources.titles import load_titles
+from tessera.sources.tsv import scan_tsv, sink_tsv
 
 
 def build_keyed_table(spark: SparkSession, tables_dir: str, path: str, apply_changes: bool = True) -> keyed.KeyedTable:
@@ -58,6 +59,45 @@ def movie_year_avg_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movie_year_avg_from_table(spark, tables_dir, table)
 
 
+def load_titles_job(spark: SparkSession, tables_dir: str, table_path: str) -> None:
+    """Job: load the title file into the keyed table at ``table_path``, which is made if it isn't there."""
+    keyed.load_titles(keyed.KeyedTable(spark, table_path), load_titles(spark, tables_dir))
+
+
+def apply_changes_job(spark: SparkSession, tables_dir: str, table_path: str) -> None:
+    """Job: apply the change log to the keyed table at ``table_path``."""
+    keyed.upsert_changes(keyed.KeyedTable(spark, table_path), read_table(spark, tables_dir, "title_changes"))
+
+
+def yearly_means_job(spark: SparkSession, tables_dir: str, table_path: str, out_dir: str) -> None:
+    """Job: write yearly means with the titles that the keyed table has now, as tab-separated text to
+    ``out_dir/tsv``, and the rows that text cannot hold to ``out_dir/refused``. The table is only read."""
+    means = write_aside(movie_year_avg_from_table(spark, tables_dir, keyed.KeyedTable(spark, table_path)), "yearly-means")
+    sink_tsv(means, f"{out_dir}/tsv").write.parquet(f"{out_dir}/refused")
+
+
+def read_yearly_means(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What ``yearly_means_job`` has written, whole."""
+    return scan_tsv(spark, f"{out_dir}/tsv", YEARLY_AVG_SCHEMA).unionByName(spark.read.schema(YEARLY_AVG_SCHEMA).parquet(f"{out_dir}/refused"))
+
+
+def keyed_table_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly means from one lasting table before and after the change log, with both titles."""
+    table, before, after = (fresh_dir(spark, name) for name in ("titles", "means-before", "means-after"))
+    load_titles_job(spark, tables_dir, table)
+    yearly_means_job(spark, tables_dir, table, before)
+    apply_changes_job(spark, tables_dir, table)
+    yearly_means_job(spark, tables_dir, table, after)
+    old = read_yearly_means(spark, before).select("movie_id", "rating_year", F.col("title").alias("title_before"))
+    return read_yearly_means(spark, after).join(old, ["movie_id", "rating_year"], "left").select(
+        "movie_id", "rating_year", "title_before", F.col("title").alias("title_after"), "avg_rating")
+
+
+def title_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every title that each movie has had, and from when to when; the current one has no end."""
+    return keyed.title_versions(load_titles(spark, tables_dir), read_table(spark, tables_dir, "title_changes"))
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 
@@ -88,3 +128,16 @@ WITH {VALID_RATINGS_CTE}, {TITLES_CTE}, {LATEST_CTE}
 SELECT v.movie_id, u.title, CAST(year(v.rated_on) AS INTEGER) AS rating_year, avg(v.rating) AS avg_rating
 FROM valid v JOIN upserted u ON v.movie_id = u.movie_id
 GROUP BY v.movie_id, u.title, year(v.rated_on)"""
+
+KEYED_TABLE_LIFECYCLE_SQL = f"""
+WITH {VALID_RATINGS_CTE}, {TITLES_CTE}, {LATEST_CTE}
+SELECT v.movie_id, CAST(year(v.rated_on) AS INTEGER) AS rating_year, t.title AS title_before, u.title AS title_after, avg(v.rating) AS avg_rating
+FROM valid v JOIN upserted u ON v.movie_id = u.movie_id LEFT JOIN titles t ON t.movie_id = v.movie_id
+GROUP BY ALL"""
+
+TITLE_CHANGE_HISTORY_SQL = f"""
+WITH {TITLES_CTE},
+v AS (SELECT movie_id, release_year, title, NULL AS valid_from FROM titles
+      UNION ALL SELECT DISTINCT movie_id, release_year, title, changed_at FROM title_changes)
+SELECT movie_id, CAST(row_number() OVER w AS INTEGER) AS version, release_year, title, valid_from, lead(valid_from) OVER w AS valid_to
+FROM v WINDOW w AS (PARTITION BY movie_id ORDER BY valid_from NULLS FIRST)"""

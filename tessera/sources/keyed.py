@@ -24,7 +24,7 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -174,6 +174,16 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     )
 
 
+def title_versions(titles: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each movie's row from ``titles``, if there is one, and its changes by time, numbered from 1, with the
+    interval in which each held. Changes repeated with the same time are one."""
+    changes = changes.dropDuplicates(["movie_id", "changed_at"]).withColumnRenamed("changed_at", "valid_from")
+    rows = titles.select("movie_id", "release_year", "title", F.lit(None).cast("timestamp").alias("valid_from")).unionByName(changes)
+    order = Window.partitionBy("movie_id").orderBy(F.asc_nulls_first("valid_from"))
+    return rows.select("movie_id", F.row_number().over(order).alias("version"), "release_year", "title", "valid_from",
+                       F.lead("valid_from").over(order).alias("valid_to"))
+
+
 def replace_changed(current: DataFrame, changes: DataFrame) -> DataFrame:
     """The table after a batch of ``changes``: the latest change per movie replaces the stored
     row, whatever change that came from, and movies not yet in the table are added."""

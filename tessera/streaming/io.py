@@ -16,12 +16,12 @@ BATCH_COL = "_batch"
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream table ``name`` from ``folder``: a file or folder ``<name>.parquet``, and any
-    ``<name>`` followed by a hyphen, underscore, dot or digit for files that arrive one by one."""
+    """Stream table ``name`` from ``folder``: a file or folder ``<name>.parquet``, and for files that
+    arrive one by one ``<name>-`` followed by a number."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{folder.rstrip('/')}/{name}{{,[-_.0-9]*}}.parquet")
+    return reader.parquet(f"{folder.rstrip('/')}/{name}{{,-[0-9]*}}.parquet")
 
 
 SNAPSHOT_SCHEMA = T.StructType([

@@ -284,11 +284,11 @@ def run_upsert_title_changes(spark: SparkSession, source_dir: str, table: keyed.
                              max_files: int | None = None, compact_every: int = 20) -> None:
     """Apply title changes to the keyed table as they arrive: each batch commits its latest
     change per movie as one atomic delta, folded into a new snapshot every ``compact_every``
-    deltas; a batch of this stream already recorded in the table's commit log is not applied
-    again. The checkpoint names the stream: another one counts its batches separately."""
+    deltas. The latest ``changed_at`` wins, so a batch that is applied twice changes nothing. No batch is
+    skipped by its number, which starts again at 0 when a checkpoint is lost."""
     changes = stream_table(spark, source_dir, "title_changes", max_files)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        keyed.upsert_changes(table, df, batch_id, as_delta=True, compact_every=compact_every, stream=checkpoint)
+        keyed.upsert_changes(table, df, as_delta=True, compact_every=compact_every, stream=checkpoint)
 
     run_available(changes, checkpoint, on_batch, output_mode="append")

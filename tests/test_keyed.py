@@ -16,6 +16,8 @@ CASES = [
     ("upsert_keyed_titles", plans.upsert_keyed_titles, plans.UPSERT_KEYED_TITLES_SQL),
     ("keyed_title_prefix_scan", plans.keyed_title_prefix_scan, plans.KEYED_TITLE_PREFIX_SCAN_SQL),
     ("movie_year_avg_keyed", plans.movie_year_avg_keyed, plans.MOVIE_YEAR_AVG_KEYED_SQL),
+    ("keyed_table_lifecycle", plans.keyed_table_lifecycle, plans.KEYED_TABLE_LIFECYCLE_SQL),
+    ("title_change_history", plans.title_change_history, plans.TITLE_CHANGE_HISTORY_SQL),
 ]
 
 
@@ -114,3 +116,24 @@ def test_deltas_merge_like_snapshots(spark, tmp_path):
     assert sorted(r.row_key for r in delta_table.prefix_scan("movie9").collect()) == ["movie9"]
     got = {r.row_key: r.title for r in delta_table.read().collect()}
     assert got == {"movie1": "A2", "movie2": "B2", "movie3": "C2", "movie9": "Nine2"}
+
+
+def test_jobs_share_a_lasting_table(spark, tables_dir, tmp_path):
+    """Computing neither loads nor changes the table, and gives the same rows each time."""
+    path = str(tmp_path / "titles")
+    plans.load_titles_job(spark, tables_dir, path)
+    commits = lambda: spark.read.parquet(f"{path}/_commits").count()
+    for out in ("one", "two"):
+        plans.yearly_means_job(spark, tables_dir, path, str(tmp_path / out))
+    assert commits() == 1
+    one, two = (sorted(rows_of(plans.read_yearly_means(spark, str(tmp_path / out)))) for out in ("one", "two"))
+    assert one == two
+    plans.apply_changes_job(spark, tables_dir, path)
+    assert commits() == 2
+    with pytest.raises(FileNotFoundError):
+        plans.yearly_means_job(spark, tables_dir, str(tmp_path / "missing"), str(tmp_path / "out"))
+
+
+def test_current_versions_equal_the_table(spark, tables_dir):
+    current = plans.title_change_history(spark, tables_dir).where("valid_to IS NULL").select("movie_id", "release_year", "title", "valid_from")
+    assert sorted(map(str, rows_of(current))) == sorted(map(str, rows_of(plans.upsert_keyed_titles(spark, tables_dir).drop("row_key"))))

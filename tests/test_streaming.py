@@ -143,3 +143,19 @@ def test_compacted_user_profile_restart(spark, tmp_path):
     out = _restart_run(tmp_path, "movie_ratings", "arrived_at",
                        lambda src, out, m: jobs.run_user_profile(spark, src, out, max_files=m, compact_every=2))
     assert_same_rows(rows_of(jobs.read_user_profile(spark, out)), rows_of(ratings.user_profile(spark, d)))
+
+
+def test_title_changes_after_a_lost_checkpoint(spark, tmp_path):
+    """Made-up changes: the stream starts again under the same checkpoint path and still applies new ones."""
+    table, source, checkpoint = keyed_store.KeyedTable(spark, str(tmp_path / "table")), tmp_path / "source", tmp_path / "checkpoint"
+    keyed_store.load_titles(table, spark.createDataFrame([(1, 1999, "A"), (2, 2000, "B")], "movie_id long, release_year int, title string"))
+    changes = lambda *rows: spark.createDataFrame(rows, "movie_id long, release_year int, title string, changed_at string").selectExpr(
+        "movie_id", "release_year", "title", "CAST(changed_at AS timestamp) AS changed_at").toPandas().to_parquet
+    source.mkdir()
+    changes((1, 2001, "A2", "2006-01-02"))(source / "title_changes-0.parquet", coerce_timestamps="us")
+    changes((1, 1900, "not a part of the stream", "2007-01-02"))(source / "title_changes_old.parquet", coerce_timestamps="us")
+    jobs.run_upsert_title_changes(spark, str(source), table, str(checkpoint))
+    checkpoint.rename(tmp_path / "lost")
+    changes((2, 2002, "B2", "2006-01-03"))(source / "title_changes-1.parquet", coerce_timestamps="us")
+    jobs.run_upsert_title_changes(spark, str(source), table, str(checkpoint))
+    assert {r.row_key: r.title for r in table.read().collect()} == {"movie1": "A2", "movie2": "B2"}
