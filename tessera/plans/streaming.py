@@ -22,6 +22,12 @@ def stream_movie_year_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_movie_year_avg(spark, out)
 
 
+def stream_movie_year_avg_bounded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = fresh_dir(spark, "stream_movie_year_avg_bounded")
+    jobs.run_movie_year_avg_bounded(spark, tables_dir, load_titles(spark, tables_dir), out)
+    return jobs.read_movie_year_avg(spark, out)
+
+
 def stream_user_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "stream_user_profile")
     jobs.run_user_profile(spark, tables_dir, out)

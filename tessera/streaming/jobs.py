@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,8 +58,13 @@ def run_movie_year_avg(spark: SparkSession, source_dir: str, titles: DataFrame,
                        compact_every: int | None = COMPACT_EVERY) -> None:
     """Keep yearly means per titled movie current as rating files arrive."""
     valid = _ratings_stream(spark, source_dir, out_dir, max_files)
-    sums = valid.dropDuplicates(RATING_KEY).groupBy("movie_id", F.year("rated_on").alias("rating_year")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
+    _keep_yearly_means(valid.dropDuplicates(RATING_KEY).withColumn("n", F.lit(1)), titles, out_dir, compact_every)
+
+
+def _keep_yearly_means(counted: DataFrame, titles: DataFrame, out_dir: str, compact_every: int | None) -> None:
+    """Keep yearly means current from a stream of ratings that count ``n`` times each."""
+    sums = counted.groupBy("movie_id", F.year("rated_on").alias("rating_year")).agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("rating")).alias("s")
     )
     t = titles.select("movie_id", "title")
 
@@ -75,6 +81,47 @@ def read_movie_year_avg(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_latest(spark, f"{out_dir}/changes", ["movie_id", "rating_year"], YEARLY_SCHEMA)
 
 
+# --- yearly means with a bound on redeliveries ---------------------------------------------
+
+COUNTED_SCHEMA = "movie_id long, user_id long, rating int, rated_on date, n long"
+#: Files may hold rows that arrived up to so long before rows of earlier files.
+DISORDER = "1 day"
+
+
+def first_deliveries(valid: DataFrame, max_delay: dt.timedelta) -> DataFrame:
+    """Per rating and batch, how many of its rows count: those with no counted one at most ``max_delay``
+    before. Only the last counted arrival of each rating is remembered, and only until no row that is
+    still to come can be its copy."""
+    span = max_delay // dt.timedelta(microseconds=1)
+
+    def count(key, batches, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        last, n = state.get[0] if state.exists else None, 0
+        for at in sorted(t for rows in batches for t in rows["at"].tolist()):
+            if last is None or at - last > span:
+                last, n = at, n + 1
+        over = (last + span) // 1000 + 1
+        state.update((last,))
+        state.setTimeoutTimestamp(max(over, state.getCurrentWatermarkMs() + 1))
+        if n:
+            yield pd.DataFrame([(*key, n)], columns=[*RATING_KEY, "n"])
+
+    arrivals = valid.withWatermark("arrived_at", DISORDER).select(*RATING_KEY, "arrived_at", F.unix_micros("arrived_at").alias("at"))
+    return arrivals.groupBy(*RATING_KEY).applyInPandasWithState(count, COUNTED_SCHEMA, "last long", "append", "EventTimeTimeout")
+
+
+def run_movie_year_avg_bounded(spark: SparkSession, source_dir: str, titles: DataFrame, out_dir: str, max_delay: dt.timedelta = dt.timedelta(hours=72),
+                               max_files: int | None = None, compact_every: int | None = COMPACT_EVERY) -> None:
+    """Keep yearly means current as rating files arrive in order, merging copies of a rating that come
+    within ``max_delay``. What counts is written to ``counted/``, from where the means are kept."""
+    valid = _ratings_stream(spark, source_dir, out_dir, max_files)
+    run_file_sink(first_deliveries(valid, max_delay), f"{out_dir}/checkpoints/counted", f"{out_dir}/counted")
+    counted = spark.readStream.schema(COUNTED_SCHEMA).parquet(f"{out_dir}/counted")
+    _keep_yearly_means(counted, titles, out_dir, compact_every)
+
+
 # --- user profile -------------------------------------------------------------------------
 
 USER_SCHEMA = T.StructType([

@@ -159,3 +159,51 @@ def test_title_changes_after_a_lost_checkpoint(spark, tmp_path):
     changes((2, 2002, "B2", "2006-01-03"))(source / "title_changes-1.parquet", coerce_timestamps="us")
     jobs.run_upsert_title_changes(spark, str(source), table, str(checkpoint))
     assert {r.row_key: r.title for r in table.read().collect()} == {"movie1": "A2", "movie2": "B2"}
+
+
+def _bounded_means(folder, hours=72):
+    """Yearly means where a copy of a rating counts unless a counted one came at most so many hours before."""
+    from collections import defaultdict
+    from datetime import timedelta
+
+    con, last, sums = duck_for(folder), {}, defaultdict(lambda: [0, 0])
+    rows = con.execute("SELECT movie_id, user_id, rating, rated_on, arrived_at FROM movie_ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL "
+                       "AND rated_on IS NOT NULL AND rating BETWEEN 1 AND 5 ORDER BY arrived_at").fetchall()
+    for *key, at in rows:
+        if tuple(key) not in last or at - last[tuple(key)] > timedelta(hours=hours):
+            last[tuple(key)] = at
+            own = sums[key[0], key[3].year]
+            own[0], own[1] = own[0] + key[2], own[1] + 1
+    titles = dict(con.execute(f"WITH {ratings.TITLES_CTE} SELECT movie_id, title FROM titles").fetchall())
+    return {(m, titles[m], y): s / n for (m, y), (s, n) in sums.items() if m in titles}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_bounded_redeliveries_in_one_pass(spark, folder):
+    d = f"{data_root()}/{folder}"
+    got = {tuple(r)[:3]: r.avg_rating for r in streaming.stream_movie_year_avg_bounded(spark, d).collect()}
+    assert got == pytest.approx(_bounded_means(d))
+
+
+def test_bounded_redeliveries_over_batches(spark, tmp_path):
+    """Made-up ratings: copies at hours 0, 50 and 100 count twice, one at exactly 72 hours once, whatever the batches;
+    ratings whose copies can no longer come are forgotten."""
+    import pandas as pd
+
+    day, hour = pd.Timestamp("2005-01-01"), pd.Timedelta(hours=1)
+    rows = [(1, 1, 5, day.date(), day + h * hour) for h in (0, 50, 100)] + [(1, 2, 1, day.date(), day + h * hour) for h in (0, 72)]
+    rows += [(2, k, 3, day.date(), day + (200 + k) * hour) for k in range(300)] + [(1, 2, 1, day.date(), day + 501 * hour)]
+    rows = sorted(rows, key=lambda r: r[4])
+    titles = spark.createDataFrame([(1, 2000, "One"), (2, 2000, "Two")], "movie_id long, release_year int, title string")
+    for n in (1, 7):
+        source, out = tmp_path / f"in{n}", str(tmp_path / f"out{n}")
+        source.mkdir()
+        for k in range(n):
+            part = pd.DataFrame(rows[k * len(rows) // n: (k + 1) * len(rows) // n], columns=["movie_id", "user_id", "rating", "rated_on", "arrived_at"])
+            part.astype({"rating": "int32"}).to_parquet(source / f"movie_ratings-{k}.parquet", coerce_timestamps="us")
+            os.utime(source / f"movie_ratings-{k}.parquet", (1_000_000 + k, 1_000_000 + k))
+        jobs.run_movie_year_avg_bounded(spark, str(source), titles, out, max_files=1)
+        means = {r.movie_id: r.avg_rating for r in jobs.read_movie_year_avg(spark, out).collect()}
+        assert means == {1: (5 + 5 + 1 + 1) / 4, 2: 3.0}
+    state = spark.read.format("statestore").load(f"{out}/checkpoints/counted").count()
+    assert 0 < state < 200
