@@ -34,8 +34,25 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = fresh_dir(spark, name)
+    MADE.append(path)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    table.stored_at = path
+    return table
+
+
+#: Folders that ``stored`` has made in this process and that are still there.
+MADE: list[str] = []
+
+
+def discard(spark: SparkSession, *tables: DataFrame) -> None:
+    """Delete tables made by ``stored``, once nothing that is still to be computed reads them; all of this
+    process if none are named."""
+    for path in [t.stored_at for t in tables] or list(MADE):
+        if path in MADE:
+            MADE.remove(path)
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 #: Tables with at most so many rows of a few numbers each are sent to every task.

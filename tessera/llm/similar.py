@@ -9,9 +9,9 @@ have come first, by a common order, which keeps passages found everywhere out of
 Candidate pairs are dropped if parity sketches of 1024 bits, and then of 8192 bits, differ in more
 bits than similar sets can, and what is left is verified on the whole texts: no link is missed and none is made up.
 
-Equal sets are one node. Groups of many similar texts are not compared pair by pair: each round
-compares the members of a block with a few pivots, four times as many as the round before, and
-what is already connected is left out.
+Equal sets are one node. Groups of many similar texts are not compared pair by pair: in each round every
+text meets the pivots of a few of its blocks, and what these connect counts as one part. In the end only
+texts of different parts that share a block are compared, each pair once.
 """
 
 from __future__ import annotations
@@ -22,15 +22,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read_columns, small, stored
+from tessera.llm.common import discard, read_columns, small, stored
 from tessera.llm.components import components
 from tessera.llm.hashing import MIX, mixed, word_hashes
 
 WORDS = 5
 #: Binary digits of the number of blocks, by the set sizes it serves: sizes below the first bound, and so on.
 BANDS = ((64, 20), (1024, 10), (1 << 14, 14), (1 << 19, 19), (1 << 60, 24))
-#: Blocks are counted in 2**COUNTED counters, by which they are ordered from rare to common.
-COUNTED = 15
+#: Blocks are counted in 2**COUNTED counters, by which they are ordered from rare to common. A task passes on
+#: only counts that stand out from those of its other blocks.
+COUNTED = 22
 #: 64-bit words of the short sketch that each text carries.
 SHORT = [f"s{k}" for k in range(16)]
 #: 64-bit words of the longer sketch that candidates are compared by before their texts.
@@ -115,39 +116,47 @@ def slices(batches):
             yield batch.slice(at, n)
 
 
-DESCRIBED = ["doc_id", "n_shingles", "key", *SHORT, "counts"]
+DESCRIBED = ["doc_id", "n_shingles", "key", *SHORT, "often", "counts"]
 
 
 def describe(batches):
-    """Per document its set's size and key; at the end of a task, its counts of blocks."""
-    counts = np.zeros(1 << COUNTED, np.int64)
+    """Per document its set's size and key; at the end of a task, its blocks' counters that stand out."""
+    counts, kind = np.zeros(1 << COUNTED, np.int32), None
     for some in slices(batches):
         own, at = shingle_sets(some["text"])
         found, _ = blocks(own, at, serving(np.diff(at))[0])
-        counts += np.bincount((found % np.uint64(len(counts))).astype(np.int64), minlength=len(counts))
+        np.add.at(counts, (found % np.uint64(len(counts))).astype(np.int64), 1)
+        kind, none = some["doc_id"].type, pa.nulls(len(some), pa.list_(pa.int32()))
         yield pa.RecordBatch.from_arrays([some["doc_id"], pa.array(np.diff(at)), set_keys(own, at), *(
-            pa.array(b.copy()) for b in parities(own, at, len(SHORT)).T), pa.nulls(len(some), pa.list_(pa.int64()))], DESCRIBED)
-    yield pa.RecordBatch.from_arrays([*[pa.nulls(1, pa.int64())] * (len(DESCRIBED) - 1), pa.array([counts], pa.list_(pa.int64()))], DESCRIBED)
+            pa.array(b.copy()) for b in parities(own, at, len(SHORT)).T), none, none], DESCRIBED)
+    if kind is not None:
+        usual = counts.mean()
+        often = np.flatnonzero(counts >= 2 + usual + 4 * np.sqrt(usual)).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, kind), *[pa.nulls(1, pa.int64())] * (len(DESCRIBED) - 3), *(
+            pa.array([x], pa.list_(pa.int32())) for x in (often, counts[often]))], DESCRIBED)
 
 
 def rarest_blocks(ranks):
     """Per document the blocks it is joined on: one more than two similar sets can differ in.
 
-    ``ranks`` has the place of each counter in the order from rare to common.
+    ``ranks`` has the place of each counter in the order from rare to common. Of equal sets in a task only
+    the first gives blocks.
     """
     def run(batches):
+        seen = set()
         for some in slices(batches):
             own, at = shingle_sets(some["text"])
             size, keys = np.diff(at), set_keys(own, at).fill_null(0).to_numpy()
+            new = np.array([k not in seen and not seen.add(k) for k in keys.tolist()], bool)
             for digits in serving(size):
+                digits = np.where(new, digits, 0)
                 values, owner = blocks(own, at, digits)
-                rank = ranks.value[(values % np.uint64(1 << COUNTED)).astype(np.int64)]
+                rank = ranks.value[(values % np.uint64(1 << COUNTED)).astype(np.int64)].astype(np.uint64)
                 order = np.argsort(owner.astype(np.uint64) << np.uint64(55) | rank << np.uint64(40) | values >> np.uint64(24))
                 begin = np.searchsorted(owner, owner)
                 chosen = np.arange(len(owner)) - begin <= size[owner] // 3
                 values, owner = values[order][chosen], owner[chosen]
-                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(keys[owner]), pa.array(size[owner].astype(np.int32))],
-                                                 ["block", "key", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(keys[owner])], ["block", "key"])
     return run
 
 
@@ -172,18 +181,40 @@ def alike(x: pa.Array, y: pa.Array) -> pa.Array:
     return pa.array(out)
 
 
-#: Each round has so many times the pivots of the one before.
-MORE_PIVOTS = 4
-#: Open pairs are compared at once when there are at most so many for each member of a block and
-#: each pivot of the last round.
+#: Blocks by which a text meets pivots in each round.
+MEETINGS = 4
+#: Open pairs are compared at once when there are at most so many for each row of a text and block.
 PAIRS_PER_MEMBER = 4
 
 
 def shared_blocks(members: DataFrame) -> DataFrame:
-    """The rows (block, key, n) of blocks that more than one key has. Blocks are summed up before
-    they are sent, so one that very many texts have does not pass through a single task."""
-    shared = members.groupBy("block").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high").select("block")
-    return stored(members.join(stored(shared, "shared-blocks"), "block").select("block", "key", "n"), "blocks")
+    """The rows (block, key) of blocks that more than one key has. Rows are dealt by block and distinct."""
+    own = Window.partitionBy("block")
+    return stored(members.select("block", "key", (F.min("key").over(own) < F.max("key").over(own)).alias("shared")).where("shared").drop("shared"), "blocks")
+
+
+def verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Of pairs (a, b) of set keys, those with a similarity of 0.75 or more."""
+    spark = docs.sparkSession
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    sides = [classes.select(F.col("key").alias(k), F.col("doc_id").alias(f"id_{k}"), F.struct("n_shingles", *SHORT).alias(f"own_{k}")) for k in "ab"]
+    bits = sum(F.bit_count(F.col(f"own_a.{c}").bitwiseXOR(F.col(f"own_b.{c}"))) for c in SHORT)
+    pairs = pairs.join(sides[0], "a").join(sides[1], "b")
+    pairs = stored(pairs.where(7 * bits <= F.col("own_a.n_shingles") + F.col("own_b.n_shingles")).select(
+        "a", "b", "id_a", "id_b", (F.col("own_a.n_shingles") + F.col("own_b.n_shingles")).alias("sizes")), "pairs")
+    wanted = stored(pairs.select(F.explode(F.array("id_a", "id_b")).alias("wanted")).distinct(), "wanted")
+    texts = docs.select("doc_id", "text").join(small(wanted), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
+    texts = stored(texts.select("text").mapInArrow(long_sketches, "key long, bits array<long>, text string")
+                   .where("key is not null").dropDuplicates(["key"]), "sketches")
+    both = pairs.join(texts.select(F.col("key").alias("a"), F.col("bits").alias("x")), "a").join(
+        texts.select(F.col("key").alias("b"), F.col("bits").alias("y")), "b")
+    differ = F.aggregate(F.zip_with("x", "y", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, k: n + k)
+    close = stored(both.where(7 * differ <= F.col("sizes")).select("a", "b").distinct(), "close-pairs")
+    both = close.join(texts.select(F.col("key").alias("a"), F.col("text").alias("x")), "a").join(
+        texts.select(F.col("key").alias("b"), F.col("text").alias("y")), "b")
+    links = stored(both.where(F.arrow_udf(alike, "boolean")("x", "y")).select("a", "b"), "links")
+    discard(spark, pairs, wanted, texts, close)
+    return links
 
 
 def similar_links(docs: DataFrame, described: DataFrame, classes: DataFrame) -> DataFrame:
@@ -192,62 +223,43 @@ def similar_links(docs: DataFrame, described: DataFrame, classes: DataFrame) ->
     Not every link is listed, but each linked pair is connected through listed ones.
     """
     spark = docs.sparkSession
-    table = np.zeros(1 << COUNTED, np.int64)
-    for at, n in (described.where("counts is not null").select(F.posexplode("counts")).groupBy("pos").agg(F.sum("col")).collect()):
-        table[at] = n
-    ranks = np.argsort(np.argsort(table, kind="stable")).astype(np.uint64)
-    members = docs.select("text").mapInArrow(rarest_blocks(spark.sparkContext.broadcast(ranks)), "block long, key long, n int")
-    members = shared_blocks(stored(members.distinct(), "all-blocks"))
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        sides = [classes.select(F.col("key").alias(k), F.col("doc_id").alias(f"id_{k}"), F.struct("n_shingles", *SHORT).alias(f"own_{k}")) for k in "ab"]
-        bits = sum(F.bit_count(F.col(f"own_a.{c}").bitwiseXOR(F.col(f"own_b.{c}"))) for c in SHORT)
-        pairs = pairs.join(sides[0], "a").join(sides[1], "b")
-        pairs = stored(pairs.where(7 * bits <= F.col("own_a.n_shingles") + F.col("own_b.n_shingles")).select(
-            "a", "b", "id_a", "id_b", (F.col("own_a.n_shingles") + F.col("own_b.n_shingles")).alias("sizes")), "pairs")
-        wanted = stored(pairs.select(F.explode(F.array("id_a", "id_b")).alias("wanted")).distinct(), "wanted")
-        texts = docs.select("doc_id", "text").join(small(wanted), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
-        texts = stored(texts.select("text").mapInArrow(long_sketches, "key long, bits array<long>, text string")
-                       .where("key is not null").dropDuplicates(["key"]), "sketches")
-        both = pairs.join(texts.select(F.col("key").alias("a"), F.col("bits").alias("x")), "a").join(
-            texts.select(F.col("key").alias("b"), F.col("bits").alias("y")), "b")
-        differ = F.aggregate(F.zip_with("x", "y", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, k: n + k)
-        pairs = stored(both.where(7 * differ <= F.col("sizes")).select("a", "b").distinct(), "close-pairs")
-        both = pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("x")), "a").join(
-            texts.select(F.col("key").alias("b"), F.col("text").alias("y")), "b")
-        return both.where(F.arrow_udf(alike, "boolean")("x", "y")).select("a", "b")
-
-    near = "4 * least(p.n, m.n) >= 3 * greatest(p.n, m.n)"
-    links, part, texts = None, members.withColumn("part", F.col("key")), None
-    turn, width = 0, 1
+    often = described.where("counts is not null").select(F.explode(F.arrays_zip("often", "counts")).alias("c"))
+    often = often.groupBy("c.often").agg(F.sum("c.counts").alias("n")).toArrow()  # at most a row for each counter
+    ranks = np.zeros(1 << COUNTED, np.uint8)
+    ranks[often["often"].to_numpy()] = 8 * np.log2(often["n"].to_numpy().astype(float)).clip(0, 31)
+    members = docs.select("text").mapInArrow(rarest_blocks(spark.sparkContext.broadcast(ranks)), "block long, key long")
+    shared = shared_blocks(members.repartition("block").distinct())
+    texts = shared.groupBy("key").agg(F.collect_list("block").alias("blocks"))
+    texts = stored(texts.join(classes.select("key", F.col("n_shingles").alias("n")), "key"), "blocks-by-text")
+    discard(spark, shared)
+
+    links, labels, turn, before = None, None, 0, float("inf")
     while True:
-        parts = part.groupBy("block", "part").agg(F.count("*").alias("own"))
-        open_pairs, rows = parts.groupBy("block").agg((F.pow(F.sum("own"), 2) - F.sum(F.pow("own", 2))).alias("pairs"), F.sum("own").alias("rows")
-                                                      ).agg(F.sum("pairs") / 2, F.sum("rows")).first()
-        if not open_pairs:
+        labelled = texts.withColumn("part", F.col("key")) if labels is None else texts.join(
+            labels.withColumnRenamed("node", "key"), "key", "left").withColumn("part", F.coalesce("component", "key"))
+        rows = labelled.select(F.explode("blocks").alias("block"), "key", "n", "part")
+        parts = rows.groupBy("block", "part").agg(F.count("*").alias("own")).groupBy("block").agg(
+            F.count("*").alias("parts"), F.sum("own").alias("all"), F.max("own").alias("most"), F.max_by("part", F.struct("own", "part")).alias("main"))
+        mixed_blocks = stored(parts.where("parts > 1"), "open")
+        left, members = mixed_blocks.agg(F.sum((F.col("all") - F.col("most")) * F.col("all")), F.sum("all")).first()
+        if not left:
             break
-        last = open_pairs <= PAIRS_PER_MEMBER * max(1, width // MORE_PIVOTS) * rows
-        if last:
-            pivots = part
-        else:  # one order for all blocks, so similar blocks choose the same pivots
-            order = Window.partitionBy("block").orderBy(F.xxhash64("key", F.lit(turn)), "key")
-            pivots = stored(part.withColumn("place", F.row_number().over(order)).where(F.col("place") <= width).drop("place"), "pivots")
-        pairs = part.alias("m").join(pivots.alias("p"), "block").where("m.part <> p.part").where(near)
-        if last:
-            pairs = pairs.where("m.key < p.key")
-        found = stored(verified(pairs.select(F.col("m.key").alias("a"), F.col("p.key").alias("b"))), "links")
+        rows = stored(rows.join(mixed_blocks.select("block", "main"), "block"), "parts")
+        last = left <= PAIRS_PER_MEMBER * members or 2 * left > before
+        near = "4 * least(p.n, m.n) >= 3 * greatest(p.n, m.n) AND m.part <> p.part"
+        if last:  # of two texts of different parts at least one is not in the main part of the block
+            pairs = rows.alias("m").join(rows.where("part <> main").alias("p"), "block").where(f"{near} AND (m.part = m.main OR m.key < p.key)")
+        else:  # one order for all blocks, so similar blocks choose the same pivot
+            pivots = rows.groupBy("block").agg(F.min_by(F.struct("key", "n", "part"), F.xxhash64("key", F.lit(turn))).alias("p"))
+            few = Window.partitionBy("key").orderBy(F.xxhash64("block", F.lit(turn)))
+            met = rows.withColumn("place", F.row_number().over(few)).where(F.col("place") <= MEETINGS)
+            pairs = met.alias("m").join(pivots.select("block", "p.*").alias("p"), "block").where(near)
+        found = verified(pairs.select(F.col("m.key").alias("a"), F.col("p.key").alias("b")), docs, classes)
         links = found if links is None else links.union(found)
+        discard(spark, mixed_blocks, rows)
         if last:
             break
-        turn, width = turn + 1, width * MORE_PIVOTS
-        if texts is None:  # a label is looked up once for a text, not for each of its blocks
-            texts = stored(members.groupBy("key").agg(F.first("n").alias("n"), F.collect_list("block").alias("blocks")), "blocks-by-text")
-        labels = components(links)
-        part = texts.join(labels, texts["key"] == labels["node"], "left").select(
-            F.explode("blocks").alias("block"), "key", "n", F.coalesce("component", "key").alias("part"))
-        mixed_blocks = part.groupBy("block").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high").select("block")
-        part = stored(part.join(stored(mixed_blocks, "open"), "block"), "parts")
+        turn, before, labels = turn + 1, left, components(links)
     return links if links is not None else spark.createDataFrame([], "a long, b long")
 
 
@@ -259,7 +271,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     equal texts are linked; a missing doc_id is never the smallest unless all are missing.
     """
     docs = docs.select("doc_id", "text")
-    described = stored(docs.mapInArrow(describe, ", ".join(f"{c} long" for c in DESCRIBED[:-1]) + ", counts array<long>"), "documents")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = ", ".join([f"doc_id {kind}", *(f"{c} long" for c in DESCRIBED[1:-2]), "often array<int>", "counts array<int>"])
+    described = stored(docs.mapInArrow(describe, schema), "documents")
     rows = described.where("n_shingles is not null").select("doc_id", "n_shingles", "key")
     first = stored(described.where("key is not null").groupBy("key").agg(
         F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n_shingles", *SHORT))), "sets-by-key")

@@ -76,3 +76,13 @@ def test_odd_rows(spark):
     assert sorted(map(str, similar.near_duplicates(docs).collect())) == sorted(
         f"Row(doc_id={i}, n_shingles={n}, component_id={c})" for i, n, c in [(None, 3, 5), (5, 3, 5), (5, 3, 5), (None, 0, None), (6, 1, 6)])
     assert similar.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_text_ids_and_rounds_of_pivots(spark, monkeypatch):
+    """Made-up near copies whose ids are texts, compared in rounds."""
+    monkeypatch.setattr(similar, "PAIRS_PER_MEMBER", 0)
+    rng = random.Random(9)
+    bases = [[f"w{rng.randrange(9999)}" for _ in range(200)] for _ in range(3)]
+    docs = [(f"{g}-{k:02}", " ".join(edited(rng, base, 0.01))) for g, base in enumerate(bases) for k in range(30)]
+    got = similar.near_duplicates(spark.createDataFrame(docs, "doc_id string, text string").repartition(5)).collect()
+    assert {tuple(r) for r in got} == brute(docs)
