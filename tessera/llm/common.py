@@ -45,10 +45,9 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
 MADE: list[str] = []
 
 
-def discard(spark: SparkSession, *tables: DataFrame) -> None:
-    """Delete tables made by ``stored``, once nothing that is still to be computed reads them; all of this
-    process if none are named."""
-    for path in [t.stored_at for t in tables] or list(MADE):
+def discard(spark: SparkSession, *tables: DataFrame | str) -> None:
+    """Delete tables made by ``stored``, or their folders, once nothing that is still to be computed reads them."""
+    for path in [t if isinstance(t, str) else t.stored_at for t in tables]:
         if path in MADE:
             MADE.remove(path)
             folder = spark._jvm.org.apache.hadoop.fs.Path(path)

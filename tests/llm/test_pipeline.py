@@ -35,3 +35,16 @@ def test_missing_and_repeated_ids(spark, tmp_path):
     assert left(keep_one_of_similar(spark, similar, "")) == sorted([(1, a), (2, b), (3, c), (None, d), (4, None), (4, None)], key=str)
     spark.createDataFrame([(1, a)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     assert left(remove_benchmark_text(spark, docs((None, a), (None, b), (5, a), (5, c)), str(tmp_path))) == sorted([(None, b), (5, c)], key=str)
+
+
+def test_spent_tables_are_deleted_and_empty_tables_work(spark, tmp_path):
+    """Made-up documents: after a run only the stages' results are left in the shared folder."""
+    from tessera.llm.common import MADE
+
+    schemas = {"documents": "doc_id long, text string, lang string, source string, n_chars long", "benchmark": "item_id long, text string",
+               "labels": "doc_id long, quality int, toxic int"}
+    for name, schema in schemas.items():
+        spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    before = list(MADE)
+    assert run(spark, str(tmp_path)).count() == 0
+    assert not set(MADE) - set(before)
