@@ -1,18 +1,38 @@
 """The cleaning pipeline: from raw documents to token ids for training.
 
 Each stage is a function of (spark, docs, tables folder) and works on all documents that the stage
-before it kept. All but the last return the columns of ``documents``.
+before it kept. All but the last return the columns of ``documents``. A stage's result has to be written
+before another stage is called, which deletes the tables that it was computed from.
 """
 
 from __future__ import annotations
 
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import bpe, contamination, lines, quality, similar
-from tessera.llm.common import read_columns, stored
+from tessera.llm.common import MADE, discard, read_columns, stored
+from tessera.session import write_aside
+
+#: Tables that the last stage has stored on its way.
+SPENT: list[str] = []
+
+
+def stage(function):
+    """Delete what the stage before has left, and note what this one leaves."""
+    @wraps(function)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        discard(spark, *SPENT)
+        others = set(MADE)
+        result = function(spark, docs, tables_dir)
+        SPENT[:] = [path for path in MADE if path not in others]
+        return result
+    return run_stage
 
 
+@stage
 def reject_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
     model = quality.learn(docs, quality.training_labels(read_columns(spark, tables_dir, "labels")))
@@ -20,6 +40,7 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return quality.score(own, model).where("predicted = 1").select("_row.*")
 
 
+@stage
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Delete passages that an earlier document has; drop documents of which no word is left."""
     left = lines.without_repeated_lines(docs)
@@ -34,6 +55,7 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
 
 
+@stage
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of similar documents keep one row, the one with the smallest id.
 
@@ -53,6 +75,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     return left.join(repeated, "_row", "left_anti").select(docs.columns).union(one)
 
 
+@stage
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
     rows = with_row_key(docs)
@@ -60,8 +83,10 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return rows.join(found.where("contaminated").select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
+@stage
 def encode_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of each text, and whether they decode to the text again."""
+    """Token ids of each text, and whether they decode to the text again. A null text has none and counts
+    as empty."""
     encode, decode = bpe.codec(spark, bpe.default_vocabulary())
     ids = docs.select("doc_id", "text", encode("text").alias("token_ids"))
     return ids.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids",
@@ -80,6 +105,7 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run all stages on ``documents``; each one's result is stored before the next begins."""
     docs = read_columns(spark, tables_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+    for name, run_stage in STAGES:
+        docs = write_aside(run_stage(spark, docs, tables_dir), name.replace(" ", "-"))
+    discard(spark, *SPENT)
     return docs
