@@ -193,13 +193,20 @@ def shared_blocks(members: DataFrame) -> DataFrame:
     return stored(members.select("block", "key", (F.min("key").over(own) < F.max("key").over(own)).alias("shared")).where("shared").drop("shared"), "blocks")
 
 
+def differing(a: str, b: str) -> str:
+    """SQL for the number of bits in which the short sketches of two structs differ."""
+    return " + ".join(f"bit_count({a}.{c} ^ {b}.{c})" for c in SHORT)
+
+
 def verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame:
     """Of pairs (a, b) of set keys, those with a similarity of 0.75 or more."""
     spark = docs.sparkSession
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    sides = [classes.select(F.col("key").alias(k), F.col("doc_id").alias(f"id_{k}"), F.col("n_shingles").alias(f"n_{k}")) for k in "ab"]
-    pairs = stored(pairs.join(sides[0], "a").join(sides[1], "b").withColumn("sizes", F.col("n_a") + F.col("n_b")), "pairs")
-    wanted = stored(pairs.select(F.explode(F.array("id_a", "id_b")).alias("wanted")).distinct(), "wanted")
+    sides = [classes.select(F.col("key").alias(k), F.col("doc_id").alias(f"id_{k}"), F.struct("n_shingles", *SHORT).alias(k * 2)) for k in "ab"]
+    sizes = F.col("aa.n_shingles") + F.col("bb.n_shingles")
+    pairs = pairs.join(sides[0], "a").join(sides[1], "b").where(f"7 * ({differing('aa', 'bb')}) <= aa.n_shingles + bb.n_shingles")
+    pairs = stored(pairs.select("a", "b", "id_a", "id_b", sizes.alias("sizes")), "pairs")
+    wanted = stored(pairs.select(F.col("id_a").alias("wanted")).distinct().union(pairs.select("id_b").distinct()).distinct(), "wanted")
     texts = docs.select("doc_id", "text").join(small(wanted), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
     texts = stored(texts.select("text").mapInArrow(long_sketches, "key long, bits array<long>, text string")
                    .where("key is not null").dropDuplicates(["key"]), "sketches")
@@ -227,34 +234,35 @@ def similar_links(docs: DataFrame, described: DataFrame, classes: DataFrame) ->
     members = docs.select("text").mapInArrow(rarest_blocks(spark.sparkContext.broadcast(ranks)), "block long, key long")
     shared = shared_blocks(members.repartition("block").distinct())
     texts = shared.groupBy("key").agg(F.collect_list("block").alias("blocks"))
-    texts = stored(texts.join(classes.select("key", F.col("n_shingles").alias("n"), F.struct(*SHORT).alias("sketch")), "key"), "blocks-by-text")
+    texts = stored(texts.join(classes.select("key", F.col("n_shingles").alias("n")), "key"), "blocks-by-text")
     discard(spark, shared)
 
     links, labels, turn, before = None, None, 0, float("inf")
     while True:
         labelled = texts.withColumn("part", F.col("key")) if labels is None else texts.join(
             labels.withColumnRenamed("node", "key"), "key", "left").withColumn("part", F.coalesce("component", "key"))
-        rows = labelled.select(F.explode("blocks").alias("block"), "key", "n", "part", "sketch")
+        rows = labelled.select(F.explode("blocks").alias("block"), "key", "n", "part")
         parts = rows.groupBy("block", "part").agg(F.count("*").alias("own")).groupBy("block").agg(
             F.count("*").alias("parts"), F.sum("own").alias("all"), F.max("own").alias("most"), F.max_by("part", F.struct("own", "part")).alias("main"))
         mixed_blocks = stored(parts.where("parts > 1"), "open")
         left, members = mixed_blocks.agg(F.sum((F.col("all") - F.col("most")) * F.col("all")), F.sum("all")).first()
         if not left:
             break
-        rows = stored(rows.join(mixed_blocks.select("block", "main"), "block"), "parts")
+        open_rows = rows = stored(rows.join(mixed_blocks.select("block", "main"), "block"), "parts")
         last = left <= PAIRS_PER_MEMBER * members or 2 * left > before
-        bits = " + ".join(f"bit_count(m.sketch.{c} ^ p.sketch.{c})" for c in SHORT)
-        near = f"m.part <> p.part AND 4 * least(p.n, m.n) >= 3 * greatest(p.n, m.n) AND 7 * ({bits}) <= m.n + p.n"
+        near = "m.part <> p.part AND 4 * least(p.n, m.n) >= 3 * greatest(p.n, m.n)"
         if last:  # of two texts of different parts at least one is not in the main part of the block
-            pairs = rows.alias("m").join(rows.where("part <> main").alias("p"), "block").where(f"{near} AND (m.part = m.main OR m.key < p.key)")
+            rows = rows.join(classes.select("key", F.struct(*SHORT).alias("sketch")), "key")
+            pairs = rows.alias("m").join(rows.where("part <> main").alias("p"), "block").where(
+                f"{near} AND (m.part = m.main OR m.key < p.key) AND 7 * ({differing('m.sketch', 'p.sketch')}) <= m.n + p.n")
         else:  # one order for all blocks, so similar blocks choose the same pivot
-            pivots = rows.groupBy("block").agg(F.min_by(F.struct("key", "n", "part", "sketch"), F.xxhash64("key", F.lit(turn))).alias("p"))
+            pivots = rows.groupBy("block").agg(F.min_by(F.struct("key", "n", "part"), F.xxhash64("key", F.lit(turn))).alias("p"))
             few = Window.partitionBy("key").orderBy(F.xxhash64("block", F.lit(turn)))
             met = rows.withColumn("place", F.row_number().over(few)).where(F.col("place") <= MEETINGS)
             pairs = met.alias("m").join(pivots.select("block", "p.*").alias("p"), "block").where(near)
         found = verified(pairs.select(F.col("m.key").alias("a"), F.col("p.key").alias("b")), docs, classes)
         links = found if links is None else links.union(found)
-        discard(spark, mixed_blocks, rows)
+        discard(spark, mixed_blocks, open_rows)
         if last:
             break
         turn, before, labels = turn + 1, left, components(links)
