@@ -61,6 +61,7 @@ class Vocabulary:
         for rank, pair in enumerate(spec["model"]["merges"]):
             a, b = pair if isinstance(pair, list) else pair.split(" ")
             self.merges[vocab[a], vocab[b]] = (rank, vocab[a + b])
+        self.table = pa.array(self.bytes_of, pa.binary())
         self._prepare()
 
     def _prepare(self) -> None:
@@ -249,7 +250,7 @@ class Vocabulary:
         """Token ids of whole texts, as the bytes of 32-bit integers."""
         cut = []
         for text in texts:
-            parts = self.split_special.split(text) if self.split_special else [text]
+            parts = self.split_special.split(text) if any(w in text for w in self.special) else [text]
             cut.append(self.chunks(text) if len(parts) == 1 else
                        [c for k, part in enumerate(parts) for c in ([part] if k % 2 else self.chunks(part))])
         if len(self.cache) > MAX_CACHED:
@@ -271,6 +272,15 @@ class Vocabulary:
         """The text of a list of token ids; bytes that are not UTF-8 become U+FFFD."""
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
+    def decode_all(self, ids: pa.Array, ends: np.ndarray) -> list[str]:
+        """The texts of many lists of ids in a row, given where each begins and the last ends."""
+        if not len(ids):
+            return [""] * (len(ends) - 1)
+        raw = self.table.take(ids)
+        _, offsets, data = raw.buffers()
+        at, data = np.frombuffer(offsets, np.int32)[raw.offset + ends].tolist(), memoryview(data)
+        return [str(data[a:b], "utf-8", "replace") for a, b in zip(at, at[1:])]
+
     def __getstate__(self):
         return self.__dict__ | {"cache": {}, "older": {}}
 
@@ -292,12 +302,11 @@ def codec(spark: SparkSession, path: str):
         return pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
 
     def decode(ids: pa.Array) -> pa.Array:
-        vocabulary = shared.value
-        flat = ids.values.to_numpy(zero_copy_only=False)
-        ends = ids.offsets.to_numpy()
-        rows = list(zip(ends[:-1], ends[1:], ids.is_valid().to_pylist()))
-        done = [pa.array([vocabulary.decode(flat[a:b].tolist()) if there else None for a, b, there in rows[at: at + SLICE]], pa.string())
-                for at in range(0, len(rows), SLICE)]
+        done, ends, there = [], ids.offsets.to_numpy(), ids.is_valid().to_pylist()
+        for at in range(0, len(ids), SLICE):
+            own = ends[at: at + SLICE + 1]
+            texts = shared.value.decode_all(ids.values.slice(own[0], own[-1] - own[0]), own - own[0])
+            done.append(pa.array([t if ok else None for t, ok in zip(texts, there[at: at + SLICE])], pa.string()))
         return pa.concat_arrays(done) if done else pa.array([], pa.string())
 
     return F.arrow_udf(encode, "array<int>"), F.arrow_udf(decode, "string")
