@@ -19,7 +19,7 @@ from ahocorasick import STORE_INTS, Automaton
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read_columns
+from tessera.llm.common import read_columns, short_batches
 
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 ODD_SPACE = regex.compile(r" (?:[\s\x1c-\x1f]|\Z)")
@@ -291,6 +291,7 @@ def codec(spark: SparkSession, path: str):
     The file is read where the plan is built and sent to the executors (a few MB). Null text
     encodes to no tokens; null ids decode to null.
     """
+    short_batches(spark)
     shared = spark.sparkContext.broadcast(Vocabulary(path))
 
     def encode(texts: pa.Array) -> pa.Array:
@@ -312,6 +313,20 @@ def codec(spark: SparkSession, path: str):
     return F.arrow_udf(encode, "array<int>"), F.arrow_udf(decode, "string")
 
 
+def round_trip(spark: SparkSession, path: str):
+    """A column function from text to a struct of its token ids (``ids``) and the text they decode to (``text``).
+
+    Spark puts one Python function into another and would encode every text twice to get both.
+    """
+    encode, decode = (function.func for function in codec(spark, path))
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "text"])
+
+    return F.arrow_udf(both, "struct<ids: array<int>, text: string>")
+
+
 def with_token_ids(docs: DataFrame, path: str, text: str = "text", into: str = "token_ids") -> DataFrame:
     """Add the token ids of each row's text; a column already named ``into`` is replaced."""
     encode, _ = codec(docs.sparkSession, path)
@@ -324,11 +339,10 @@ def digest(text: Column) -> Column:
 
 def token_digests(docs: DataFrame, path: str) -> DataFrame:
     """Per document: token count, digest of its token ids, and digest of the text decoded again."""
-    encode, decode = codec(docs.sparkSession, path)
-    ids = docs.select("doc_id", encode("text").alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                      digest(F.array_join("ids", ",")).alias("ids_sha256"),
-                      digest(decode("ids")).alias("decoded_sha256"))
+    both = docs.select("doc_id", round_trip(docs.sparkSession, path)("text").alias("both"))
+    return both.select("doc_id", F.size("both.ids").cast("long").alias("n_tokens"),
+                       digest(F.array_join("both.ids", ",")).alias("ids_sha256"),
+                       digest(F.col("both.text")).alias("decoded_sha256"))
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:

@@ -54,6 +54,20 @@ def discard(spark: SparkSession, *tables: DataFrame | str) -> None:
             folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+#: Texts that go to Python at once.
+BATCH = 1000
+
+
+def short_batches(spark: SparkSession) -> None:
+    """Let the session send at most BATCH rows to Python at once, from now on.
+
+    A batch is held several times, by Spark and by Python, and texts can be long.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH:
+        spark.conf.set(name, BATCH)
+
+
 #: Tables with at most so many rows of a few numbers each are sent to every task.
 SMALL = 500_000
 
