@@ -64,9 +64,26 @@ class Lexicon:
     texts: int
 
 
+#: Steps into which word counts are divided between one power of two and the next.
+GRADES = 1024
+
+
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The words with the highest counts, ``most`` at most, found without sorting all words.
+
+    Words are counted by grades of their count, within which equal counts are spread by a hash; the highest
+    grades that fit are taken whole. However many tasks there are, the driver gets a row for each grade.
+    """
+    spread = F.pmod(F.xxhash64("word"), F.lit(1 << 20)) / (1 << 20)
+    graded = counts.withColumn("grade", F.floor(GRADES * F.log2(F.col("n") + spread)))
+    sizes = graded.groupBy("grade").agg(F.count("*").alias("words")).toPandas().sort_values("grade", ascending=False)
+    whole = sizes["grade"][sizes["words"].cumsum() <= most]
+    return graded.where(F.col("grade") >= int(whole.min()) if len(whole) else F.lit(False)).drop("grade")
+
+
 def build_lexicon(counts: DataFrame, texts: int, symbols: int, frequent: int) -> Lexicon:
     """Symbol 0 is the end of a text, then come the named words, then the classes."""
-    top = counts.orderBy(F.desc("n"), "word").limit(frequent).toPandas()
+    top = most_frequent(counts, frequent).orderBy(F.desc("n"), "word").toPandas()
     words = {bytes(w): k for k, w in enumerate(top["word"])}
     n = top["n"].to_numpy(np.int64)
     symbol = np.array([1 + (k if k < symbols else symbols + word_class(w)) for w, k in words.items()], np.int32)
