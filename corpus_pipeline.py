@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import bpe, contamination, lines, quality, similar
-from tessera.llm.common import MADE, discard, read_columns, stored
+from tessera.llm.common import MADE, discard, read_columns, short_batches, stored
 from tessera.session import write_aside
 
 #: Tables that the last stage has stored on its way.
@@ -24,6 +24,7 @@ def stage(function):
     """Delete what the stage before has left, and note what this one leaves."""
     @wraps(function)
     def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        short_batches(spark)
         discard(spark, *SPENT)
         others = set(MADE)
         result = function(spark, docs, tables_dir)
@@ -87,10 +88,9 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def encode_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each text, and whether they decode to the text again. A null text has none and counts
     as empty."""
-    encode, decode = bpe.codec(spark, bpe.default_vocabulary())
-    ids = docs.select("doc_id", "text", encode("text").alias("token_ids"))
-    return ids.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids",
-                      (decode("token_ids") == F.coalesce("text", F.lit(""))).alias("decodes"))
+    both = docs.select("doc_id", "text", bpe.round_trip(spark, bpe.default_vocabulary())("text").alias("both"))
+    return both.select("doc_id", F.size("both.ids").alias("n_tokens"), F.col("both.ids").alias("token_ids"),
+                       (F.col("both.text") == F.coalesce("text", F.lit(""))).alias("decodes"))
 
 
 STAGES = [
