@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tessera.operators import connections as ops
 from tessera.operators.ratings import approx_quantiles
 from tessera.sources.flights import flight_line_rejects as _rejects
-from tessera.sources.flights import load_flights, short_flight_lines
+from tessera.sources.flights import SCHEDULE, load_flights, short_flight_lines
 from tessera.sources.flights import parse_flight_lines as parse_planned
 from tessera.session import write_aside
 from tessera.sources.tables import read_table
@@ -89,7 +89,7 @@ def route_connection_delays_by_hub(spark: SparkSession, tables_dir: str, start:
 
 def missed_connections_by_hub(spark: SparkSession, tables_dir: str, start: str = START, end: str = END) -> DataFrame:
     """How many planned same-day connections at each airport were made, missed or not flown."""
-    flights = parse_planned(read_table(spark, tables_dir, "flight_lines"), planned=True)
+    flights = parse_planned(read_table(spark, tables_dir, "flight_lines"), SCHEDULE)
     return ops.connection_outcomes(ops.flights_in_window(flights, start, end))
 
 

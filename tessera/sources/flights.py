@@ -11,6 +11,8 @@ departure and arrival (HHmm), 25 and 36 their delays (minutes, negative when ear
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +39,15 @@ POSITIONS = {
     "dep_lateness": 25,
     "planned_arr": 34,
     "arr_lateness": 36,
+    "carrier": 8,
+    "flight_number": 10,
 }
 
+#: Fields that are read on request, and their types.
+FURTHER_FIELDS = {
+    "planned_dep": "int", "planned_arr": "int", "dep_lateness": "double", "arr_lateness": "double", "carrier": "string", "flight_number": "string"}
+SCHEDULE = ("planned_dep", "planned_arr", "dep_lateness", "arr_lateness")
+
 
 # Values are read with Spark's CSV parser; 60 columns leave room beyond the 50 of a record.
 CSV_WIDTH = 60
@@ -102,21 +111,15 @@ def split_lines(lines: DataFrame) -> DataFrame:
     return lines.select("*", F.inline(F.array(parsed)))
 
 
-def schedule(fields: Column) -> list[Column]:
-    """Planned clock times and how late the flight was against them."""
-    return [_field(fields, name).try_cast(kind).alias(name) for name, kind in (
-        ("planned_dep", "int"), ("planned_arr", "int"), ("dep_lateness", "double"), ("arr_lateness", "double"))]
-
-
-def parse_flight_lines(lines: DataFrame, planned: bool = False) -> DataFrame:
-    """Typed flights, one per distinct accepted (line, source_file); with ``planned`` also their schedule.
+def parse_flight_lines(lines: DataFrame, further: Iterable[str] = ()) -> DataFrame:
+    """Typed flights, one per distinct accepted (line, source_file), with the ``further`` fields named.
 
     Copies are merged last, grouping on the parsed columns together with the raw line;
     filters applied to the result on parsed columns are therefore pushed below the merge
     and shrink its shuffle to the rows they keep."""
     split = split_lines(lines.select("line", "source_file"))
     accepted = split.where(line_reason(F.col("line"), F.col("n_fields"), F.col("f")).isNull())
-    extra = schedule(F.col("f")) if planned else []
+    extra = [_field(F.col("f"), name).try_cast(FURTHER_FIELDS[name]).alias(name) for name in further]
     typed = accepted.select(*typed_flight(F.col("f")), *extra, "source_file", "line")
     return typed.distinct().drop("line")
 

@@ -20,6 +20,13 @@ def test_similar_movies_against_sql(spark, folder):
     assert_matches_sql(tastes.similar_movies(spark, d), duck_for(d), tastes.SIMILAR_MOVIES_SQL)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_recommendations_against_sql(spark, folder):
+    d = f"{data_root()}/{folder}"
+    # Scores halfway between two roundings may be rounded either way.
+    assert_matches_sql(tastes.movie_recommendations(spark, d), duck_for(d), tastes.MOVIE_RECOMMENDATIONS_SQL, rel=1e-6)
+
+
 def test_blocks_equal_one_product(spark, monkeypatch):
     """Made-up values, among them a user with all items; the items lie in many blocks and the users in many slices."""
     monkeypatch.setattr(similarity, "BLOCK", 7)
