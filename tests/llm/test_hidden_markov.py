@@ -63,3 +63,12 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, score string")
     assert hm.score_texts(docs, "true").columns == ["doc_id", "text", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     assert hm.score_texts(docs, "true").count() == 0
+
+
+def test_most_frequent_words_are_bounded(spark):
+    """Invented counts: a few frequent words and many that occur once."""
+    counts = spark.createDataFrame([(f"w{k}".encode(), 1000 - k if k < 20 else 1) for k in range(3000)], "word binary, n long")
+    assert hm.most_frequent(counts, 3000).count() == 3000
+    some = [r.n for r in hm.most_frequent(counts, 500).collect()]
+    assert 400 < len(some) <= 500 and sum(n > 1 for n in some) == 20
+    assert hm.most_frequent(counts.limit(0), 5).count() == 0
