@@ -11,6 +11,7 @@ from tessera.functions.scalar import rating_class
 from tessera.operators.knn import majority_vote
 from tessera.operators.vector_knn import nearest_rows
 from tessera.plans.ratings import VALID_RATINGS_CTE
+from tessera.session import write_aside
 from tessera.sources.ratings import MAX_STARS, MIN_STARS, load_valid_ratings
 
 STARS = range(MIN_STARS, MAX_STARS + 1)
@@ -38,7 +39,7 @@ def movie_year_cases(valid: DataFrame) -> DataFrame:
 def next_year_rating_class(spark: SparkSession, tables_dir: str, target: int = 2005, k: int = 5,
                            features: Sequence[str] = tuple(STAR_SHARES)) -> DataFrame:
     """Forecast each movie's rating class in ``target`` from the k earlier movie-years most alike."""
-    cases = movie_year_cases(load_valid_ratings(spark, tables_dir))
+    cases = write_aside(movie_year_cases(load_valid_ratings(spark, tables_dir)), "movie-years")
     queries = cases.where(F.col("rating_year") == target - 1)
     train = cases.where((F.col("rating_year") < target - 1) & F.col("label").isNotNull()).withColumnRenamed("movie_id", "other_id")
     near = nearest_rows(train, queries, "movie_id", features, k, ["other_id", "rating_year"])

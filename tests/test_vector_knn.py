@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tessera.operators.vector_knn import nearest_rows
+from tessera.operators.vector_knn import nearest_of_cell, nearest_rows
 from tessera.plans import forecast
 from tests.conftest import assert_matches_sql, data_root, duck_for
 from tests.test_plans import plan_text
@@ -33,6 +34,14 @@ def test_equals_exhaustive_scoring(spark, width, cells):
     assert nearest_rows(train.where("row_id in (3, 200)"), queries, "q", names, 7, ["row_id"]).count() == 2 * len(asked)
 
 
+def test_only_near_rows_leave_a_cell():
+    """Made-up points: of 1,000 rows that all fit a query's range, the nearest and those that may tie leave."""
+    rows = pa.table({"row_id": np.arange(1000), "f": np.arange(1000) / 10, "_cell": np.zeros(1000, int), "_reach": np.arange(1000) / 10})
+    asked = pa.table({"_query": [7, 8], "_q0": [0.0, 50.02], "_cell": [0, 0], "_low": [-1.0, -1.0], "_high": [200.0, 200.0]})
+    near = nearest_of_cell(["f"], ["_q0"], 3, 2e-6)(asked, rows).to_pydict()
+    assert sorted(zip(near["_query"], near["row_id"])) == [(7, 0), (7, 1), (7, 2), (8, 499), (8, 500), (8, 501)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_next_year_forecast_against_sql(spark, folder):
     d = f"{data_root()}/{folder}"
