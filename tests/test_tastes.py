@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +42,14 @@ def test_blocks_equal_one_product(spark, monkeypatch):
     assert {(r.item, r.similar_id): r.similarity for r in got} == pytest.approx({(i, j): want[i, j] for i in range(40) for j in range(40) if i != j and want[i, j] > 0})
 
 
+def test_only_the_most_alike_leave_two_blocks():
+    """Made-up ratings of one user for 40 items in two blocks: of 400 pairs each item keeps its 3 lowest, as all are equal."""
+    rows = pa.table({"user": [1, 1], "own": [0, 1], "low": [0, 0], "high": [1, 1], "items": [list(range(20)), list(range(20, 40))], "values": [[1.0] * 20] * 2})
+    got = similarity.block_matches(3, 6)(rows).to_pydict()
+    want = {(i, j) for i in range(20) for j in (20, 21, 22)} | {(i, j) for i in range(20, 40) for j in (0, 1, 2)}
+    assert len(got["item"]) == len(want) and set(zip(got["item"], got["similar_id"])) == want and set(got["similarity"]) == {1.0}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_predictions_are_about_as_good_as_the_simple_rule(spark, folder):
     d = f"{data_root()}/{folder}"
