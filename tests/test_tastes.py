@@ -50,6 +50,14 @@ def test_only_the_most_alike_leave_two_blocks():
     assert len(got["item"]) == len(want) and set(zip(got["item"], got["similar_id"])) == want and set(got["similarity"]) == {1.0}
 
 
+def test_only_the_best_items_of_a_user_leave_a_slice():
+    """Made-up similarities of one item to 50 others, one of which the user knows."""
+    values = pa.table({"user": [5, 5], "item": [1, 60], "value": [2.0, -1.0]})
+    near = pa.table({"item": [1] * 50, "similar_id": list(range(11, 61)), "similarity": [k / 100 for k in range(1, 51)]})
+    got = similarity.votes_of_users(2, 9)(values, near).to_pydict()
+    assert got == {"user": [5, 5], "item": [59, 58], "score": [0.98, 0.96]}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_predictions_are_about_as_good_as_the_simple_rule(spark, folder):
     d = f"{data_root()}/{folder}"
