@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,31 +86,60 @@ def read_movie_year_avg(spark: SparkSession, out_dir: str) -> DataFrame:
 
 COUNTED_SCHEMA = "movie_id long, user_id long, rating int, rated_on date, n long"
 #: Files may hold rows that arrived up to so long before rows of earlier files.
-DISORDER = "1 day"
+DISORDER = dt.timedelta(days=1)
+#: Groups of ratings whose last counted arrivals are remembered together.
+GROUPS = 4096
+
+
+def count_arrivals(ratings: np.ndarray, at: np.ndarray, live: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often each rating counts, and its last counted arrival: rows (rating's four columns, number or time).
+
+    ``live`` has the last counted arrivals so far. Arrivals of different ratings are judged at once,
+    first the earliest of each rating, then the second, and so on."""
+    keys, of = np.unique(np.vstack([live[:, :4], ratings]), axis=0, return_inverse=True)
+    known, of = of.ravel()[:len(live)], of.ravel()[len(live):]
+    last, seen, n = np.zeros(len(keys), np.int64), np.zeros(len(keys), bool), np.zeros(len(keys), np.int64)
+    last[known], seen[known] = live[:, 4], True
+    order = np.lexsort((at, of))
+    of, at = of[order], at[order]
+    turn = np.arange(len(of)) - np.searchsorted(of, of)
+    order = np.argsort(turn, kind="stable")
+    for some in np.split(order, np.cumsum(np.bincount(turn))[:-1]) if len(of) else ():
+        some = some[~seen[of[some]] | (at[some] - last[of[some]] > span)]
+        last[of[some]], seen[of[some]] = at[some], True
+        n[of[some]] += 1
+    return np.column_stack([keys, n])[n > 0], np.column_stack([keys, last])
 
 
 def first_deliveries(valid: DataFrame, max_delay: dt.timedelta) -> DataFrame:
     """Per rating and batch, how many of its rows count: those with no counted one at most ``max_delay``
     before. Only the last counted arrival of each rating is remembered, and only until no row that is
-    still to come can be its copy."""
-    span = max_delay // dt.timedelta(microseconds=1)
+    still to come can be its copy. Ratings are judged in groups, each with one entry in the state."""
+    micros = dt.timedelta(microseconds=1)
+    span, disorder = max_delay // micros, DISORDER // micros
 
     def count(key, batches, state):
-        if state.hasTimedOut:
+        live = np.frombuffer(state.get[0], np.int64).reshape(-1, 5) if state.exists else np.zeros((0, 5), np.int64)
+        passed = state.getCurrentWatermarkMs() * 1000
+        if not state.hasTimedOut:
+            rows = np.vstack([b[["movie_id", "user_id", "rating", "day", "at"]].to_numpy(np.int64) for b in batches])
+            counted, live = count_arrivals(rows[:, :4], rows[:, 4], live, span)
+            passed = max(passed, int(rows[:, 4].max()) - disorder)
+            if len(counted):
+                yield pd.DataFrame(counted, columns=["movie_id", "user_id", "rating", "day", "n"]).astype({"rating": "int32", "day": "int32"})
+        live = live[live[:, 4] + span >= passed]
+        if len(live):
+            state.update((live.tobytes(),))
+            state.setTimeoutTimestamp(max((int(live[:, 4].max()) + span) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
+        elif state.exists:
             state.remove()
-            return
-        last, n = state.get[0] if state.exists else None, 0
-        for at in sorted(t for rows in batches for t in rows["at"].tolist()):
-            if last is None or at - last > span:
-                last, n = at, n + 1
-        over = (last + span) // 1000 + 1
-        state.update((last,))
-        state.setTimeoutTimestamp(max(over, state.getCurrentWatermarkMs() + 1))
-        if n:
-            yield pd.DataFrame([(*key, n)], columns=[*RATING_KEY, "n"])
-
-    arrivals = valid.withWatermark("arrived_at", DISORDER).select(*RATING_KEY, "arrived_at", F.unix_micros("arrived_at").alias("at"))
-    return arrivals.groupBy(*RATING_KEY).applyInPandasWithState(count, COUNTED_SCHEMA, "last long", "append", "EventTimeTimeout")
+
+    arrivals = valid.withWatermark("arrived_at", f"{DISORDER.days} days").select(
+        F.pmod(F.xxhash64(*RATING_KEY), F.lit(GROUPS)).alias("part"), "movie_id", "user_id", "rating", F.unix_date("rated_on").alias("day"),
+        "arrived_at", F.unix_micros("arrived_at").alias("at"))
+    counted = arrivals.groupBy("part").applyInPandasWithState(
+        count, "movie_id long, user_id long, rating int, day int, n long", "live binary", "append", "EventTimeTimeout")
+    return counted.select("movie_id", "user_id", "rating", F.date_from_unix_date("day").alias("rated_on"), "n")
 
 
 def run_movie_year_avg_bounded(spark: SparkSession, source_dir: str, titles: DataFrame, out_dir: str, max_delay: dt.timedelta = dt.timedelta(hours=72),

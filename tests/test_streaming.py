@@ -207,3 +207,13 @@ def test_bounded_redeliveries_over_batches(spark, tmp_path):
         assert means == {1: (5 + 5 + 1 + 1) / 4, 2: 3.0}
     state = spark.read.format("statestore").load(f"{out}/checkpoints/counted").count()
     assert 0 < state < 200
+
+
+def test_arrivals_of_many_ratings_are_judged_at_once():
+    """Made-up arrivals of three ratings: one is remembered from before, one has copies within and beyond the span."""
+    import numpy as np
+
+    ratings, at = np.array([[1, 1, 5, 0]] * 3 + [[1, 2, 4, 0]] * 2 + [[2, 1, 3, 0]]), np.array([100, 0, 50, 73, 60, 7])
+    counted, last = jobs.count_arrivals(ratings, at, np.array([[1, 2, 4, 0, 0]]), 72)
+    assert counted.tolist() == [[1, 1, 5, 0, 2], [1, 2, 4, 0, 1], [2, 1, 3, 0, 1]]
+    assert last.tolist() == [[1, 1, 5, 0, 100], [1, 2, 4, 0, 73], [2, 1, 3, 0, 7]]
