@@ -57,3 +57,12 @@ def test_delay_percentiles_rank_bounds(spark, folder):
             assert _rank_ok(totals, r.p, r.value), (r.p, r.value)
         else:
             assert r.value is None
+
+
+def test_rater_sketches_grow_with_the_raters(spark):
+    """A full sketch for each movie would fill a task's memory where there are very many movies."""
+    from tessera.operators.ratings import approx_distinct_raters
+    from tests.test_plans import plan_text
+
+    raters = approx_distinct_raters(spark.range(300).selectExpr("id % 100 AS movie_id", "id AS user_id"))
+    assert "hll_sketch_agg" in plan_text(raters) and {r.approx_raters for r in raters.collect()} == {3}
