@@ -34,6 +34,9 @@ BANDS = ((64, 20), (1024, 10), (1 << 14, 14), (1 << 19, 19), (1 << 60, 24))
 COUNTED = 22
 #: 64-bit words of the short sketch that each text carries.
 SHORT = [f"s{k}" for k in range(16)]
+#: Where a text's sketch goes with each of its blocks, the words are folded into so many.
+FOLDS = 4
+FOLDED = f"struct({', '.join(f'{' ^ '.join(SHORT[k::FOLDS])} AS {SHORT[k]}' for k in range(FOLDS))})"
 #: 64-bit words of the longer sketch that candidates are compared by before their texts.
 LONG = 128
 #: Texts and bytes handled at once; a longer text is handled alone.
@@ -140,7 +143,8 @@ def rarest_blocks(ranks):
     """Per document the blocks it is joined on: one more than two similar sets can differ in.
 
     ``ranks`` has the place of each counter in the order from rare to common. Of equal sets in a task only
-    the first gives blocks.
+    the first gives blocks. A block is passed on as 40 bits, which are shuffled in less space; different blocks
+    that agree in them only make candidates that are dropped later.
     """
     def run(batches):
         seen = set()
@@ -156,16 +160,19 @@ def rarest_blocks(ranks):
                 begin = np.searchsorted(owner, owner)
                 chosen = np.arange(len(owner)) - begin <= size[owner] // 3
                 values, owner = values[order][chosen], owner[chosen]
-                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(keys[owner])], ["block", "key"])
+                yield pa.RecordBatch.from_arrays([pa.array((values >> np.uint64(24)).view(np.int64)), pa.array(keys[owner])], ["block", "key"])
     return run
 
 
 def long_sketches(batches):
+    """Each text with its set's key and longer sketch; of equal sets in a task only the first."""
+    seen = set()
     for some in slices(batches):
         own, at = shingle_sets(some["text"])
+        new = pa.array([k is not None and k not in seen and not seen.add(k) for k in set_keys(own, at).to_pylist()], pa.bool_())
         bits = parities(own, at, LONG).ravel()
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * LONG), pa.array(bits))
-        yield pa.RecordBatch.from_arrays([set_keys(own, at), lists, some["text"]], ["key", "bits", "text"])
+        yield pa.RecordBatch.from_arrays([set_keys(own, at), lists, some["text"]], ["key", "bits", "text"]).filter(new)
 
 
 def alike(x: pa.Array, y: pa.Array) -> pa.Array:
@@ -193,9 +200,9 @@ def shared_blocks(members: DataFrame) -> DataFrame:
     return stored(members.select("block", "key", (F.min("key").over(own) < F.max("key").over(own)).alias("shared")).where("shared").drop("shared"), "blocks")
 
 
-def differing(a: str, b: str) -> str:
+def differing(a: str, b: str, words: list[str] = SHORT) -> str:
     """SQL for the number of bits in which the short sketches of two structs differ."""
-    return " + ".join(f"bit_count({a}.{c} ^ {b}.{c})" for c in SHORT)
+    return " + ".join(f"bit_count({a}.{c} ^ {b}.{c})" for c in words)
 
 
 def verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -208,14 +215,16 @@ def verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame
     pairs = stored(pairs.select("a", "b", "id_a", "id_b", sizes.alias("sizes")), "pairs")
     wanted = stored(pairs.select(F.col("id_a").alias("wanted")).distinct().union(pairs.select("id_b").distinct()).distinct(), "wanted")
     texts = docs.select("doc_id", "text").join(small(wanted), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
-    texts = stored(texts.select("text").mapInArrow(long_sketches, "key long, bits array<long>, text string")
-                   .where("key is not null").dropDuplicates(["key"]), "sketches")
-    both = pairs.join(texts.select(F.col("key").alias("a"), F.col("bits").alias("x")), "a").join(
-        texts.select(F.col("key").alias("b"), F.col("bits").alias("y")), "b")
+    texts = stored(texts.select("text").mapInArrow(long_sketches, "key long, bits array<long>, text string"), "sketches")
+    bits = texts.select("key", "bits").dropDuplicates(["key"])
+    both = pairs.join(bits.select(F.col("key").alias("a"), F.col("bits").alias("x")), "a").join(
+        bits.select(F.col("key").alias("b"), F.col("bits").alias("y")), "b")
     differ = F.aggregate(F.zip_with("x", "y", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, k: n + k)
     close = stored(both.where(7 * differ <= F.col("sizes")).select("a", "b").distinct(), "close-pairs")
-    both = close.join(texts.select(F.col("key").alias("a"), F.col("text").alias("x")), "a").join(
-        texts.select(F.col("key").alias("b"), F.col("text").alias("y")), "b")
+    ends = close.select(F.explode(F.array("a", "b")).alias("key")).distinct()  # only their texts are shuffled
+    whole = texts.select("key", "text").join(small(ends), "key", "left_semi").dropDuplicates(["key"])
+    both = close.join(whole.select(F.col("key").alias("a"), F.col("text").alias("x")), "a").join(
+        whole.select(F.col("key").alias("b"), F.col("text").alias("y")), "b")
     links = stored(both.where(F.arrow_udf(alike, "boolean")("x", "y")).select("a", "b"), "links")
     discard(spark, pairs, wanted, texts, close)
     return links
@@ -252,9 +261,9 @@ def similar_links(docs: DataFrame, described: DataFrame, classes: DataFrame) ->
         last = left <= PAIRS_PER_MEMBER * members or 2 * left > before
         near = "m.part <> p.part AND 4 * least(p.n, m.n) >= 3 * greatest(p.n, m.n)"
         if last:  # of two texts of different parts at least one is not in the main part of the block
-            rows = rows.join(classes.select("key", F.struct(*SHORT).alias("sketch")), "key")
+            rows = rows.join(classes.select("key", F.expr(FOLDED).alias("sketch")), "key")
             pairs = rows.alias("m").join(rows.where("part <> main").alias("p"), "block").where(
-                f"{near} AND (m.part = m.main OR m.key < p.key) AND 7 * ({differing('m.sketch', 'p.sketch')}) <= m.n + p.n")
+                f"{near} AND (m.part = m.main OR m.key < p.key) AND 7 * ({differing('m.sketch', 'p.sketch', SHORT[:FOLDS])}) <= m.n + p.n")
         else:  # one order for all blocks, so similar blocks choose the same pivot
             pivots = rows.groupBy("block").agg(F.min_by(F.struct("key", "n", "part"), F.xxhash64("key", F.lit(turn))).alias("p"))
             few = Window.partitionBy("key").orderBy(F.xxhash64("block", F.lit(turn)))

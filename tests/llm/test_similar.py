@@ -86,3 +86,17 @@ def test_text_ids_and_rounds_of_pivots(spark, monkeypatch):
     docs = [(f"{g}-{k:02}", " ".join(edited(rng, base, 0.01))) for g, base in enumerate(bases) for k in range(30)]
     got = similar.near_duplicates(spark.createDataFrame(docs, "doc_id string, text string").repartition(5)).collect()
     assert {tuple(r) for r in got} == brute(docs)
+
+
+def test_rows_for_comparing_are_few_and_short():
+    """Made-up copies of two texts: equal texts are sketched once a task, and blocks are short numbers."""
+    import numpy as np
+    import pyarrow as pa
+    from types import SimpleNamespace
+
+    texts = [" ".join(f"{x}{k}" for k in range(40)) for x in "ab"]
+    batch = pa.RecordBatch.from_pydict({"text": pa.array([*texts, None, "", *texts] * 3)})
+    assert [t for some in similar.long_sketches([batch]) for t in some["text"].to_pylist()] == texts
+    ranks = SimpleNamespace(value=np.zeros(1 << similar.COUNTED, np.uint8))
+    found = [b for some in similar.rarest_blocks(ranks)([batch]) for b in some["block"].to_pylist()]
+    assert found and all(0 <= b < 1 << 40 for b in found)
