@@ -161,8 +161,9 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     later = found.join(first, "passage").where("key <> first.key or run <> first.run").select("key", "run")
     runs = runs.select("key", F.explode("runs").alias("run")).union(later)
     runs = runs.groupBy("key").agg(F.collect_set("run").alias("_runs")).withColumnRenamed("key", "_key")
-    left = keyed.join(runs, "_key", "left").withColumn(
-        "_left", F.arrow_udf(delete, "text string, n_lines long, n_removed long")("text", "_runs"))
+    # Not deterministic for Spark, which would else run it once more for a later filter on its results.
+    cut = F.arrow_udf(delete, "text string, n_lines long, n_removed long").asNondeterministic()
+    left = keyed.join(runs, "_key", "left").withColumn("_left", cut("text", "_runs"))
     return left.withColumns({"text": F.col("_left.text"), "n_lines": F.col("_left.n_lines"), "n_removed": F.col("_left.n_removed")}).select(
         *(c for c in docs.columns if c not in ("n_lines", "n_removed")), "n_lines", "n_removed")
 

@@ -77,3 +77,10 @@ def test_odd_rows(spark):
     assert {(r.doc_id, r.text, r.n_removed) for r in got.collect()} == {
         (4, "\nend", 2), (3, f"start\n{long}", 0), (None, None, 0), (5, "", 0), (6, "", 1), (7, "\n \n" + "k " * 50_000, 0)}
     assert without_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_lines_are_deleted_once_where_results_are_filtered(spark):
+    """A filter on n_removed doesn't send the texts to Python a second time."""
+    docs = spark.createDataFrame([(1, "a b"), (2, "c d")], "doc_id long, text string")
+    plan = without_repeated_lines(docs).where("n_removed = 0 or n_removed < n_lines")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
