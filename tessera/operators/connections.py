@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -176,42 +178,58 @@ def _minutes(clock: str):
     return F.floor(F.col(clock) / 100) * 60 + F.col(clock) % 100
 
 
+def hub_day_outcomes(key: tuple, legs: pa.Table) -> pa.Table:
+    """For one hub and day: its planned connections, those whose flights both ran, those with known actual
+    times, and those made. ``legs`` has the flights in (side 0) and out (side 1).
+
+    Pairs are counted without being listed. Of two clock times the earlier one has a 0 in the first binary
+    digit in which they differ: flights are grouped by each digit with all digits before it, where every planned
+    pair meets exactly once. Within a group a running sum over the actual times counts those made. Pairs that
+    return to where they came from are counted the same way per airport and taken off.
+    """
+    side, clock, actual = (legs[c].to_numpy() for c in ("side", "t", "actual"))
+    is_known = legs["actual"].is_valid().to_numpy()
+    order = np.lexsort((1 - side, actual))  # departures come first at equal times
+    flags = np.stack([np.ones(len(side), np.int64), legs["ran"].to_numpy(), is_known], 1)[order]
+    side, clock = side[order], clock[order].astype(np.int64)
+    airport = legs["airport"].combine_chunks().dictionary_encode().indices.to_numpy()[order].astype(np.int64) + 1
+    total = np.zeros(4, np.int64)
+    for sign, place in ((1, np.zeros_like(airport)), (-1, airport)):
+        for digit in range(CLOCK_BITS):
+            use = np.flatnonzero((clock >> digit) & 1 == side)
+            group = (place[use] << CLOCK_BITS | clock[use]) >> (digit + 1)
+            by = np.argsort(group, kind="stable")
+            use, group = use[by], group[by]
+            first = np.flatnonzero(np.diff(group, prepend=-1))
+            if not len(first):
+                continue
+            departs = side[use, None]
+            arrivals, departures = flags[use] * (1 - departs), flags[use] * departs
+            a, d = np.add.reduceat(arrivals, first), np.add.reduceat(departures, first)
+            before = np.repeat(np.cumsum(a[:, 2]) - a[:, 2], np.diff(first, append=len(use)))
+            made = (departures[:, 2] * (np.cumsum(arrivals[:, 2]) - before)).sum()
+            total += sign * np.append((a * d).sum(0), made)
+    return pa.table({"hub": [key[0].as_py()], **{c: [n] for c, n in zip(("planned", "ran", "known", "made"), total.tolist())}})
+
+
 def connection_outcomes(flights: DataFrame) -> DataFrame:
     """Per hub, its planned connections and how many were made, missed, not flown or cannot be judged.
 
     A connection is planned when a flight's planned arrival is before another's planned departure, and
-    made when the actual times are in that order too. Pairs are counted without being listed. Of two
-    clock times the earlier one has a 0 in the first binary digit in which they differ: flights are grouped
-    by each digit with all digits before it, where every planned pair meets exactly once. Within a
-    group a running sum over the actual times counts those made. Pairs that return to where they came
-    from are counted the same way per airport and taken off.
+    made when the actual times are in that order too. Each flight is passed on twice, to the hub and day of its
+    arrival and of its departure, where the pairs are counted.
 
-    Times beyond HHmm and null airports never pair. A group holds sums for one hub and day.
+    Times beyond HHmm and null airports never pair.
     """
-    flights = flights.where(F.col("origin") != F.col("dest"))
     ran = F.coalesce((F.col("cancelled") == F.lit(False)) & (F.col("diverted") == F.lit(False)), F.lit(False))
 
-    def side(number: int, hub: str, other: str, clock: str, lateness: str) -> DataFrame:
-        return flights.select(F.lit(number).alias("side"), F.col(hub).alias("hub"), F.col(other).alias("airport"), "flight_date",
-                              F.col(clock).alias("t"), ran.alias("ran"), F.when(ran, _minutes(clock) + F.col(lateness)).alias("actual"))
-
-    legs = side(0, "dest", "origin", "planned_arr", "arr_lateness").union(side(1, "origin", "dest", "planned_dep", "dep_lateness"))
-    legs = legs.where((F.col("t") >= 0) & (F.col("t") < 1 << CLOCK_BITS) & F.col("flight_date").isNotNull())
-    legs = legs.groupBy(*legs.columns).agg(F.count(F.lit(1)).alias("n"))
-    digits = ", ".join(str(k) for k in range(CLOCK_BITS))
-    legs = legs.select("*", F.expr(f"explode(filter(array({digits}), d -> (shiftright(t, d) & 1) = side))").alias("digit"))
-    legs = legs.withColumn("before", F.expr("shiftright(t, digit + 1)")).withColumn("airport", F.explode(F.array("airport", F.lit(None))))
-    key = ["hub", "flight_date", "airport", "digit", "before"]
-    known = F.when(F.col("actual").isNotNull(), F.col("n")).otherwise(0)
-    arrived = F.sum(F.when(F.col("side") == 0, known).otherwise(0)).over(  # departures come first at equal times
-        Window.partitionBy(*key).orderBy(F.asc_nulls_last("actual"), F.desc("side")).rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    met = legs.withColumn("made", F.when(F.col("side") == 1, known * arrived).otherwise(0))
-
-    def pairs(n):  # arrivals times departures of a group
-        return F.sum(F.when(F.col("side") == 0, n).otherwise(0)) * F.sum(F.when(F.col("side") == 1, n).otherwise(0))
-
-    sums = met.groupBy(*key).agg(pairs(F.col("n")).alias("planned"), pairs(F.when(F.col("ran"), F.col("n")).otherwise(0)).alias("ran"),
-                                 pairs(known).alias("known"), F.sum("made").alias("made"))
-    sign = F.when(F.col("airport").isNull(), 1).otherwise(-1)
-    total = sums.groupBy("hub").agg(*(F.sum(sign * F.col(c)).alias(c) for c in ("planned", "ran", "known", "made"))).where("planned > 0")
+    def side(number: int, hub: str, other: str, clock: str, lateness: str):
+        return F.struct(F.lit(number).alias("side"), F.col(hub).alias("hub"), F.col(other).alias("airport"), F.col(clock).alias("t"),
+                        F.when(F.col("ran"), _minutes(clock) + F.col(lateness)).alias("actual"))
+
+    sides = F.array(side(0, "dest", "origin", "planned_arr", "arr_lateness"), side(1, "origin", "dest", "planned_dep", "dep_lateness"))
+    flights = flights.where((F.col("origin") != F.col("dest")) & F.col("flight_date").isNotNull()).withColumn("ran", ran)
+    legs = flights.select("flight_date", "ran", F.inline(sides)).where((F.col("t") >= 0) & (F.col("t") < 1 << CLOCK_BITS))
+    days = legs.groupBy("hub", "flight_date").applyInArrow(hub_day_outcomes, "hub string, planned long, ran long, known long, made long")
+    total = days.groupBy("hub").agg(*(F.sum(c).alias(c) for c in ("planned", "ran", "known", "made"))).where("planned > 0")
     return total.selectExpr("hub", "planned AS n_planned", "made AS n_made", "known - made AS n_missed", "planned - ran AS n_not_flown", "ran - known AS n_unknown")

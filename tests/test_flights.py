@@ -111,3 +111,9 @@ def test_outcomes_of_random_flights(spark):
     flights = spark.createDataFrame(rows, "origin string, dest string, planned_dep int, planned_arr int, dep_lateness double, "
                                     "arr_lateness double, cancelled boolean, diverted boolean").withColumn("flight_date", F.lit("2008-01-01").cast("date"))
     assert {r.hub: list(r)[1:] for r in ops.connection_outcomes(flights).collect()} == want
+
+
+def test_outcomes_pass_each_flight_on_twice(spark, tables_dir):
+    """Flights are read and merged once, and not repeated for each digit of their times."""
+    plan = plans.missed_connections_by_hub(spark, tables_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 1 and "explode" not in plan and "Window" not in plan
