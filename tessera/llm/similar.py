@@ -248,27 +248,30 @@ def similar_links(docs: DataFrame, described: DataFrame, classes: DataFrame) ->
         labelled = texts.withColumn("part", F.col("key")) if labels is None else texts.join(
             labels.withColumnRenamed("node", "key"), "key", "left").withColumn("part", F.coalesce("component", "key"))
         rows = labelled.select(F.explode("blocks").alias("block"), "key", "n", "part")
-        parts = rows.groupBy("block", "part").agg(F.count("*").alias("own")).groupBy("block").agg(
-            F.count("*").alias("parts"), F.sum("own").alias("all"), F.max("own").alias("most"), F.max_by("part", F.struct("own", "part")).alias("main"))
-        mixed_blocks = stored(parts.where("parts > 1"), "open")
-        left, members = mixed_blocks.agg(F.sum((F.col("all") - F.col("most")) * F.col("all")), F.sum("all")).first()
-        if not left:
+        in_part, whole = Window.partitionBy("block", "part"), Window.partitionBy("block")
+        # A block's parts and pivot are found where its rows are, so these are shuffled once. Pivots are chosen by one
+        # order for all blocks, so similar blocks have the same.
+        rows = rows.repartition("block").withColumn("own", F.count("*").over(in_part)).select(
+            "block", "key", "n", "part", F.count("*").over(whole).alias("all"), F.max(F.struct("own", "part")).over(whole).alias("main"),
+            F.min(F.struct(F.xxhash64("key", F.lit(turn)).alias("place"), "key", "n", "part")).over(whole).alias("p")).where("main.own < all")
+        rows = stored(rows.selectExpr("block", "key", "n", "part", "main.part AS main", "all - main.own AS others", "p"), "open")
+        left, members = rows.agg(F.sum("others"), F.count("*")).first()
+        if not members:
+            discard(spark, rows)
             break
-        open_rows = rows = stored(rows.join(mixed_blocks.select("block", "main"), "block"), "parts")
         last = left <= PAIRS_PER_MEMBER * members or 2 * left > before
         near = "m.part <> p.part AND 4 * least(p.n, m.n) >= 3 * greatest(p.n, m.n)"
         if last:  # of two texts of different parts at least one is not in the main part of the block
-            rows = rows.join(classes.select("key", F.struct(*SHORT).alias("sketch")), "key")
-            pairs = rows.alias("m").join(rows.where("part <> main").alias("p"), "block").where(
+            sides = rows.select("block", "key", "n", "part", "main")
+            sides = sides.join(classes.select("key", F.struct(*SHORT).alias("sketch")), "key")
+            pairs = sides.alias("m").join(sides.where("part <> main").alias("p"), "block").where(
                 f"{near} AND (m.part = m.main OR m.key < p.key) AND 7 * ({differing('m.sketch', 'p.sketch')}) <= m.n + p.n")
-        else:  # one order for all blocks, so similar blocks choose the same pivot
-            pivots = rows.groupBy("block").agg(F.min_by(F.struct("key", "n", "part"), F.xxhash64("key", F.lit(turn))).alias("p"))
+        else:
             few = Window.partitionBy("key").orderBy(F.xxhash64("block", F.lit(turn)))
-            met = rows.withColumn("place", F.row_number().over(few)).where(F.col("place") <= MEETINGS)
-            pairs = met.alias("m").join(pivots.select("block", "p.*").alias("p"), "block").where(near)
+            pairs = rows.withColumn("place", F.row_number().over(few)).where(F.col("place") <= MEETINGS).alias("m").where(near)
         found = verified(pairs.select(F.col("m.key").alias("a"), F.col("p.key").alias("b")), docs, classes)
         links = found if links is None else links.union(found)
-        discard(spark, mixed_blocks, open_rows)
+        discard(spark, rows)
         if last:
             break
         turn, before, labels = turn + 1, left, components(links)

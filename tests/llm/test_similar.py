@@ -100,3 +100,15 @@ def test_rows_for_comparing_are_few_and_short():
     ranks = SimpleNamespace(value=np.zeros(1 << similar.COUNTED, np.uint8))
     found = [b for some in similar.rarest_blocks(ranks)([batch]) for b in some["block"].to_pylist()]
     assert found and all(0 <= b < 1 << 40 for b in found)
+
+
+def test_rows_of_blocks_are_shuffled_once_a_round(spark, monkeypatch):
+    """Made-up near copies of a text: parts and pivots of blocks are found without dealing the rows again."""
+    plans, stored = [], similar.stored
+    monkeypatch.setattr(similar, "stored", lambda rows, name: plans.append((name, rows._jdf.queryExecution().executedPlan().toString())) or stored(rows, name))
+    rng = random.Random(3)
+    base = [f"w{k}" for k in range(200)]
+    docs = [(k, " ".join(edited(rng, base, 0.02))) for k in range(12)]
+    assert {tuple(r) for r in similar.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()} == brute(docs)
+    rounds = [plan for name, plan in plans if name == "open"]
+    assert rounds and all(plan.count("hashpartitioning(block") == 1 for plan in rounds)
