@@ -6,7 +6,7 @@ differ in at most d blocks, and for a Jaccard similarity of 0.75 d is at most a
 set. So among any d + 1 non-empty blocks of one set at least one is equal in the other, and
 texts are joined on so many of their blocks, within bands of set sizes. Blocks that few texts
 have come first, by a common order, which keeps passages found everywhere out of the join.
-Candidate pairs are dropped if parity sketches of 1024 bits, and then of 8192 bits, differ in more
+Candidate pairs are dropped if parity sketches of 1024 bits, then of 4096 and 8192 bits, differ in more
 bits than similar sets can, and what is left is verified on the whole texts: no link is missed and none is made up.
 
 Equal sets are one node. Groups of many similar texts are not compared pair by pair: in each round every
@@ -34,8 +34,9 @@ BANDS = ((64, 20), (1024, 10), (1 << 14, 14), (1 << 19, 19), (1 << 60, 24))
 COUNTED = 22
 #: 64-bit words of the short sketch that each text carries.
 SHORT = [f"s{k}" for k in range(16)]
-#: 64-bit words of the longer sketch that candidates are compared by before their texts.
-LONG = 128
+#: 64-bit words of the longer sketch that candidates are compared by before their texts, and of its folded form that
+#: comes first: most candidates end there, and it is shuffled for each.
+LONG, FOLDED = 128, 64
 #: Texts and bytes handled at once; a longer text is handled alone.
 SLICE = 256
 SLICE_BYTES = 1 << 21
@@ -167,9 +168,10 @@ def long_sketches(batches):
     for some in slices(batches):
         own, at = shingle_sets(some["text"])
         new = pa.array([k is not None and k not in seen and not seen.add(k) for k in set_keys(own, at).to_pylist()], pa.bool_())
-        bits = parities(own, at, LONG).ravel()
-        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * LONG), pa.array(bits))
-        yield pa.RecordBatch.from_arrays([set_keys(own, at), lists, some["text"]], ["key", "bits", "text"]).filter(new)
+        bits = parities(own, at, LONG)
+        folded = np.bitwise_xor.reduce(bits.reshape(len(some), LONG // FOLDED, FOLDED), axis=1)
+        lists = [pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * x.shape[1]), pa.array(x.ravel())) for x in (folded, bits)]
+        yield pa.RecordBatch.from_arrays([set_keys(own, at), *lists, some["text"]], ["key", "folded", "bits", "text"]).filter(new)
 
 
 def alike(x: pa.Array, y: pa.Array) -> pa.Array:
@@ -192,9 +194,14 @@ PAIRS_PER_MEMBER = 4
 
 
 def shared_blocks(members: DataFrame) -> DataFrame:
-    """The rows (block, key) of blocks that more than one key has. Rows are dealt by block and distinct."""
+    """The rows (block, key) of blocks that more than one key has. Rows are dealt by block and distinct.
+
+    Blocks are renamed after the keys that have them. Blocks with the same keys, of which similar texts have very
+    many, then count as one: each would only bring the same pairs again.
+    """
     own = Window.partitionBy("block")
-    return stored(members.select("block", "key", (F.min("key").over(own) < F.max("key").over(own)).alias("shared")).where("shared").drop("shared"), "blocks")
+    shared = members.select(F.bit_xor(F.xxhash64("key")).over(own).alias("name"), "key", (F.min("key").over(own) < F.max("key").over(own)).alias("shared"))
+    return stored(shared.where("shared").select(F.col("name").alias("block"), "key"), "blocks")
 
 
 def differing(a: str, b: str) -> str:
@@ -202,22 +209,28 @@ def differing(a: str, b: str) -> str:
     return " + ".join(f"bit_count({a}.{c} ^ {b}.{c})" for c in SHORT)
 
 
-def verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Of pairs (a, b) of set keys, those with a similarity of 0.75 or more."""
+def verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, compared: bool = False) -> DataFrame:
+    """Of pairs (a, b) of set keys, those with a similarity of 0.75 or more. ``compared`` tells that their short
+    sketches are known to be close."""
     spark = docs.sparkSession
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    sides = [classes.select(F.col("key").alias(k), F.col("doc_id").alias(f"id_{k}"), F.struct("n_shingles", *SHORT).alias(k * 2)) for k in "ab"]
+    sides = [classes.select(F.col("key").alias(k), F.col("doc_id").alias(f"id_{k}"), F.struct("n_shingles", *([] if compared else SHORT)).alias(k * 2)) for k in "ab"]
     sizes = F.col("aa.n_shingles") + F.col("bb.n_shingles")
-    pairs = pairs.join(sides[0], "a").join(sides[1], "b").where(f"7 * ({differing('aa', 'bb')}) <= aa.n_shingles + bb.n_shingles")
+    pairs = pairs.join(sides[0], "a").join(sides[1], "b")
+    if not compared:
+        pairs = pairs.where(f"7 * ({differing('aa', 'bb')}) <= aa.n_shingles + bb.n_shingles")
     pairs = stored(pairs.select("a", "b", "id_a", "id_b", sizes.alias("sizes")), "pairs")
     wanted = stored(pairs.select(F.col("id_a").alias("wanted")).distinct().union(pairs.select("id_b").distinct()).distinct(), "wanted")
     texts = docs.select("doc_id", "text").join(small(wanted), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
-    texts = stored(texts.select("text").mapInArrow(long_sketches, "key long, bits array<long>, text string"), "sketches")
-    bits = texts.select("key", "bits").dropDuplicates(["key"])
-    both = pairs.join(bits.select(F.col("key").alias("a"), F.col("bits").alias("x")), "a").join(
-        bits.select(F.col("key").alias("b"), F.col("bits").alias("y")), "b")
+    texts = stored(texts.select("text").mapInArrow(long_sketches, "key long, folded array<long>, bits array<long>, text string"), "sketches")
     differ = F.aggregate(F.zip_with("x", "y", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, k: n + k)
-    close = stored(both.where(7 * differ <= F.col("sizes")).select("a", "b").distinct(), "close-pairs")
+    close = pairs.select("a", "b", "sizes")
+    for sketch in ("folded", "bits"):
+        bits = texts.select("key", sketch).dropDuplicates(["key"])
+        both = close.join(bits.select(F.col("key").alias("a"), F.col(sketch).alias("x")), "a").join(
+            bits.select(F.col("key").alias("b"), F.col(sketch).alias("y")), "b")
+        close = both.where(7 * differ <= F.col("sizes")).select("a", "b", "sizes")
+    close = stored(close.select("a", "b").distinct(), "close-pairs")
     ends = close.select(F.explode(F.array("a", "b")).alias("key")).distinct()  # only their texts are shuffled
     whole = texts.select("key", "text").join(small(ends), "key", "left_semi").dropDuplicates(["key"])
     both = close.join(whole.select(F.col("key").alias("a"), F.col("text").alias("x")), "a").join(
@@ -239,7 +252,8 @@ def similar_links(docs: DataFrame, described: DataFrame, classes: DataFrame) ->
     ranks[often["often"].to_numpy()] = 8 * np.log2(often["n"].to_numpy().astype(float)).clip(0, 31)
     members = docs.select("text").mapInArrow(rarest_blocks(spark.sparkContext.broadcast(ranks)), "block long, key long")
     shared = shared_blocks(members.repartition("block").distinct())
-    texts = shared.groupBy("key").agg(F.collect_list("block").alias("blocks"))
+    texts = shared.groupBy("key", "block").agg(F.count("*").alias("weight"))  # of how many blocks this one is made
+    texts = texts.groupBy("key").agg(F.collect_list(F.struct("block", "weight")).alias("blocks"))
     texts = stored(texts.join(classes.select("key", F.col("n_shingles").alias("n")), "key"), "blocks-by-text")
     discard(spark, shared)
 
@@ -247,15 +261,15 @@ def similar_links(docs: DataFrame, described: DataFrame, classes: DataFrame) ->
     while True:
         labelled = texts.withColumn("part", F.col("key")) if labels is None else texts.join(
             labels.withColumnRenamed("node", "key"), "key", "left").withColumn("part", F.coalesce("component", "key"))
-        rows = labelled.select(F.explode("blocks").alias("block"), "key", "n", "part")
+        rows = labelled.select(F.inline("blocks"), "key", "n", "part")
         in_part, whole = Window.partitionBy("block", "part"), Window.partitionBy("block")
         # A block's parts and pivot are found where its rows are, so these are shuffled once. Pivots are chosen by one
         # order for all blocks, so similar blocks have the same.
         rows = rows.repartition("block").withColumn("own", F.count("*").over(in_part)).select(
-            "block", "key", "n", "part", F.count("*").over(whole).alias("all"), F.max(F.struct("own", "part")).over(whole).alias("main"),
+            "block", "weight", "key", "n", "part", F.count("*").over(whole).alias("all"), F.max(F.struct("own", "part")).over(whole).alias("main"),
             F.min(F.struct(F.xxhash64("key", F.lit(turn)).alias("place"), "key", "n", "part")).over(whole).alias("p")).where("main.own < all")
-        rows = stored(rows.selectExpr("block", "key", "n", "part", "main.part AS main", "all - main.own AS others", "p"), "open")
-        left, members = rows.agg(F.sum("others"), F.count("*")).first()
+        rows = stored(rows.selectExpr("block", "weight", "key", "n", "part", "main.part AS main", "all - main.own AS others", "p"), "open")
+        left, members = rows.agg(F.sum(F.col("weight") * F.col("others")), F.sum("weight")).first()
         if not members:
             discard(spark, rows)
             break
@@ -263,13 +277,16 @@ def similar_links(docs: DataFrame, described: DataFrame, classes: DataFrame) ->
         near = "m.part <> p.part AND 4 * least(p.n, m.n) >= 3 * greatest(p.n, m.n)"
         if last:  # of two texts of different parts at least one is not in the main part of the block
             sides = rows.select("block", "key", "n", "part", "main")
-            sides = sides.join(classes.select("key", F.struct(*SHORT).alias("sketch")), "key")
+            # The main part is passed on by the block's rows once more, so that both sides of the join are shuffled as one.
+            sides = sides.join(classes.select("key", F.struct(*SHORT).alias("sketch")), "key").withColumn("main", F.max("main").over(whole))
             pairs = sides.alias("m").join(sides.where("part <> main").alias("p"), "block").where(
                 f"{near} AND (m.part = m.main OR m.key < p.key) AND 7 * ({differing('m.sketch', 'p.sketch')}) <= m.n + p.n")
         else:
-            few = Window.partitionBy("key").orderBy(F.xxhash64("block", F.lit(turn)))
+            # Drawn at random by weight: what near copies share weighs more than a passage that is found everywhere.
+            drawn = (F.pmod(F.xxhash64("block", F.lit(turn)), F.lit(1 << 31)) + 1) / (1 << 31)
+            few = Window.partitionBy("key").orderBy(-F.ln(drawn) / F.col("weight"))
             pairs = rows.withColumn("place", F.row_number().over(few)).where(F.col("place") <= MEETINGS).alias("m").where(near)
-        found = verified(pairs.select(F.col("m.key").alias("a"), F.col("p.key").alias("b")), docs, classes)
+        found = verified(pairs.select(F.col("m.key").alias("a"), F.col("p.key").alias("b")), docs, classes, compared=last)
         links = found if links is None else links.union(found)
         discard(spark, rows)
         if last:

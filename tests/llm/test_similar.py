@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
@@ -112,3 +113,45 @@ def test_rows_of_blocks_are_shuffled_once_a_round(spark, monkeypatch):
     assert {tuple(r) for r in similar.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()} == brute(docs)
     rounds = [plan for name, plan in plans if name == "open"]
     assert rounds and all(plan.count("hashpartitioning(block") == 1 for plan in rounds)
+
+
+def test_blocks_with_the_same_texts_count_as_one(spark, monkeypatch):
+    """Made-up pairs of texts that differ in a word: they share many blocks, of which one is enough to compare them."""
+    listed, stored = [], similar.stored
+
+    def noted(rows, name):
+        table = stored(rows, name)
+        if name == "blocks-by-text":
+            listed.extend(len(r.blocks) for r in table.collect())
+        return table
+
+    monkeypatch.setattr(similar, "stored", noted)
+    docs = [(2 * k + j, " ".join([*(f"w{k}-{i}" for i in range(200)), f"end{j}"])) for k in range(5) for j in range(2)]
+    assert {tuple(r) for r in similar.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()} == brute(docs)
+    assert listed == [1] * 10
+
+
+def test_both_sides_of_the_last_comparison_are_shuffled_as_one(spark, monkeypatch):
+    """Made-up texts that share half of their words."""
+    plans, verified = [], similar.verified
+
+    def noted(pairs, *others, **options):
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plans.append(pairs._jdf.queryExecution().executedPlan().toString())
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        return verified(pairs, *others, **options)
+
+    monkeypatch.setattr(similar, "verified", noted)
+    docs = [(k, " ".join([*(f"w{i}" for i in range(100)), *(f"w{k}-{i}" for i in range(100))])) for k in range(6)]
+    assert {tuple(r) for r in similar.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()} == brute(docs)
+    assert re.search(r"ReusedExchange .*hashpartitioning\(block", plans[-1])
+
+
+def test_folded_sketches_are_sketches_of_fewer_bits():
+    import pyarrow as pa
+
+    texts = pa.array([" ".join(f"{x}{k}" for k in range(3000)) for x in "ab"])
+    some = next(similar.long_sketches([pa.RecordBatch.from_pydict({"text": texts})]))
+    assert some["folded"].to_pylist() == similar.parities(*similar.shingle_sets(texts), similar.FOLDED).tolist()
